@@ -1,0 +1,33 @@
+"""Every job that has reference SQL returns exactly what the SQL returns.
+
+Run over the regular tables and over the small tables with nulls, repeated
+rows and repeated keys.
+"""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+import oracle
+from wardline import plans
+from wardline.plans import catalog
+
+NAMES = plans.reference_sql_names()
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def root(request, data_root):
+    return os.path.join(data_root, request.param)
+
+
+@pytest.fixture(scope="module")
+def con(root):
+    return oracle.duck(root)
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_matches_reference_sql(spark, root, con, name):
+    job = catalog.JOBS[name]
+    oracle.assert_same(job(spark, root), con, plans.reference_sql(name))
