@@ -46,11 +46,15 @@ def hh_mm(t) -> Column:
 
 
 def slot_at_or_before(date, secs, now: dt.datetime) -> Column:
-    """Whether the slot date + time lies at or before ``now`` (wall clock)."""
+    """Whether the slot date + time lies at or before ``now`` (wall clock).
+
+    NULL when the date or the time is NULL: the rule does not fire then.
+    """
     now_date = F.lit(now.date())
     now_secs = now.hour * 3600 + now.minute * 60 + now.second
-    date = col(date)
-    return (date < now_date) | ((date == now_date) & (col(secs) <= F.lit(now_secs)))
+    date, secs = col(date), col(secs)
+    return F.when(date.isNotNull() & secs.isNotNull(),
+                  (date < now_date) | ((date == now_date) & (secs <= F.lit(now_secs))))
 
 
 def slot_epoch_micros(date, secs) -> Column:

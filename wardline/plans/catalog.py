@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from wardline.plans import listings, reports
+from wardline.plans import audits, latency, listings, lookups, reports
 
 JOBS = {
     "revenue_report": reports.revenue_report,
@@ -30,4 +30,20 @@ JOBS = {
     "patient_history_doc": listings.patient_history_doc,
     "match_search_terms": listings.match_search_terms,
     "paginate": listings.paginate,
+    "check_constraints": audits.check_constraints,
+    "check_unique_keys": audits.check_unique_keys,
+    "check_foreign_keys": audits.check_foreign_keys,
+    "check_appointment_rules": audits.check_appointment_rules,
+    "check_birth_dates": audits.check_birth_dates,
+    "find_duplicate_patients": audits.find_duplicate_patients,
+    "conflict_audit": audits.conflict_audit,
+    "latency_histogram": latency.latency_histogram,
+    "latency_slo_report": latency.latency_slo_report,
+    "latency_slo_by_operation": latency.latency_slo_by_operation,
+    "latency_slo_report_approx": latency.latency_slo_report_approx,
+    "status_check_rates": latency.status_check_rates,
+    "latest_bill": lookups.latest_bill,
+    "latest_prescription": lookups.latest_prescription,
+    "latest_booking": lookups.latest_booking,
+    "assign_ids": lookups.assign_ids,
 }
