@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from wardline.plans import audits, latency, listings, lookups, reports
+from wardline.plans import audits, changes, latency, listings, lookups, reports
 
 JOBS = {
     "revenue_report": reports.revenue_report,
@@ -46,4 +46,19 @@ JOBS = {
     "latest_prescription": lookups.latest_prescription,
     "latest_booking": lookups.latest_booking,
     "assign_ids": lookups.assign_ids,
+    "parse_api_requests": changes.parse_api_requests,
+    "register_patients": changes.register_patients,
+    "register_patients_doc": changes.register_patients_doc,
+    "register_doctors": changes.register_doctors,
+    "book_appointments": changes.book_appointments,
+    "book_appointments_doc": changes.book_appointments_doc,
+    "update_appointment_status": changes.update_appointment_status,
+    "update_appointment_status_doc": changes.update_appointment_status_doc,
+    "cancel_appointments": changes.cancel_appointments,
+    "checkout": changes.checkout,
+    "checkout_doc": changes.checkout_doc,
+    "delete_appointments": changes.delete_appointments,
+    "delete_patients": changes.delete_patients,
+    "delete_doctors": changes.delete_doctors,
+    "delete_patients_doc": changes.delete_patients_doc,
 }
