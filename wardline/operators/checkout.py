@@ -17,6 +17,7 @@ from wardline.operators.ranking import assign_ids
 from wardline.operators.registration import first_reason, too_long
 from wardline.operators.reports import checkout_totals
 from wardline.operators.visits import _static_reason, _with_stored
+from wardline.session import materialize
 
 FEES = ("consultation_fee", "medicine_charges", "lab_charges")
 CHECKOUT_LIMITS = {"medication_name": 100, "dosage": 50, "payment_method": 20}
@@ -67,10 +68,10 @@ def checkout(appointments: DataFrame, prescriptions: DataFrame, billing: DataFra
         "_reason", F.when(early, F.col("_pre"))
         .when(F.col("request_seq") > F.col("_first"), F.lit("already_completed"))
         .otherwise(F.col("_pre")))
-    priced = checkout_totals(decided, tax_rate, discount_rate)
+    priced = materialize(checkout_totals(decided, tax_rate, discount_rate))
     ok = priced.filter(F.col("_reason").isNull())
     with_rx = assign_ids(prescriptions, "prescription_id", ok, "request_seq")
-    with_bill = assign_ids(billing, "bill_id", with_rx, "request_seq")
+    with_bill = materialize(assign_ids(billing, "bill_id", with_rx, "request_seq"))
     outcome = (priced.select("request_seq", "appointment_id", F.col("_reason").alias("reject_reason"))
                .join(with_bill.select("request_seq", "prescription_id", "bill_id",
                                       F.col("total").alias("total_amount")), "request_seq", "left")
@@ -85,7 +86,7 @@ def checkout(appointments: DataFrame, prescriptions: DataFrame, billing: DataFra
         "bill_id", "appointment_id", *FEES, F.col("total").alias("total_amount"),
         F.lit("Paid").alias("payment_status"), "payment_method",
         F.lit(now).cast("timestamp_ntz").alias("bill_date"), F.lit(None).cast("long").alias("patient_id"))
-    done = first.select("appointment_id", F.lit(True).alias("_done"))
+    done = with_bill.select("appointment_id", F.lit(True).alias("_done"))
     cols = appointments.columns
     updated = (appointments.join(done, "appointment_id", "left")
                .withColumn("status", F.when(F.col("_done"), F.lit("completed")).otherwise(F.col("status")))
@@ -115,10 +116,10 @@ def checkout_doc(appointments: DataFrame, prescriptions: DataFrame, billing: Dat
         (F.col("_found").isNull(), "not_found"),
         (missing_fee, "bad_bill")))
     total = (F.col("consultation_fee") + F.col("medicine_charges") + F.col("lab_charges")).cast("decimal(10,2)")
-    req = req.withColumn("_total", F.when(F.col("_reason").isNull(), total))
+    req = materialize(req.withColumn("_total", F.when(F.col("_reason").isNull(), total)))
     ok = req.filter(F.col("_reason").isNull())
     with_rx = assign_ids(prescriptions, "prescription_id", ok, "request_seq")
-    with_bill = assign_ids(billing, "bill_id", with_rx, "request_seq")
+    with_bill = materialize(assign_ids(billing, "bill_id", with_rx, "request_seq"))
     outcome = req.select("request_seq", "appointment_id", F.col("_total").alias("total_amount"),
                          F.col("_reason").alias("reject_reason"))
     new_rx = with_bill.select(

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardline.session import materialize
+
 
 def _first_valid(requests: DataFrame, id_col: str, parents: DataFrame):
     """Decide requests naming ``id_col``: bad_value, not_found, or accepted (first per id)."""
@@ -21,8 +23,8 @@ def _first_valid(requests: DataFrame, id_col: str, parents: DataFrame):
     req = req.join(first, id_col, "left")
     reason = (F.when(F.col("reject_reason").isNotNull(), F.lit("bad_value"))
               .when(F.col("_found").isNull() | (F.col("request_seq") != F.col("_first")), F.lit("not_found")))
-    decided = req.withColumn("_reason", reason)
-    removed_ids = first.select(id_col)
+    decided = materialize(req.withColumn("_reason", reason))
+    removed_ids = decided.filter(F.col("_reason").isNull()).select(id_col)
     return decided, removed_ids
 
 
@@ -118,7 +120,7 @@ def delete_patients_doc(patients: DataFrame, appointments: DataFrame, prescripti
     the other removals still happen.
     """
     valid = F.col("reject_reason").isNull() & F.col("patient_id").isNotNull()
-    first = (requests.filter(valid).groupBy("patient_id").agg(F.min("request_seq").alias("_first")))
+    first = materialize(requests.filter(valid).groupBy("patient_id").agg(F.min("request_seq").alias("_first")))
     removed = first.select("patient_id")
     counts = removed
     for name, table in (("_p", patients), ("_a", appointments), ("_rx", prescriptions), ("_b", billing)):

@@ -25,6 +25,7 @@ from wardline.operators.ranking import assign_ids
 from wardline.operators.registration import first_reason, too_long
 from wardline.operators.scans import last_earlier
 from wardline.operators.validation import appointment_rule_flags, with_slot_conflict
+from wardline.session import materialize
 
 _ACCEPTED_TYPE = "array<struct<request_seq:bigint,_secs:int>>"
 
@@ -105,9 +106,10 @@ def book_appointments(appointments: DataFrame, patients: DataFrame, doctors: Dat
 def book_appointments_batch(appointments: DataFrame, patients: DataFrame, doctors: DataFrame,
                             requests: DataFrame, now: dt.datetime):
     """Batch booking with id assignment: ``(outcome, new_tables, accepted_rows)``."""
-    decided = book_appointments(appointments, patients, doctors, requests, now=now)
+    decided = materialize(book_appointments(appointments, patients, doctors, requests, now=now)
+                          .drop("_accepted"))
     ok = decided.filter(F.col("_reason").isNull())
-    numbered = assign_ids(appointments, "appointment_id", ok, "request_seq")
+    numbered = materialize(assign_ids(appointments, "appointment_id", ok, "request_seq"))
     new_rows = numbered.select(
         "appointment_id", "patient_id", "doctor_id", "appointment_date", "appointment_time",
         F.col("_status").alias("status"), "reason_for_visit",
@@ -136,12 +138,12 @@ def book_appointments_doc(appointments: DataFrame, requests: DataFrame, now: dt.
         raw = F.get_json_object(body, "$." + c)
         bad = bad | (raw.isNotNull() & F.col(c).isNull())
     status = F.when(raw_status.isNull() | (raw_status == ""), F.lit("Scheduled")).otherwise(raw_status)
-    decided = requests.select("request_seq", "patient_id", "doctor_id", "appointment_date",
-                              raw_time.alias("appointment_time"), status.alias("_status"),
-                              raw_reason.alias("reason_for_visit"),
-                              F.when(bad, F.lit("bad_value")).alias("_reason"))
-    numbered = assign_ids(appointments, "appointment_id", decided.filter(F.col("_reason").isNull()),
-                          "request_seq")
+    decided = materialize(requests.select("request_seq", "patient_id", "doctor_id", "appointment_date",
+                                          raw_time.alias("appointment_time"), status.alias("_status"),
+                                          raw_reason.alias("reason_for_visit"),
+                                          F.when(bad, F.lit("bad_value")).alias("_reason")))
+    numbered = materialize(assign_ids(appointments, "appointment_id", decided.filter(F.col("_reason").isNull()),
+                                      "request_seq"))
     new_rows = numbered.select(
         "appointment_id", "patient_id", "doctor_id", "appointment_date", "appointment_time",
         F.col("_status").alias("status"), "reason_for_visit",
@@ -210,8 +212,8 @@ def update_appointment_status(appointments: DataFrame, requests: DataFrame, now:
                     (F.col("slot_conflict"), "slot_conflict")]
     reasons.append((~F.col("_new").isin(list(X.VISIT_STATUSES)), "bad_status"))
     decided = scanned.withColumn("_reason", first_reason(*reasons))
-    decided = decided.withColumn(
-        "_after", F.when(F.col("_reason").isNull(), F.col("_new")).otherwise(F.col("_seen")))
+    decided = materialize(decided.withColumn(
+        "_after", F.when(F.col("_reason").isNull(), F.col("_new")).otherwise(F.col("_seen"))))
     missing = (req.filter(F.col("_found").isNull())
                .select("request_seq", "appointment_id",
                        F.lit(None).cast("string").alias("status"),
@@ -248,12 +250,13 @@ def cancel_appointments(appointments: DataFrame, requests: DataFrame, now: dt.da
     req = req.withColumn("_pre", pre)
     first = (req.filter(F.col("_pre").isNull()).groupBy("appointment_id")
              .agg(F.min("request_seq").alias("_first")))
-    decided = req.join(first, "appointment_id", "left").withColumn(
+    decided = materialize(req.join(first, "appointment_id", "left").withColumn(
         "_reason", F.when(F.col("_pre").isNotNull(), F.col("_pre"))
-        .when(F.col("request_seq") > F.col("_first"), F.lit("already_cancelled")))
+        .when(F.col("request_seq") > F.col("_first"), F.lit("already_cancelled"))))
+    first = decided.filter(F.col("_reason").isNull()).select("appointment_id").distinct()
     outcome = decided.select("request_seq", "appointment_id", F.col("_reason").alias("reject_reason"))
     cols = appointments.columns
-    updated = (appointments.join(first.select("appointment_id", F.lit(True).alias("_cancel")),
+    updated = (appointments.join(first.withColumn("_cancel", F.lit(True)),
                                  "appointment_id", "left")
                .withColumn("status", F.when(F.col("_cancel"), F.lit("cancelled")).otherwise(F.col("status")))
                .select(*cols))
@@ -272,7 +275,8 @@ def update_appointment_status_doc(appointments: DataFrame, requests: DataFrame):
     bad = F.json_object_keys(F.col("body")).isNull() | F.col("appointment_id").isNull()
     req = requests.join(stored, "appointment_id", "left").withColumn(
         "_reason", F.when(bad, F.lit("bad_value")).when(F.col("_found").isNull(), F.lit("not_found")))
-    req = req.withColumn("_stores", F.col("_reason").isNull() & has_status).withColumn("_value", raw_status)
+    req = materialize(req.withColumn("_stores", F.col("_reason").isNull() & has_status)
+                      .withColumn("_value", raw_status))
     outcome = req.select("request_seq", "appointment_id",
                          F.when(F.col("_stores"), F.col("_value")).alias("status"),
                          F.col("_reason").alias("reject_reason"))

@@ -67,3 +67,15 @@ def _join(base: str, name: str) -> str:
     if "://" in base:
         return base.rstrip("/") + "/" + name
     return os.path.join(base, name)
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    Used where one decision set feeds several outputs (the outcome table and
+    every changed table), so the decisions are computed once and all
+    outputs derive from the same rows.  Checkpoint files live in the shared
+    checkpoint folder and survive the loss of an executor.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
