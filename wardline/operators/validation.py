@@ -238,3 +238,73 @@ def find_duplicate_patients(patients: DataFrame) -> DataFrame:
     first = keyed.groupBy("_identity").agg(F.min("patient_id").alias("first_patient_id"))
     return (keyed.join(first, "_identity").filter(F.col("patient_id") > F.col("first_patient_id"))
             .select("patient_id", "first_patient_id"))
+
+
+# Response contracts of the five entities: required fields, text limits,
+# e-mail fields, case-sensitive enumerations and numeric bounds.
+EMAIL_PATTERN = r"^[^\s@]+@[^\s@]+\.[^\s@]+$"
+CONTRACTS = {
+    "patients": {
+        "required": ["patient_id", "first_name", "last_name", "date_of_birth", "gender", "phone", "created_at"],
+        "max": {"first_name": 50, "last_name": 50, "phone": 15, "email": 100, "blood_group": 5,
+                "emergency_contact": 15},
+        "email": ["email"],
+        "enum": {"gender": ["Male", "Female", "Other"]},
+    },
+    "doctors": {
+        "required": ["doctor_id", "first_name", "last_name", "specialization", "years_of_experience",
+                     "license_number", "created_at"],
+        "max": {"first_name": 50, "last_name": 50, "specialization": 100, "phone": 15, "email": 100,
+                "license_number": 50, "department_name": 100},
+        "email": ["email"],
+        "min": {"years_of_experience": 0},
+    },
+    "appointments": {
+        "required": ["appointment_id", "patient_id", "doctor_id", "appointment_date", "appointment_time",
+                     "status", "created_at"],
+        "enum": {"status": ["Scheduled", "Completed", "Cancelled", "No-show"]},
+    },
+    "prescriptions": {
+        "required": ["prescription_id", "appointment_id", "medication_name", "issued_date"],
+        "max": {"medication_name": 100, "dosage": 50, "frequency": 50},
+        "positive": ["duration_days"],
+    },
+    "billing": {
+        "required": ["bill_id", "appointment_id", "consultation_fee", "total_amount", "payment_status",
+                     "bill_date"],
+        "max": {"payment_method": 20},
+        "enum": {"payment_status": ["Paid", "Pending", "Cancelled"]},
+    },
+}
+
+
+def contract_rules(spec: dict) -> dict:
+    """Rule name -> violation condition for one entity contract; NULL counts as absent."""
+    rules = {}
+    for c in spec.get("required", []):
+        rules["required_" + c] = F.col(c).isNull()
+    for c, n in spec.get("max", {}).items():
+        rules["max_length_" + c] = F.length(F.col(c)) > n
+    for c in spec.get("email", []):
+        rules["email_" + c] = ~F.col(c).rlike(EMAIL_PATTERN)
+    for c, values in spec.get("enum", {}).items():
+        rules["enum_" + c] = ~F.col(c).isin(values)
+    for c, low in spec.get("min", {}).items():
+        rules["min_" + c] = F.col(c) < low
+    for c in spec.get("positive", []):
+        rules["positive_" + c] = F.col(c) <= 0
+    return rules
+
+
+def check_contracts(ds: dict, doctor_rows: DataFrame) -> DataFrame:
+    """Entity rows that break their response contract: (table_name, row_id, rule).
+
+    ``doctor_rows`` is the doctor listing shape (doctor columns with
+    specialization and department_name); a doctor breaking a rule on
+    several specialization rows is listed once.
+    """
+    parts = []
+    for table, spec in CONTRACTS.items():
+        df = doctor_rows if table == "doctors" else ds[table]
+        parts.append(_explode_rules(df, table, contract_rules(spec)))
+    return reduce(DataFrame.unionByName, parts).distinct()

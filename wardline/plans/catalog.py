@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from wardline.plans import audits, changes, latency, listings, lookups, reports
+from wardline.plans import audits, changes, cleaning, datasets, imports, latency, listings, lookups, reports
 
 JOBS = {
     "revenue_report": reports.revenue_report,
@@ -61,4 +61,13 @@ JOBS = {
     "delete_patients": changes.delete_patients,
     "delete_doctors": changes.delete_doctors,
     "delete_patients_doc": changes.delete_patients_doc,
+    "check_column_types": imports.check_column_types,
+    "csv_import_upsert": imports.csv_import_upsert,
+    "deduplicate_dataset": cleaning.deduplicate_dataset,
+    "check_contracts": cleaning.check_contracts,
+    "quality_audit": cleaning.quality_audit,
+    "export_dataset_csv": datasets.export_dataset_csv,
+    "export_results_json": datasets.export_results_json,
+    "reset_dataset": datasets.reset_dataset,
+    "generate_dataset": datasets.generate_dataset,
 }
