@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from wardline.plans import audits, changes, cleaning, datasets, imports, latency, listings, lookups, reports
+from wardline.plans import (audits, changes, cleaning, datasets, imports, latency, listings, lookups, reports,
+                            streams)
 
 JOBS = {
     "revenue_report": reports.revenue_report,
@@ -70,4 +71,6 @@ JOBS = {
     "export_results_json": datasets.export_results_json,
     "reset_dataset": datasets.reset_dataset,
     "generate_dataset": datasets.generate_dataset,
+    "stream_booking_decisions": streams.stream_booking_decisions,
+    "stream_latency_histogram": streams.stream_latency_histogram,
 }

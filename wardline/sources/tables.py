@@ -31,3 +31,16 @@ def load_dataset(spark: SparkSession, root: str, names=None) -> dict[str, DataFr
     """The seven registry tables (or ``names``) of a dataset folder."""
     names = names or list(schemas.REGISTRY)
     return {n: load_table(spark, root, n) for n in names}
+
+
+def stream_path(root: str, name: str) -> str:
+    """A path a file stream source can watch for table ``name``.
+
+    A table stored as a folder of part files is watched as that folder; a
+    table stored as a single file is matched by a glob pattern, since a
+    stream source needs a folder or a pattern.
+    """
+    path = table_path(root, name)
+    if "://" not in path and os.path.isfile(path):
+        return path[:-1] + "[" + path[-1] + "]"
+    return path
