@@ -204,8 +204,8 @@ def doctor_availability(probes: DataFrame, appointments: DataFrame) -> DataFrame
     return (p.join(booked, ["doctor_id", "appointment_date"], "left")
             .select("request_seq", "doctor_id", "appointment_date", "appointment_time",
                     F.array_sort(F.transform(slots, lambda e: e["t"])).alias("booked_slots"),
-                    ~F.exists(slots, lambda e: F.coalesce(F.abs(e["s"] - probe_secs) < X.SLOT_GAP_SECONDS,
-                                                          F.lit(False))).alias("is_available")))
+                    (~F.exists(slots, lambda e: F.coalesce(F.abs(e["s"] - probe_secs) < X.SLOT_GAP_SECONDS,
+                                                           F.lit(False)))).alias("is_available")))
 
 
 def checkout_totals(charges: DataFrame, tax_rate: float = 0.05, discount_rate: float = 0.0) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from wardline.plans import (audits, changes, cleaning, datasets, imports, latency, listings, lookups, reports,
+from wardline.plans import (apply, audits, changes, cleaning, datasets, imports, latency, listings, lookups, reports,
                             streams)
 
 JOBS = {
@@ -73,4 +73,5 @@ JOBS = {
     "generate_dataset": datasets.generate_dataset,
     "stream_booking_decisions": streams.stream_booking_decisions,
     "stream_latency_histogram": streams.stream_latency_histogram,
+    "apply_api_requests": apply.apply_api_requests,
 }
