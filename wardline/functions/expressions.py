@@ -83,15 +83,20 @@ def contains(c, term: str) -> Column:
     return F.coalesce(col(c).ilike(like_term(term)), F.lit(False))
 
 
+def escaped_pattern(term) -> Column:
+    """A term as LIKE pattern text: % and _ stay wildcards, a backslash makes
+    the next character literal, a trailing lone backslash is literal."""
+    t = F.regexp_replace(col(term), r"(\\[\\%_])|\\(.)", "$1$2")
+    return F.regexp_replace(t, r"(?<!\\)((\\\\)*)\\$", "$1\\\\\\\\")
+
+
 def contains_col(c, term) -> Column:
     """Case-insensitive contains test of a per-row term column.
 
     % and _ are wildcards; a backslash makes the next character match
     itself.  NULL values never match.
     """
-    t = F.regexp_replace(col(term), r"(\\[\\%_])|\\(.)", "$1$2")
-    t = F.regexp_replace(t, r"(?<!\\)((\\\\)*)\\$", "$1\\\\\\\\")
-    pattern = F.concat(F.lit("%"), t, F.lit("%"))
+    pattern = F.concat(F.lit("%"), escaped_pattern(term), F.lit("%"))
     return F.coalesce(F.ilike(col(c), pattern), F.lit(False))
 
 

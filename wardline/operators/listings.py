@@ -264,20 +264,30 @@ def match_search_terms(terms: DataFrame, patients: DataFrame, per_term: int = 12
 
     ``terms`` has ``request_seq`` and ``term``.  Terms are trimmed; blank
     terms give nothing.  Each term is routed to email, phone or full name and
-    tested with a case-insensitive contains.  Every term is tested against
-    every patient (a substring test has no join key); the per-term top-k is a
-    window with a group limit, so only ``per_term`` rows per term survive the
-    sort.
+    tested with a case-insensitive contains (% and _ are wildcards, a
+    backslash escapes).  A substring test has no equality key, so every
+    term meets every patient; the test per pair is kept cheap: values and
+    terms are lower-cased once, a term without wildcards is a plain
+    ``contains``, and only wildcard terms use a LIKE pattern, prepared once
+    per term.  The per-term top-k is a window with a group limit, so only
+    ``per_term`` rows per term survive the sort.
     """
+    unescaped = F.regexp_replace(F.col("term"), r"\\(.)", "$1")
+    wild = F.col("term").rlike(r"(^|[^\\])(\\\\)*[%_]")
     t = (terms.select("request_seq", F.trim(F.col("term")).alias("term"))
          .filter(F.col("term").isNotNull() & (F.col("term") != ""))
-         .withColumn("_route", route_term("term")))
-    p = patients.select("patient_id", "first_name", "last_name", "email", "phone",
-                        X.full_name("first_name", "last_name").alias("_full"))
-    target = (F.when(F.col("_route") == "email", F.col("email"))
-              .when(F.col("_route") == "phone", F.col("phone"))
-              .otherwise(F.col("_full")))
-    matched = t.join(p, X.contains_col(target, F.col("term")), "inner")
+         .select("request_seq", "term", route_term("term").alias("_route"), wild.alias("_wild"),
+                 F.lower(unescaped).alias("_needle"),
+                 F.concat(F.lit("%"), X.escaped_pattern(F.col("term")), F.lit("%")).alias("_pattern")))
+    p = patients.select("patient_id", "first_name", "last_name",
+                        F.lower("email").alias("_email"), F.lower("phone").alias("_phone"),
+                        F.lower(X.full_name("first_name", "last_name")).alias("_name"))
+    target = (F.when(F.col("_route") == "email", F.col("_email"))
+              .when(F.col("_route") == "phone", F.col("_phone"))
+              .otherwise(F.col("_name")))
+    test = F.when(F.col("_wild"), F.ilike(target, F.col("_pattern"))).otherwise(
+        F.contains(target, F.col("_needle")))
+    matched = t.join(p, F.coalesce(test, F.lit(False)), "inner")
     w = Window.partitionBy("request_seq").orderBy(
         F.col("first_name").asc_nulls_last(), F.col("last_name").asc_nulls_last(), "patient_id")
     return (matched.withColumn("rank", F.row_number().over(w))
