@@ -51,6 +51,7 @@ JOBS = {
     "register_patients": changes.register_patients,
     "register_patients_doc": changes.register_patients_doc,
     "register_doctors": changes.register_doctors,
+    "register_doctors_doc": changes.register_doctors_doc,
     "book_appointments": changes.book_appointments,
     "book_appointments_doc": changes.book_appointments_doc,
     "update_appointment_status": changes.update_appointment_status,

@@ -68,6 +68,14 @@ def register_doctors(spark: SparkSession, root: str) -> DataFrame:
     return write_run(spark, "register_doctors", outcome, tables)
 
 
+def register_doctors_doc(spark: SparkSession, root: str) -> DataFrame:
+    """Document-store doctor registration: add_doctor requests without the department check."""
+    ds = load_dataset(spark, root, ["doctors", "doctor_specializations", "departments"])
+    outcome, tables = Rg.register_doctors(ds["doctors"], ds["doctor_specializations"], ds["departments"],
+                                          _requests(spark, root, "add_doctor"), check_department=False)
+    return write_run(spark, "register_doctors_doc", outcome, tables)
+
+
 def book_appointments(spark: SparkSession, root: str) -> DataFrame:
     """Decide add_appointment requests and append the accepted bookings."""
     ds = load_dataset(spark, root, ["appointments", "patients", "doctors"])
