@@ -259,35 +259,93 @@ def route_term(term) -> F.Column:
             .otherwise(F.lit("name")))
 
 
+def _grams(value, k: int):
+    """Distinct substrings of length ``k`` of a string (empty when shorter); k = 0 gives ``[""]``."""
+    if k == 0:
+        return F.array(F.lit(""))
+    n = F.length(value) - (k - 1)
+    return F.when(n >= 1, F.array_distinct(F.transform(F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
+                                                       lambda i: F.substring(value, i, k)))) \
+        .otherwise(F.array().cast("array<string>"))
+
+
+GRAM_SIZE = 3
+
+
+def search_index(patients: DataFrame, sizes=range(GRAM_SIZE + 1)) -> tuple[DataFrame, DataFrame]:
+    """Lower-cased searchable values per patient and route, and their gram postings.
+
+    Every value is indexed under its substrings of each length in ``sizes``
+    (0 to ``GRAM_SIZE``; a value repeating a substring posts it again); a
+    term is then looked up under one gram it must contain.
+    """
+    routes = F.explode(F.array(
+        F.struct(F.lit("email").alias("route"), F.lower("email").alias("value")),
+        F.struct(F.lit("phone").alias("route"), F.lower("phone").alias("value")),
+        F.struct(F.lit("name").alias("route"),
+                 F.lower(X.full_name("first_name", "last_name")).alias("value"))))
+    values = (patients.select("patient_id", "first_name", "last_name", routes.alias("_r"))
+              .select("patient_id", "first_name", "last_name", "_r.route", "_r.value")
+              .filter(F.col("value").isNotNull()))
+    parts = []
+    for k in sorted(sizes):
+        if k == 0:
+            parts.append(values.select("patient_id", "route", F.lit("").alias("gram")))
+            continue
+        starts = F.explode(F.sequence(F.lit(1), F.length("value") - (k - 1)))
+        parts.append(values.filter(F.length("value") >= k)
+                     .select("patient_id", "route", "value", starts.alias("_at"))
+                     .select("patient_id", "route", F.substring("value", F.col("_at"), F.lit(k)).alias("gram")))
+    postings = parts[0]
+    for part in parts[1:]:
+        postings = postings.unionByName(part)
+    return values, postings
+
+
 def match_search_terms(terms: DataFrame, patients: DataFrame, per_term: int = 12) -> DataFrame:
     """Up to ``per_term`` matching patients per search term, in name order.
 
     ``terms`` has ``request_seq`` and ``term``.  Terms are trimmed; blank
     terms give nothing.  Each term is routed to email, phone or full name and
     tested with a case-insensitive contains (% and _ are wildcards, a
-    backslash escapes).  A substring test has no equality key, so every
-    term meets every patient; the test per pair is kept cheap: values and
-    terms are lower-cased once, a term without wildcards is a plain
-    ``contains``, and only wildcard terms use a LIKE pattern, prepared once
-    per term.  The per-term top-k is a window with a group limit, so only
-    ``per_term`` rows per term survive the sort.
+    backslash escapes).
+
+    A substring test has no equality key, so the patients are indexed by
+    the short substrings (grams) of their values.  Every match must contain
+    each gram of the term's longest literal piece; the term looks up only
+    its rarest gram (fewest postings), and the candidates are confirmed
+    with the full test.  Work grows with candidates, not with terms times
+    patients.  The per-term top-k is a window with a group limit.
     """
     unescaped = F.regexp_replace(F.col("term"), r"\\(.)", "$1")
     wild = F.col("term").rlike(r"(^|[^\\])(\\\\)*[%_]")
     t = (terms.select("request_seq", F.trim(F.col("term")).alias("term"))
          .filter(F.col("term").isNotNull() & (F.col("term") != ""))
-         .select("request_seq", "term", route_term("term").alias("_route"), wild.alias("_wild"),
+         .select("request_seq", "term", route_term("term").alias("route"), wild.alias("_wild"),
                  F.lower(unescaped).alias("_needle"),
                  F.concat(F.lit("%"), X.escaped_pattern(F.col("term")), F.lit("%")).alias("_pattern")))
-    p = patients.select("patient_id", "first_name", "last_name",
-                        F.lower("email").alias("_email"), F.lower("phone").alias("_phone"),
-                        F.lower(X.full_name("first_name", "last_name")).alias("_name"))
-    target = (F.when(F.col("_route") == "email", F.col("_email"))
-              .when(F.col("_route") == "phone", F.col("_phone"))
-              .otherwise(F.col("_name")))
-    test = F.when(F.col("_wild"), F.ilike(target, F.col("_pattern"))).otherwise(
-        F.contains(target, F.col("_needle")))
-    matched = t.join(p, F.coalesce(test, F.lit(False)), "inner")
+    pieces = F.split(F.lower(F.col("term")), r"[%_\\\\]")
+    longest = F.aggregate(pieces, F.lit(""), lambda acc, x: F.when(F.length(x) > F.length(acc), x).otherwise(acc))
+    t = t.withColumn("_piece", F.when(F.col("_wild"), longest).otherwise(F.col("_needle")))
+    k = F.least(F.length("_piece"), F.lit(GRAM_SIZE))
+    term_grams = F.flatten(F.array(*[F.when(k == n, _grams(F.col("_piece"), n))
+                                     .otherwise(F.array().cast("array<string>")) for n in range(GRAM_SIZE + 1)]))
+    # The gram lengths the terms need: at most GRAM_SIZE + 1 distinct values.
+    sizes = [r[0] for r in t.select(k.alias("k")).distinct().collect()] or [GRAM_SIZE]
+    values, postings = search_index(patients, sizes)
+    wanted = t.select("request_seq", "route", F.explode(term_grams).alias("gram"))
+    needed = postings.join(wanted.select("route", "gram").distinct(), ["route", "gram"], "left_semi")
+    counts = needed.groupBy("route", "gram").agg(F.count(F.lit(1)).alias("_postings"))
+    probes = (wanted.join(counts, ["route", "gram"], "left")
+              .groupBy("request_seq", "route")
+              .agg(F.min_by("gram", F.coalesce(F.col("_postings"), F.lit(0))).alias("gram")))
+    candidates = (probes.join(needed, ["route", "gram"])
+                  .select("request_seq", "route", "patient_id").distinct())
+    test = F.when(F.col("_wild"), F.ilike(F.col("value"), F.col("_pattern"))).otherwise(
+        F.contains(F.col("value"), F.col("_needle")))
+    matched = (candidates.join(t, ["request_seq", "route"])
+               .join(values, ["patient_id", "route"])
+               .filter(F.coalesce(test, F.lit(False))))
     w = Window.partitionBy("request_seq").orderBy(
         F.col("first_name").asc_nulls_last(), F.col("last_name").asc_nulls_last(), "patient_id")
     return (matched.withColumn("rank", F.row_number().over(w))
