@@ -112,7 +112,7 @@ def test_repeat_registration_ignores_case_spaces_and_null_phone(spark):
     patients = spark.createDataFrame([], schemas.PATIENTS)
     bodies = [{"first_name": "Ana", "last_name": "Lee"}, {"first_name": " ANA", "last_name": "Lee", "phone": ""},
               {"first_name": "Bo", "last_name": None}, {"first_name": "Bo", "last_name": None}]
-    outcome, _ = registration.register_patients(patients, _requests(spark, "add_patient", bodies), NOW)
+    outcome, _, _ = registration.register_patients(patients, _requests(spark, "add_patient", bodies), NOW)
     got = [(r.patient_id, r.reject_reason) for r in outcome.orderBy("request_seq").collect()]
     assert got == [(1, None), (None, "duplicate_patient"), (2, None), (3, None)]
 

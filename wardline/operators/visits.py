@@ -105,7 +105,7 @@ def book_appointments(appointments: DataFrame, patients: DataFrame, doctors: Dat
 
 def book_appointments_batch(appointments: DataFrame, patients: DataFrame, doctors: DataFrame,
                             requests: DataFrame, now: dt.datetime):
-    """Batch booking with id assignment: ``(outcome, new_tables, accepted_rows)``."""
+    """Batch booking with id assignment: ``(outcome, new_tables, added_rows)``."""
     decided = materialize(book_appointments(appointments, patients, doctors, requests, now=now)
                           .drop("_accepted"))
     ok = decided.filter(F.col("_reason").isNull())
@@ -118,7 +118,7 @@ def book_appointments_batch(appointments: DataFrame, patients: DataFrame, doctor
                               F.when(F.col("_reason").isNull(), F.col("_status")).alias("status"))
                .join(numbered.select("request_seq", "appointment_id"), "request_seq", "left")
                .select("request_seq", "appointment_id", "status", "reject_reason"))
-    return outcome, {"appointments": appointments.unionByName(new_rows)}, new_rows
+    return outcome, {"appointments": appointments.unionByName(new_rows)}, {"appointments": new_rows}
 
 
 def book_appointments_doc(appointments: DataFrame, requests: DataFrame, now: dt.datetime):
@@ -152,7 +152,7 @@ def book_appointments_doc(appointments: DataFrame, requests: DataFrame, now: dt.
                               F.when(F.col("_reason").isNull(), F.col("_status")).alias("status"))
                .join(numbered.select("request_seq", "appointment_id"), "request_seq", "left")
                .select("request_seq", "appointment_id", "status", "reject_reason"))
-    return outcome, {"appointments": appointments.unionByName(new_rows)}
+    return outcome, {"appointments": appointments.unionByName(new_rows)}, {"appointments": new_rows}
 
 
 def _static_reason(revalidate: bool):

@@ -28,11 +28,20 @@ def write_table(df: DataFrame, folder: str, name: str, sort_key: str | None = No
 
 
 def write_run(spark: SparkSession, job: str, outcome: DataFrame,
-              tables: dict[str, DataFrame] | None = None, outcome_key: str | None = None) -> DataFrame:
-    """Write the changed tables and the outcome of one job run; return the stored outcome."""
+              tables: dict[str, DataFrame] | None = None, outcome_key: str | None = None,
+              added: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Write the changes and the outcome of one job run; return the stored outcome.
+
+    ``tables`` are rewritten whole (updates and deletes); ``added`` holds
+    rows appended to a table and is written alone as ``<name>_added``, so
+    an append costs the size of the batch, not of the table: the new table
+    is the stored files plus the added ones.
+    """
     folder = run_dir(spark, job)
     for name, df in (tables or {}).items():
         write_table(df, folder, name)
+    for name, df in (added or {}).items():
+        write_table(df, folder, name + "_added")
     path = write_table(outcome, folder, "outcome", outcome_key or outcome.columns[0])
     return spark.read.parquet(path)
 
