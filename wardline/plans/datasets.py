@@ -72,13 +72,15 @@ def read_dataset_layout(spark: SparkSession, paths: dict) -> dict:
             for name, path in paths.items()}
 
 
-def typed_csv_load(spark: SparkSession, csv_paths: dict) -> DataFrame:
+def typed_csv_load(spark: SparkSession, csv_paths: dict, sources: dict | None = None) -> DataFrame:
     """Load header CSV files into the registry schemas by position and write them laid out.
 
     ``csv_paths`` maps table names to CSV folders (timestamps with six
     fraction digits).  A misfit row fails its table's load.  Returns per
     table: CSV data records, rows read back from the written storage, and
-    whether those rows equal the loaded rows as a multiset.
+    whether those rows equal ``sources[name]`` (the tables the files were
+    made from; the loaded rows when not given) as a multiset, an empty
+    string and NULL counting as equal.
     """
     folder = run_dir(spark, "typed_csv_load")
     loaded = {name: files.read_csv_typed(spark, path, schemas.REGISTRY[name], files.FULL_TIMESTAMP)
@@ -91,7 +93,7 @@ def typed_csv_load(spark: SparkSession, csv_paths: dict) -> DataFrame:
             F.lit(name).alias("table_name"),
             raw.select(F.count(F.lit(1)).cast("long")).scalar().alias("csv_rows"),
             stored[name].select(F.count(F.lit(1)).cast("long")).scalar().alias("loaded_rows"),
-            files.same_rows(loaded[name], stored[name]).scalar().alias("same_rows")))
+            files.same_rows((sources or loaded)[name], stored[name]).scalar().alias("same_rows")))
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -2,8 +2,9 @@
 
 CSV follows the standard quoting: fields holding commas, quotes or line
 breaks are enclosed in double quotes and a quote inside is doubled; NULL is
-an empty field.  Reading uses the table's own schema by position and fails
-on the first row that does not fit (``FAILFAST``).
+an empty field; spaces around values are kept.  Reading uses the table's own
+schema by position and fails on the first row that does not fit
+(``FAILFAST``).
 """
 
 from __future__ import annotations
@@ -21,9 +22,10 @@ FULL_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 def _csv_options(timestamp_format: str) -> dict:
-    return {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""',
+    return {"header": "true", "quote": '"', "escape": '"', "nullValue": "",
             "dateFormat": "yyyy-MM-dd", "timestampNTZFormat": timestamp_format,
-            "timestampFormat": timestamp_format, "multiLine": "true"}
+            "timestampFormat": timestamp_format, "multiLine": "true",
+            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def write_csv(df: DataFrame, path: str, timestamp_format: str = EXPORT_TIMESTAMP) -> None:
