@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.operators.ranking import assign_ids
+from wardline.operators.ranking import assign_ids_together
 from wardline.operators.registration import first_reason, too_long
 from wardline.operators.reports import checkout_totals
 from wardline.operators.visits import _static_reason, _with_stored
@@ -23,8 +23,9 @@ FEES = ("consultation_fee", "medicine_charges", "lab_charges")
 CHECKOUT_LIMITS = {"medication_name": 100, "dosage": 50, "payment_method": 20}
 
 
-def _has_rows(table: DataFrame, flag: str) -> DataFrame:
-    return (table.filter(F.col("appointment_id").isNotNull()).select("appointment_id").distinct()
+def _has_rows(table: DataFrame, flag: str, asked: DataFrame) -> DataFrame:
+    """Asked appointment ids that ``table`` already has a row for."""
+    return (table.select("appointment_id").join(asked, "appointment_id", "left_semi").distinct()
             .withColumn(flag, F.lit(True)))
 
 
@@ -39,8 +40,9 @@ def checkout(appointments: DataFrame, prescriptions: DataFrame, billing: DataFra
     0 and a NULL method is Cash.  Returns ``(outcome, new_tables)``.
     """
     req = _with_stored(requests, appointments, now)
-    req = req.join(_has_rows(prescriptions, "_has_rx"), "appointment_id", "left") \
-        .join(_has_rows(billing, "_has_bill"), "appointment_id", "left")
+    asked = requests.select("appointment_id").filter(F.col("appointment_id").isNotNull()).distinct()
+    req = req.join(_has_rows(prescriptions, "_has_rx", asked), "appointment_id", "left") \
+        .join(_has_rows(billing, "_has_bill", asked), "appointment_id", "left")
     for fee in FEES:
         req = req.withColumn(fee, F.coalesce(F.col(fee), F.lit(0).cast("decimal(10,2)")))
     req = req.withColumn("payment_method", F.coalesce(F.col("payment_method"), F.lit("Cash")))
@@ -70,8 +72,8 @@ def checkout(appointments: DataFrame, prescriptions: DataFrame, billing: DataFra
         .otherwise(F.col("_pre")))
     priced = materialize(checkout_totals(decided, tax_rate, discount_rate))
     ok = priced.filter(F.col("_reason").isNull())
-    with_rx = assign_ids(prescriptions, "prescription_id", ok, "request_seq")
-    with_bill = materialize(assign_ids(billing, "bill_id", with_rx, "request_seq"))
+    with_bill = materialize(assign_ids_together(ok, "request_seq", [
+        (prescriptions, "prescription_id", "prescription_id"), (billing, "bill_id", "bill_id")]))
     outcome = (priced.select("request_seq", "appointment_id", F.col("_reason").alias("reject_reason"))
                .join(with_bill.select("request_seq", "prescription_id", "bill_id",
                                       F.col("total").alias("total_amount")), "request_seq", "left")
@@ -118,8 +120,8 @@ def checkout_doc(appointments: DataFrame, prescriptions: DataFrame, billing: Dat
     total = (F.col("consultation_fee") + F.col("medicine_charges") + F.col("lab_charges")).cast("decimal(10,2)")
     req = materialize(req.withColumn("_total", F.when(F.col("_reason").isNull(), total)))
     ok = req.filter(F.col("_reason").isNull())
-    with_rx = assign_ids(prescriptions, "prescription_id", ok, "request_seq")
-    with_bill = materialize(assign_ids(billing, "bill_id", with_rx, "request_seq"))
+    with_bill = materialize(assign_ids_together(ok, "request_seq", [
+        (prescriptions, "prescription_id", "prescription_id"), (billing, "bill_id", "bill_id")]))
     outcome = req.select("request_seq", "appointment_id", F.col("_total").alias("total_amount"),
                          F.col("_reason").alias("reject_reason"))
     new_rx = with_bill.select(

@@ -66,3 +66,17 @@ def assign_ids(existing: DataFrame, id_col: str, new_rows: DataFrame, order_col:
     base = existing.select(F.coalesce(F.max(id_col), F.lit(0)).cast("long")).scalar()
     ranked = global_row_number(new_rows, order_col, [F.col(order_col)], "_rank")
     return ranked.withColumn(out_col, base + F.col("_rank")).drop("_rank")
+
+
+def assign_ids_together(new_rows: DataFrame, order_col: str, targets: list) -> DataFrame:
+    """Number ``new_rows`` once and give them ids in several tables at the same rank.
+
+    ``targets`` is a list of ``(existing, id_col, out_col)``: each out_col is
+    max(existing.id_col) + rank, so one numbering serves every table a
+    request adds a row to.
+    """
+    ranked = global_row_number(new_rows, order_col, [F.col(order_col)], "_rank")
+    for existing, id_col, out_col in targets:
+        base = existing.select(F.coalesce(F.max(id_col), F.lit(0)).cast("long")).scalar()
+        ranked = ranked.withColumn(out_col, base + F.col("_rank"))
+    return ranked.drop("_rank")

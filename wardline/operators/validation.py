@@ -177,11 +177,22 @@ def with_slot_conflict(visits: DataFrame, others: DataFrame, out_col: str = "slo
             .drop("_bucket", "_same", "_prev_hi", "_next_lo"))
 
 
-def appointment_rule_flags(appointments: DataFrame, now: dt.datetime) -> DataFrame:
-    """``appointment_id`` with the three stored-visit rule flags."""
+def appointment_rule_flags(appointments: DataFrame, now: dt.datetime,
+                           only: DataFrame | None = None) -> DataFrame:
+    """``appointment_id`` with the three stored-visit rule flags.
+
+    With ``only`` (a frame of appointment_id), flags are computed for those
+    appointments alone, and only the visits of their doctor-days are read
+    for the slot rule.
+    """
     visits = appointments.select("appointment_id", "doctor_id", "appointment_date",
                                  X.time_seconds("appointment_time").alias("_secs"))
-    flagged = with_slot_conflict(visits, visits)
+    others = visits
+    if only is not None:
+        visits = visits.join(only.select("appointment_id").distinct(), "appointment_id", "left_semi")
+        days = visits.select("doctor_id", "appointment_date").distinct()
+        others = others.join(days, ["doctor_id", "appointment_date"], "left_semi")
+    flagged = with_slot_conflict(visits, others)
     return flagged.select(
         "appointment_id",
         F.coalesce(X.slot_at_or_before("appointment_date", "_secs", now), F.lit(False)).alias("not_future"),

@@ -163,9 +163,15 @@ def _static_reason(revalidate: bool):
 
 
 def _with_stored(requests: DataFrame, appointments: DataFrame, now: dt.datetime) -> DataFrame:
-    flags = appointment_rule_flags(appointments, now)
-    stored = appointments.select("appointment_id", F.col("status").alias("_stored_status"),
-                                 F.lit(True).alias("_found"))
+    """Requests with their stored visit's status and rule flags (NULL when not found).
+
+    Only the visits the requests name, and the visits sharing their
+    doctor-days, are read beyond the key lookup.
+    """
+    asked = requests.select("appointment_id").filter(F.col("appointment_id").isNotNull())
+    flags = appointment_rule_flags(appointments, now, only=asked)
+    stored = (appointments.join(asked.distinct(), "appointment_id", "left_semi")
+              .select("appointment_id", F.col("status").alias("_stored_status"), F.lit(True).alias("_found")))
     return requests.join(stored.join(flags, "appointment_id"), "appointment_id", "left")
 
 

@@ -73,20 +73,25 @@ def parse_requests(requests: DataFrame, kinds=None) -> DataFrame:
         kinds = [kinds] if isinstance(kinds, str) else list(kinds)
         requests = requests.filter(F.col("kind").isin(kinds))
     keys = F.json_object_keys("body")
-    df = requests.select(
+    parsed = requests.select(
         "request_seq", "kind", "requested_at",
         keys.alias("_keys"),
         F.from_json("body", _RAW_SCHEMA).alias("_raw"),
     )
     malformed = F.col("_keys").isNull()
-    raw = {f: F.when(~malformed, F.col("_raw." + f)) for f in RAW_FIELDS}
 
     def present(field: str) -> Column:
         return F.coalesce(F.array_contains("_keys", field), F.lit(False))
 
     is_checkout = F.col("kind") == "complete_checkout"
-    for fee, default in CHECKOUT_DEFAULTS.items():
-        raw[fee] = F.when(is_checkout & ~present(fee) & ~malformed, F.lit(default)).otherwise(raw[fee])
+    raw_cols = []
+    for f in RAW_FIELDS:
+        value = F.when(~malformed, F.col("_raw." + f))
+        if f in CHECKOUT_DEFAULTS:
+            value = F.when(is_checkout & ~present(f) & ~malformed, F.lit(CHECKOUT_DEFAULTS[f])).otherwise(value)
+        raw_cols.append(value.alias("_r_" + f))
+    df = parsed.select("request_seq", "kind", "requested_at", malformed.alias("_malformed"), *raw_cols)
+    raw = {f: F.col("_r_" + f) for f in RAW_FIELDS}
 
     typed: dict[str, Column] = {}
     bad: list[Column] = []
@@ -110,7 +115,7 @@ def parse_requests(requests: DataFrame, kinds=None) -> DataFrame:
     any_bad = bad[0]
     for b in bad[1:]:
         any_bad = any_bad | b
-    reason = F.when(malformed, F.lit("malformed")).when(any_bad, F.lit("bad_value"))
+    reason = F.when(F.col("_malformed"), F.lit("malformed")).when(any_bad, F.lit("bad_value"))
     out = [F.col("request_seq"), F.col("kind"), F.col("requested_at")]
     for name in OUTPUT_COLUMNS[3:-1]:
         out.append(typed[name].alias(name))
