@@ -53,12 +53,15 @@ def exact_percentiles(values: DataFrame, group_cols: list, value_col: str,
     1 + p(n - 1), interpolated between its neighbours.
     """
     groups = values.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
-    gw = Window.orderBy(*group_cols)
-    # One row per group, a small table: its running start is numbered in one task.
-    groups = groups.withColumn("_gidx", F.row_number().over(gw) - 1).withColumn(
-        "_start", F.coalesce(F.sum("_n").over(gw.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    # The group table has one row per label set, so it is broadcast.
-    keyed = values.join(F.broadcast(groups.select(*group_cols, "_gidx", "_start")), group_cols)
+    if group_cols:
+        gw = Window.orderBy(*group_cols)
+        # One row per group, a small table: its running start is numbered in one task.
+        groups = groups.withColumn("_gidx", F.row_number().over(gw) - 1).withColumn(
+            "_start", F.coalesce(F.sum("_n").over(gw.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+        # The group table has one row per label set, so it is broadcast.
+        keyed = values.join(F.broadcast(groups.select(*group_cols, "_gidx", "_start")), group_cols)
+    else:
+        keyed = values.withColumn("_gidx", F.lit(0)).withColumn("_start", F.lit(0))
     span = 1.0e12  # group index stride in the numeric sort key; values are far below it
     ranked = global_row_number(keyed, F.col("_gidx") * span + F.col(value_col),
                                [F.col("_gidx"), F.col(value_col)], "_grank")
@@ -77,6 +80,7 @@ def exact_percentiles(values: DataFrame, group_cols: list, value_col: str,
         F.struct(F.lit("lo").alias("side"), F.col("_lo").alias("pos")),
         F.struct(F.lit("hi").alias("side"), F.col("_hi").alias("pos")))).alias("_t"))
         .select(*group_cols, "_p", "_frac", F.col("_t.side").alias("_side"), F.col("_t.pos").alias("_pos")))
+    # At most two picks per percentile and group: a broadcast of fixed size.
     hit = ranked.select(*group_cols, "_pos", F.col(value_col).alias("_v")).join(
         F.broadcast(picks), group_cols + ["_pos"])
     result = (hit.groupBy(*group_cols, "_p").agg(
@@ -93,14 +97,15 @@ def exact_percentiles(values: DataFrame, group_cols: list, value_col: str,
 
 def _slo(log: DataFrame, group_cols: list) -> DataFrame:
     reqs = unique_requests(log)
-    keys = group_cols or ["_all"]
-    if not group_cols:
-        reqs = reqs.withColumn("_all", F.lit(0))
-    counts = reqs.groupBy(*keys).agg(
+    counts = reqs.groupBy(*group_cols).agg(
         F.count(F.lit(1)).alias("requests"),
         (F.count_if(_failure(F.col("status"))) / F.count(F.lit(1))).alias("failure_rate"))
-    pcts = exact_percentiles(reqs.select(*keys, "duration_ms"), keys, "duration_ms")
-    joined = counts.join(pcts, keys, "left")
+    pcts = exact_percentiles(reqs.select(*group_cols, "duration_ms"), group_cols, "duration_ms")
+    if group_cols:
+        joined = counts.join(pcts, group_cols, "left")
+    else:
+        joined = counts.select("*", pcts.select("_p0").scalar().alias("_p0"),
+                               pcts.select("_p1").scalar().alias("_p1"))
     return _flags(joined.withColumnRenamed("_p0", "p95_ms").withColumnRenamed("_p1", "p99_ms"),
                   group_cols, with_passed=True)
 
