@@ -12,7 +12,7 @@ from wardline.operators import latency, visits
 from wardline.sources.requests import parse_requests
 from wardline.sources.tables import load_table
 from wardline.streaming.booking import run_booking_decisions
-from wardline.streaming.latency import run_latency_histogram
+from wardline.streaming.latency import read_totals, run_latency_histogram
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -73,7 +73,7 @@ def test_latency_stream_equals_batch_with_restart(spark, root):
     def key(r):
         return tuple((v is None, v if v is not None else 0) for v in r[:3])
 
-    got = sorted((tuple(r) for r in spark.read.parquet(table).collect()), key=key)
+    got = sorted((tuple(r) for r in read_totals(spark, table).collect()), key=key)
     want = sorted((tuple(r) for r in latency.latency_histogram(load_table(spark, root, "request_log")).collect()),
                   key=key)
     assert len(got) == len(want)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardline.session import run_dir
 from wardline.sources.tables import stream_path
 from wardline.streaming.booking import run_booking_decisions
-from wardline.streaming.latency import run_latency_histogram
+from wardline.streaming.latency import read_totals, run_latency_histogram
 
 
 def stream_booking_decisions(spark: SparkSession, root: str) -> DataFrame:
@@ -25,4 +25,4 @@ def stream_latency_histogram(spark: SparkSession, root: str) -> DataFrame:
     query = run_latency_histogram(spark, stream_path(root, "request_log"), f"{folder}/totals",
                                   f"{folder}/checkpoint", refresh=None)
     query.awaitTermination()
-    return spark.read.parquet(f"{folder}/totals")
+    return read_totals(spark, f"{folder}/totals")

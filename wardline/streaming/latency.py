@@ -11,6 +11,8 @@ is one row per (backend, operation, status).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,24 +28,46 @@ def histogram_stream(log_stream: DataFrame, dedup_delay: str = "1 hour") -> Data
     return unique.groupBy("backend", "operation", "status").agg(*histogram_columns(seconds))
 
 
+def _remove_own(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def run_latency_histogram(spark: SparkSession, source: str, table: str, checkpoint: str,
                           refresh: str | None = "5 seconds", dedup_delay: str = "1 hour",
                           max_files_per_trigger: int | None = None):
-    """Start the stream; the complete totals overwrite ``table`` after every micro-batch.
+    """Start the stream; after every micro-batch the complete totals are published to ``table``.
 
-    ``refresh`` is the processing-time trigger; ``None`` processes what is
-    available and stops.  Restarting with the same ``checkpoint`` resumes
-    without counting a row twice.
+    Each refresh writes a new folder ``epoch=<batch>/attempt=<id>`` and never
+    touches earlier folders except the ones this run wrote itself, which
+    it drops once a newer refresh is committed.  ``read_totals`` reads the
+    newest committed refresh.  ``refresh`` is the processing-time trigger;
+    ``None`` processes what is available and stops.  Restarting with the
+    same ``checkpoint`` resumes without counting a row twice.
     """
     reader = spark.readStream.schema(schemas.REQUEST_LOG)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     totals = histogram_stream(reader.parquet(source), dedup_delay)
+    written: list[str] = []
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
+        folder = f"{table.rstrip('/')}/epoch={batch_id:012d}/attempt=a{uuid.uuid4().hex}"
+        batch.write.parquet(folder)
+        for old in written:
+            _remove_own(spark, old)
+        written[:] = [folder]
 
     writer = (totals.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(processingTime=refresh) if refresh else writer.trigger(availableNow=True)
     return writer.start()
+
+
+def read_totals(spark: SparkSession, table: str) -> DataFrame:
+    """The newest published totals (one attempt of the highest epoch)."""
+    published = spark.read.parquet(table)
+    newest = published.select(F.max(F.struct("epoch", "attempt")).alias("_m")).scalar()
+    return (published.filter(F.struct("epoch", "attempt") == newest)
+            .drop("epoch", "attempt"))
