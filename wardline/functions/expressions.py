@@ -57,6 +57,11 @@ def slot_at_or_before(date, secs, now: dt.datetime) -> Column:
                   (date < now_date) | ((date == now_date) & (secs <= F.lit(now_secs))))
 
 
+def wall_clock(t: dt.datetime) -> Column:
+    """A local wall-clock time as a timestamp_ntz literal, whatever the session time zone."""
+    return F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def slot_epoch_micros(date, secs) -> Column:
     """The slot as microseconds since the epoch, reading it as a UTC wall-clock time."""
     return (F.unix_date(col(date)).cast("long") * 86400 + col(secs)) * 1_000_000

@@ -13,6 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardline.functions import expressions as X
+
 from wardline.operators.ranking import assign_ids_together
 from wardline.operators.registration import first_reason, too_long
 from wardline.operators.reports import checkout_totals
@@ -87,7 +89,7 @@ def checkout(appointments: DataFrame, prescriptions: DataFrame, billing: DataFra
     new_bills = with_bill.select(
         "bill_id", "appointment_id", *FEES, F.col("total").alias("total_amount"),
         F.lit("Paid").alias("payment_status"), "payment_method",
-        F.lit(now).cast("timestamp_ntz").alias("bill_date"), F.lit(None).cast("long").alias("patient_id"))
+        X.wall_clock(now).alias("bill_date"), F.lit(None).cast("long").alias("patient_id"))
     done = with_bill.select("appointment_id", F.lit(True).alias("_done"))
     cols = appointments.columns
     updated = (appointments.join(done, "appointment_id", "left")
@@ -132,7 +134,7 @@ def checkout_doc(appointments: DataFrame, prescriptions: DataFrame, billing: Dat
     new_bills = with_bill.select(
         "bill_id", "appointment_id", *FEES, F.col("_total").alias("total_amount"),
         F.lit("Paid").alias("payment_status"), F.coalesce("payment_method", F.lit("Cash")).alias("payment_method"),
-        F.lit(now).cast("timestamp_ntz").alias("bill_date"), F.col("_pid").alias("patient_id"))
+        X.wall_clock(now).alias("bill_date"), F.col("_pid").alias("patient_id"))
     done = ok.select("appointment_id").distinct().withColumn("_done", F.lit(True))
     cols = appointments.columns
     updated = (appointments.join(done, "appointment_id", "left")

@@ -113,7 +113,7 @@ def book_appointments_batch(appointments: DataFrame, patients: DataFrame, doctor
     new_rows = numbered.select(
         "appointment_id", "patient_id", "doctor_id", "appointment_date", "appointment_time",
         F.col("_status").alias("status"), "reason_for_visit",
-        F.lit(now).cast("timestamp_ntz").alias("created_at"))
+        X.wall_clock(now).alias("created_at"))
     outcome = (decided.select("request_seq", F.col("_reason").alias("reject_reason"),
                               F.when(F.col("_reason").isNull(), F.col("_status")).alias("status"))
                .join(numbered.select("request_seq", "appointment_id"), "request_seq", "left")
@@ -147,7 +147,7 @@ def book_appointments_doc(appointments: DataFrame, requests: DataFrame, now: dt.
     new_rows = numbered.select(
         "appointment_id", "patient_id", "doctor_id", "appointment_date", "appointment_time",
         F.col("_status").alias("status"), "reason_for_visit",
-        F.lit(now).cast("timestamp_ntz").alias("created_at"))
+        X.wall_clock(now).alias("created_at"))
     outcome = (decided.select("request_seq", F.col("_reason").alias("reject_reason"),
                               F.when(F.col("_reason").isNull(), F.col("_status")).alias("status"))
                .join(numbered.select("request_seq", "appointment_id"), "request_seq", "left")

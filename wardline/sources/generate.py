@@ -67,9 +67,15 @@ def _phone(g: _Hasher, tag: str) -> Column:
 
 
 def _ts(base: dt.datetime, offset_seconds: Column) -> Column:
+    """A UTC instant ``offset_seconds`` after ``base`` (read as UTC)."""
     return F.timestamp_seconds(F.lit(int(base.replace(tzinfo=dt.timezone.utc).timestamp())) + offset_seconds)
 
 
+def _wall(base: dt.datetime, offset_seconds: Column) -> Column:
+    """A local wall-clock time ``offset_seconds`` after ``base`` (timestamp_ntz)."""
+    return F.lit(base.isoformat(sep=" ")).cast("timestamp_ntz") + F.make_interval(secs=offset_seconds.cast("int"))
+
+
 def generate_dataset(spark: SparkSession, n: int = 1000, seed: int = 42) -> dict[str, DataFrame]:
     """All registry tables plus a request log, API requests and CSV import lines."""
     g = _Hasher(seed)
@@ -86,7 +92,7 @@ def generate_dataset(spark: SparkSession, n: int = 1000, seed: int = 42) -> dict
         F.concat(F.lower(first), F.lit("."), F.col("id").cast("string"), F.lit("@example.org")).alias("email"),
         F.concat((g.num("addr", 999) + 1).cast("string"), F.lit(" "), g.name("street"), F.lit(" St")).alias("address"),
         g.pick("blood", BLOOD_GROUPS).alias("blood_group"), _phone(g, "ec").alias("emergency_contact"),
-        _ts(dt.datetime(2023, 1, 1), g.num("pc", 86400 * 365)).cast("timestamp_ntz").alias("created_at"))
+        _wall(dt.datetime(2023, 1, 1), g.num("pc", 86400 * 365)).alias("created_at"))
     dfirst, dlast = g.name("dfn"), g.name("dln")
     doctors = spark.range(1, n_doc + 1).select(
         F.col("id").alias("doctor_id"), dfirst.alias("first_name"), dlast.alias("last_name"),
@@ -95,7 +101,7 @@ def generate_dataset(spark: SparkSession, n: int = 1000, seed: int = 42) -> dict
         (g.num("exp", 40) + 1).cast("int").alias("years_of_experience"),
         F.concat(F.lit("LIC"), F.lpad(F.col("id").cast("string"), 7, "0")).alias("license_number"),
         (g.num("dept", 4) + 1).alias("department_id"),
-        _ts(dt.datetime(2022, 1, 1), g.num("dc", 86400 * 365)).cast("timestamp_ntz").alias("created_at"))
+        _wall(dt.datetime(2022, 1, 1), g.num("dc", 86400 * 365)).alias("created_at"))
     specs = (spark.range(1, n_doc + 1)
              .select(F.col("id").alias("doctor_id"),
                      F.explode(F.sequence(F.lit(1), (g.num("nspec", 2) + 1).cast("int"))).alias("k"))
@@ -132,7 +138,7 @@ def generate_dataset(spark: SparkSession, n: int = 1000, seed: int = 42) -> dict
         (fee + med + lab).cast("decimal(10,2)").alias("total_amount"),
         g.pick("paid", ["Paid", "Pending"]).alias("payment_status"),
         g.pick("method", ["Cash", "Card", "UPI"]).alias("payment_method"),
-        _ts(dt.datetime(2023, 7, 1), g.num("bd", 86400 * 366)).cast("timestamp_ntz").alias("bill_date"),
+        _wall(dt.datetime(2023, 7, 1), g.num("bd", 86400 * 366)).alias("bill_date"),
         F.lit(None).cast("long").alias("patient_id"))
     log_ts = _ts(dt.datetime(2024, 1, 8), g.num("lts", 7 * 86400))
     request_log = spark.range(1, 3 * n // 2 + 1).select(
