@@ -69,3 +69,27 @@ def to_json_lines(df: DataFrame, key: str, out_col: str = "json") -> DataFrame:
 
 def registry_schema(name: str) -> T.StructType:
     return schemas.REGISTRY[name]
+
+
+def csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """The data records of header CSV files, as untyped rows."""
+    return (spark.read.option("header", "true").option("multiLine", "true").option("escape", '"')
+            .csv(path))
+
+
+def verify_load(spark: SparkSession, tables: dict, csv_paths: dict) -> DataFrame:
+    """Per table: data records of its CSV files against rows of the loaded table.
+
+    One row per table name with ``csv_rows``, ``loaded_rows`` and
+    ``matches``; counts are aggregates read as scalar subqueries.
+    """
+    parts = []
+    for name, path in csv_paths.items():
+        csv_rows = csv_records(spark, path).select(F.count(F.lit(1)).cast("long")).scalar()
+        loaded = tables[name].select(F.count(F.lit(1)).cast("long")).scalar()
+        parts.append(spark.range(1).select(F.lit(name).alias("table_name"), csv_rows.alias("csv_rows"),
+                                           loaded.alias("loaded_rows"), (csv_rows == loaded).alias("matches")))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
