@@ -18,9 +18,6 @@ from pyspark.sql import functions as F
 from wardline import schemas
 from wardline.functions import expressions as X
 
-VIOLATION_COLUMNS = ("table_name", "row_id", "rule")
-
-
 def _explode_rules(df: DataFrame, table: str, rules: dict) -> DataFrame:
     key = schemas.KEY[table]
     fired = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules.items()]))

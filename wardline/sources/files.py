@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wardline import schemas
 
 # Timestamp text of exported registry CSV files (ISO instant, milliseconds, Z).
 EXPORT_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
@@ -67,10 +66,6 @@ def to_json_lines(df: DataFrame, key: str, out_col: str = "json") -> DataFrame:
     return df.select(F.col(key), F.to_json(F.struct(*[F.col(c) for c in df.columns]), opts).alias(out_col))
 
 
-def registry_schema(name: str) -> T.StructType:
-    return schemas.REGISTRY[name]
-
-
 def csv_records(spark: SparkSession, path: str) -> DataFrame:
     """The data records of header CSV files, as untyped rows."""
     return (spark.read.option("header", "true").option("multiLine", "true").option("escape", '"')

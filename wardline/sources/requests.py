@@ -122,7 +122,3 @@ def parse_requests(requests: DataFrame, kinds=None) -> DataFrame:
     out.append(reason.alias("reject_reason"))
     return df.select(*out)
 
-
-def present_fields(requests: DataFrame) -> DataFrame:
-    """``request_seq`` with the array of keys its body sends (NULL when malformed)."""
-    return requests.select("request_seq", F.json_object_keys("body").alias("fields"))
