@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-import oracle
+import sqlcheck
 from wardline.operators.reports import checkout_totals
 from wardline.operators.listings import clamp_limit, match_search_terms
 from wardline.plans import latency, reports, lookups
@@ -20,7 +20,7 @@ def root(request, data_root):
 
 
 def test_workload_estimate_within_five_percent(spark, root):
-    con = oracle.duck(root)
+    con = sqlcheck.duck(root)
     exact = dict(con.sql("""SELECT d.doctor_id, count(DISTINCT a.patient_id) FROM doctors d
                             LEFT JOIN appointments a ON a.doctor_id = d.doctor_id GROUP BY 1""").fetchall())
     got = reports.doctor_workload_approx(spark, root).collect()

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns exactly what the SQL returns.
+"""Every job that has expected-result SQL returns exactly what the SQL returns.
 
 Run over the regular tables and over the small tables with nulls, repeated
 rows and repeated keys.
@@ -10,11 +10,11 @@ import os
 
 import pytest
 
-import oracle
+import sqlcheck
 from wardline import plans
 from wardline.plans import catalog
 
-NAMES = plans.reference_sql_names()
+NAMES = plans.expected_sql_names()
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -24,10 +24,10 @@ def root(request, data_root):
 
 @pytest.fixture(scope="module")
 def con(root):
-    return oracle.duck(root)
+    return sqlcheck.duck(root)
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, root, con, name):
+def test_matches_expected_sql(spark, root, con, name):
     job = catalog.JOBS[name]
-    oracle.assert_same(job(spark, root), con, plans.reference_sql(name))
+    sqlcheck.assert_same(job(spark, root), con, plans.expected_sql(name))

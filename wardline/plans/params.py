@@ -1,12 +1,12 @@
 """Fixed parameters the packaged jobs run with.
 
-The registry's reference clock and the filters of the standard listings.
+The registry's fixed clock and the filters of the standard listings.
 Operators take these as arguments; only the packaged jobs fix them.
 """
 
 import datetime as dt
 
-# The dataset's reference clock: visits and requests are judged against it.
+# The dataset's fixed clock: visits and requests are judged against it.
 NOW = dt.datetime(2024, 1, 15, 12, 0, 0)
 TODAY = NOW.date()
 
