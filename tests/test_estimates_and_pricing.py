@@ -85,3 +85,13 @@ def test_assign_ids_are_dense_and_after_the_stored_maximum(spark, root):
     out = lookups.assign_ids(spark, root).orderBy("request_seq").collect()
     top = spark.read.parquet(os.path.join(root, "patients.parquet")).agg(F.max("patient_id")).first()[0] or 0
     assert [r.patient_id for r in out] == list(range(top + 1, top + 1 + len(out)))
+
+
+def test_requested_doctors_report_and_rejects(spark, root):
+    # Made-up requested ids: two stored doctors and one id no doctor has.
+    requested = spark.createDataFrame([(1,), (2,), (10 ** 12,)], "doctor_id long")
+    rows, rejected = reports.per_doctor_for(spark, root, requested)
+    assert {r.doctor_id for r in rows.collect()} <= {1, 2}
+    assert [(r.doctor_id, r.reject_reason) for r in rejected.collect()] == [(10 ** 12, "not_found")]
+    rows, rejected = reports.per_doctor_for(spark, root, requested, "doctor_completed_revenue")
+    assert rows.columns == ["doctor_id", "revenue"]

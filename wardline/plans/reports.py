@@ -38,6 +38,24 @@ def doctor_completed_revenue(spark: SparkSession, root: str) -> DataFrame:
     return R.doctor_completed_revenue(ds["doctors"], ds["appointments"], ds["billing"])
 
 
+def per_doctor_for(spark: SparkSession, root: str, requested: DataFrame,
+                   report: str = "doctor_appointment_count") -> tuple[DataFrame, DataFrame]:
+    """A per-doctor report for requested doctor ids, and the requested ids that are not stored.
+
+    ``requested`` has a ``doctor_id`` column; ``report`` is
+    ``doctor_appointment_count`` or ``doctor_completed_revenue``.  Returns
+    (rows of the stored requested doctors, rejected ids with reject_reason).
+    """
+    ds = load_dataset(spark, root, ["doctors", "appointments", "billing"])
+    wanted = requested.select("doctor_id").distinct()
+    doctors = ds["doctors"].join(wanted, "doctor_id", "left_semi")
+    if report == "doctor_completed_revenue":
+        rows = R.doctor_completed_revenue(doctors, ds["appointments"], ds["billing"])
+    else:
+        rows = R.doctor_appointment_count(doctors, ds["appointments"])
+    return rows, R.unknown_doctors(wanted, ds["doctors"])
+
+
 def doctor_appointment_count(spark: SparkSession, root: str) -> DataFrame:
     """Per doctor: appointments of any status."""
     ds = load_dataset(spark, root, ["doctors", "appointments"])
