@@ -3,8 +3,8 @@
 Each kind is decided by its batch operator, which equals applying that
 kind's requests one by one in ``request_seq`` order.  Kinds run as phases
 in a fixed order that follows an entity's life: registrations, bookings,
-status changes, cancellations, checkouts, then deletions; each phase sees
-the tables the earlier phases produced.  Availability probes and searches
+status changes and cancellations (one batch, in arrival order), checkouts,
+then deletions; each phase sees the tables the earlier phases produced.  Availability probes and searches
 read the final tables.  Requests of different kinds that touch the same
 entity are therefore ordered by phase, not by arrival; requests of one kind
 keep their arrival order.
@@ -73,10 +73,21 @@ def apply_requests(spark: SparkSession, ds: dict, requests: DataFrame, folder: s
     out, changed, _ = Vi.book_appointments_batch(tables["appointments"], tables["patients"], tables["doctors"],
                                                  of("add_appointment"), params.NOW)
     commit("3_add_appointment", out, changed, "add_appointment", "appointment_id")
-    out, changed = Vi.update_appointment_status(tables["appointments"], of("update_appointment"), params.NOW)
-    commit("4_update_appointment", out, changed, "update_appointment", "appointment_id")
-    out, changed = Vi.cancel_appointments(tables["appointments"], of("cancel_appointment"), params.NOW)
-    commit("5_cancel_appointment", out, changed, "cancel_appointment", "appointment_id")
+    # A cancellation is a status change to cancelled under the same rules, so
+    # both kinds run as one batch and keep their mutual arrival order.
+    moves = (parsed.filter(F.col("kind").isin("update_appointment", "cancel_appointment"))
+             .withColumn("status", F.when(F.col("kind") == "cancel_appointment", F.lit("cancelled"))
+                         .otherwise(F.col("status"))))
+    out, changed = Vi.update_appointment_status(tables["appointments"], moves, params.NOW)
+    kinds = moves.select("request_seq", F.col("kind").alias("_kind"))
+    out = out.join(kinds, "request_seq")
+    for name, df in changed.items():
+        path = write_table(df, f"{folder}/4_status_change", name)
+        tables[name] = spark.read.parquet(path)
+    path = write_table(out.select("request_seq", F.col("_kind").alias("kind"),
+                                  F.col("appointment_id").cast("long").alias("entity_id"), "reject_reason"),
+                       f"{folder}/4_status_change", "outcome", "request_seq")
+    outcomes.append(spark.read.parquet(path))
     out, changed = Co.checkout(tables["appointments"], tables["prescriptions"], tables["billing"],
                                of("complete_checkout"), params.NOW, params.TAX_RATE, params.DISCOUNT_RATE)
     commit("6_complete_checkout", out, changed, "complete_checkout", "appointment_id")
