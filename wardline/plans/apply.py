@@ -4,7 +4,9 @@ Each kind is decided by its batch operator, which equals applying that
 kind's requests one by one in ``request_seq`` order.  Kinds run as phases
 in a fixed order that follows an entity's life: registrations, bookings,
 status changes and cancellations (one batch, in arrival order), checkouts,
-then deletions; each phase sees the tables the earlier phases produced.  Availability probes and searches
+then deletions; each phase sees the tables the earlier phases produced, and
+a status change or checkout arriving after its visit's deletion finds no
+visit.  Availability probes and searches
 read the final tables.  Requests of different kinds that touch the same
 entity are therefore ordered by phase, not by arrival; requests of one kind
 keep their arrival order.
@@ -48,6 +50,25 @@ def _outcome(df: DataFrame, kind: str, id_col: str) -> DataFrame:
                      "reject_reason")
 
 
+def _first_valid_seq(reqs: DataFrame, id_col: str, parents: DataFrame) -> DataFrame:
+    """Per stored id, the first valid request naming it (the one a delete accepts)."""
+    return (reqs.filter(F.col("reject_reason").isNull() & F.col(id_col).isNotNull())
+            .join(parents.select(id_col), id_col, "left_semi")
+            .groupBy(id_col).agg(F.min("request_seq").alias("_gone_at")))
+
+
+def _removal_times(tables: dict, of) -> DataFrame:
+    """Per visit, the arrival position of the first delete that removes it."""
+    visits = tables["appointments"].select("appointment_id", "patient_id", "doctor_id")
+    direct = _first_valid_seq(of("delete_appointment"), "appointment_id", visits)
+    by_patient = visits.join(_first_valid_seq(of("delete_patient"), "patient_id", tables["patients"]),
+                             "patient_id").select("appointment_id", "_gone_at")
+    by_doctor = visits.join(_first_valid_seq(of("delete_doctor"), "doctor_id", tables["doctors"]),
+                            "doctor_id").select("appointment_id", "_gone_at")
+    return (direct.unionByName(by_patient).unionByName(by_doctor)
+            .groupBy("appointment_id").agg(F.min("_gone_at").alias("_gone_at")))
+
+
 def apply_requests(spark: SparkSession, ds: dict, requests: DataFrame, folder: str):
     """Run every phase over ``ds``; returns (outcomes, final tables), all written under ``folder``."""
     parsed = parse_requests(requests)
@@ -73,14 +94,30 @@ def apply_requests(spark: SparkSession, ds: dict, requests: DataFrame, folder: s
     out, changed, _ = Vi.book_appointments_batch(tables["appointments"], tables["patients"], tables["doctors"],
                                                  of("add_appointment"), params.NOW)
     commit("3_add_appointment", out, changed, "add_appointment", "appointment_id")
+    # Deletions run after status changes and checkouts, but a request that
+    # arrives after its visit was deleted (directly or with its patient or
+    # doctor) must not find it: such requests name no visit.
+    gone = _removal_times(tables, of)
+
+    def hide_removed(reqs: DataFrame) -> DataFrame:
+        return (reqs.join(gone, "appointment_id", "left")
+                .withColumn("_named", F.col("appointment_id"))
+                .withColumn("appointment_id", F.when(F.col("request_seq") > F.col("_gone_at"),
+                                                     F.lit(None).cast("long")).otherwise(F.col("appointment_id")))
+                .drop("_gone_at"))
+
+    def named(out: DataFrame, reqs: DataFrame) -> DataFrame:
+        return out.drop("appointment_id").join(
+            reqs.select("request_seq", F.col("_named").alias("appointment_id"), F.col("kind").alias("_kind")),
+            "request_seq")
+
     # A cancellation is a status change to cancelled under the same rules, so
     # both kinds run as one batch and keep their mutual arrival order.
-    moves = (parsed.filter(F.col("kind").isin("update_appointment", "cancel_appointment"))
-             .withColumn("status", F.when(F.col("kind") == "cancel_appointment", F.lit("cancelled"))
-                         .otherwise(F.col("status"))))
+    moves = hide_removed(parsed.filter(F.col("kind").isin("update_appointment", "cancel_appointment"))
+                         .withColumn("status", F.when(F.col("kind") == "cancel_appointment", F.lit("cancelled"))
+                                     .otherwise(F.col("status"))))
     out, changed = Vi.update_appointment_status(tables["appointments"], moves, params.NOW)
-    kinds = moves.select("request_seq", F.col("kind").alias("_kind"))
-    out = out.join(kinds, "request_seq")
+    out = named(out, moves)
     for name, df in changed.items():
         path = write_table(df, f"{folder}/4_status_change", name)
         tables[name] = spark.read.parquet(path)
@@ -88,9 +125,10 @@ def apply_requests(spark: SparkSession, ds: dict, requests: DataFrame, folder: s
                                   F.col("appointment_id").cast("long").alias("entity_id"), "reject_reason"),
                        f"{folder}/4_status_change", "outcome", "request_seq")
     outcomes.append(spark.read.parquet(path))
+    checkouts = hide_removed(of("complete_checkout"))
     out, changed = Co.checkout(tables["appointments"], tables["prescriptions"], tables["billing"],
-                               of("complete_checkout"), params.NOW, params.TAX_RATE, params.DISCOUNT_RATE)
-    commit("6_complete_checkout", out, changed, "complete_checkout", "appointment_id")
+                               checkouts, params.NOW, params.TAX_RATE, params.DISCOUNT_RATE)
+    commit("6_complete_checkout", named(out, checkouts), changed, "complete_checkout", "appointment_id")
     out, changed = Rm.delete_appointments(tables["appointments"], tables["prescriptions"], tables["billing"],
                                           of("delete_appointment"))
     commit("7_delete_appointment", out, changed, "delete_appointment", "appointment_id")
