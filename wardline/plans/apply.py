@@ -57,16 +57,21 @@ def _first_valid_seq(reqs: DataFrame, id_col: str, parents: DataFrame) -> DataFr
             .groupBy(id_col).agg(F.min("request_seq").alias("_gone_at")))
 
 
-def _removal_times(tables: dict, of) -> DataFrame:
-    """Per visit, the arrival position of the first delete that removes it."""
+def _removal_times(tables: dict, of, direct_deletes: bool = True) -> DataFrame:
+    """Per visit, the arrival position of the first delete that removes it.
+
+    Without ``direct_deletes`` only the cascades of patient and doctor
+    deletes count.
+    """
     visits = tables["appointments"].select("appointment_id", "patient_id", "doctor_id")
-    direct = _first_valid_seq(of("delete_appointment"), "appointment_id", visits)
     by_patient = visits.join(_first_valid_seq(of("delete_patient"), "patient_id", tables["patients"]),
                              "patient_id").select("appointment_id", "_gone_at")
     by_doctor = visits.join(_first_valid_seq(of("delete_doctor"), "doctor_id", tables["doctors"]),
                             "doctor_id").select("appointment_id", "_gone_at")
-    return (direct.unionByName(by_patient).unionByName(by_doctor)
-            .groupBy("appointment_id").agg(F.min("_gone_at").alias("_gone_at")))
+    times = by_patient.unionByName(by_doctor)
+    if direct_deletes:
+        times = times.unionByName(_first_valid_seq(of("delete_appointment"), "appointment_id", visits))
+    return times.groupBy("appointment_id").agg(F.min("_gone_at").alias("_gone_at"))
 
 
 def apply_requests(spark: SparkSession, ds: dict, requests: DataFrame, folder: str):
@@ -98,9 +103,10 @@ def apply_requests(spark: SparkSession, ds: dict, requests: DataFrame, folder: s
     # arrives after its visit was deleted (directly or with its patient or
     # doctor) must not find it: such requests name no visit.
     gone = _removal_times(tables, of)
+    cascaded = _removal_times(tables, of, direct_deletes=False)
 
-    def hide_removed(reqs: DataFrame) -> DataFrame:
-        return (reqs.join(gone, "appointment_id", "left")
+    def hide_removed(reqs: DataFrame, removal: DataFrame = gone) -> DataFrame:
+        return (reqs.join(removal, "appointment_id", "left")
                 .withColumn("_named", F.col("appointment_id"))
                 .withColumn("appointment_id", F.when(F.col("request_seq") > F.col("_gone_at"),
                                                      F.lit(None).cast("long")).otherwise(F.col("appointment_id")))
@@ -129,9 +135,11 @@ def apply_requests(spark: SparkSession, ds: dict, requests: DataFrame, folder: s
     out, changed = Co.checkout(tables["appointments"], tables["prescriptions"], tables["billing"],
                                checkouts, params.NOW, params.TAX_RATE, params.DISCOUNT_RATE)
     commit("6_complete_checkout", named(out, checkouts), changed, "complete_checkout", "appointment_id")
+    # A visit deletion arriving after its patient's or doctor's deletion finds nothing.
+    visit_deletes = hide_removed(of("delete_appointment"), cascaded)
     out, changed = Rm.delete_appointments(tables["appointments"], tables["prescriptions"], tables["billing"],
-                                          of("delete_appointment"))
-    commit("7_delete_appointment", out, changed, "delete_appointment", "appointment_id")
+                                          visit_deletes)
+    commit("7_delete_appointment", named(out, visit_deletes), changed, "delete_appointment", "appointment_id")
     out, changed = Rm.delete_patients(tables["patients"], tables["appointments"], tables["prescriptions"],
                                       tables["billing"], of("delete_patient"))
     commit("8_delete_patient", out, changed, "delete_patient", "patient_id")
