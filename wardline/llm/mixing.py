@@ -69,7 +69,8 @@ def land(chance: np.ndarray, size: np.ndarray) -> np.ndarray:
 
 def _draw(final: bool):
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["doc_id", "size", "row_id"], na_position="last", ignore_index=True)
+        # Long documents are decided first, so the ones left to land are short.
+        rows = rows.sort_values(["size", "doc_id", "row_id"], ascending=[False, True, True], ignore_index=True)
         seed = int(rows["doc_id"].fillna(-1).abs().sum() + 31 * rows["size"].sum()) + final
         chance = np.array(fly(rows["chance"].tolist(), rows["size"].tolist(), seed))
         rows["chance"] = land(chance, rows["size"].to_numpy()) if final else chance
