@@ -93,7 +93,10 @@ def fit_quality(counts: DataFrame, labels: DataFrame, most_rows: int = LABELLED_
     Without both good and bad labels there is no model.
     """
     known = labels.where("quality is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "quality")
-    sample = (counts.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), *COUNTS, "quality").limit(most_rows)).toPandas()
+    # A hash threshold leaves little more than the sample, so the limit moves few rows.
+    share = min(1.0, 1.2 * most_rows / max(known.count(), 1))
+    near = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    sample = counts.join(near, "doc_id").orderBy(F.xxhash64("doc_id"), *COUNTS, "quality").limit(most_rows).toPandas()
     wanted = (sample["quality"].to_numpy() > 0).astype(float)
     if len(set(wanted)) < 2:
         return None
