@@ -143,8 +143,9 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """The documents with one row of each group of equal texts; columns unchanged."""
     kept = exact_copies(docs).where("kept").select("doc_id", "text_sha256", "n_chars")
     text = F.coalesce("text", F.lit(""))
-    keyed = docs.withColumns({"_id": F.col("doc_id").cast("long"), "_length": F.length(text).cast("long"),
-                              "_sha": F.sha2(F.translate(text, ASCII_SPACE.decode(), ""), 256)})
+    keyed = docs.select(F.struct("*").alias("_row"), F.col("doc_id").cast("long").alias("_id"),
+                        F.length(text).cast("long").alias("_length"),
+                        F.sha2(F.translate(text, ASCII_SPACE.decode(), ""), 256).alias("_sha"))
     same = ((F.col("_id").eqNullSafe(kept["doc_id"])) & (F.col("_sha") == kept["text_sha256"])
             & (F.col("_length") == kept["n_chars"]))
-    return keyed.join(kept, same, "left_semi").dropDuplicates(["_id", "_sha"]).drop("_id", "_length", "_sha")
+    return keyed.join(kept, same, "left_semi").dropDuplicates(["_id", "_sha"]).select("_row.*")

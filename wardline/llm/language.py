@@ -140,7 +140,8 @@ def fit_languages(docs: DataFrame, per_language: int = ROWS_PER_LANGUAGE,
     goes by a hash of the id, so it is the same in every run.
     """
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    usable = docs.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & ~held_out())
+    usable = (docs.select("doc_id", F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
+              .where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & ~held_out()))
     chosen = (usable.select("lang", "doc_id").withColumn("rank", rank).where(F.col("rank") <= per_language)
               .orderBy("rank", "lang").limit(most_rows).select(F.col("doc_id").alias("_id")).distinct())
     sample = usable.join(F.broadcast(chosen), F.col("doc_id") == F.col("_id"), "left_semi").select("lang", "text")

@@ -145,7 +145,9 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     taken = (mix_sources(docs, **options).where("times > 0")
              .groupBy(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_size"))
              .agg(F.max("times").alias("_times")))
-    same = (F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (words == F.col("_size"))
-            & F.col("source").cast("string").eqNullSafe(F.col("_source")))
+    keyed = docs.select(F.struct("*").alias("_row"), F.col("doc_id").cast("long").alias("_doc"),
+                        F.col("source").cast("string").alias("_from"), words.alias("_words"))
+    same = (F.col("_doc").eqNullSafe(F.col("_id")) & (F.col("_words") == F.col("_size"))
+            & F.col("_from").eqNullSafe(F.col("_source")))
     copies = F.explode(F.sequence(F.lit(1), F.col("_times").cast("int")))
-    return docs.join(taken, same).select(*[docs[c] for c in docs.columns], copies.alias("_copy")).drop("_copy")
+    return keyed.join(taken, same).select("_row", copies.alias("_copy")).select("_row.*")

@@ -237,6 +237,7 @@ def drop_near_copies(docs: DataFrame) -> DataFrame:
     """The documents with one of each class of near copies; columns unchanged."""
     first = near_copies(docs).where("first_in_class").select(F.col("doc_id").alias("_first_id"),
                                                              F.col("text_hash").alias("_first_hash"))
-    keyed = docs.withColumns({"_id": F.col("doc_id").cast("long"), "_hash": F.xxhash64(F.col("text").cast("string"))})
+    keyed = docs.select(F.struct("*").alias("_row"), F.col("doc_id").cast("long").alias("_id"),
+                        F.xxhash64(F.col("text").cast("string")).alias("_hash"))
     same = F.col("_id").eqNullSafe(F.col("_first_id")) & (F.col("_hash") == F.col("_first_hash"))
-    return keyed.join(first, same, "left_semi").dropDuplicates(["_id", "_hash"]).drop("_id", "_hash")
+    return keyed.join(first, same, "left_semi").dropDuplicates(["_id", "_hash"]).select("_row.*")
