@@ -150,7 +150,12 @@ def paragraphs(text: str) -> Iterator[str]:
 def fit_licences(docs: DataFrame, most_paragraphs: int = SAMPLE_PARAGRAPHS) -> LicenceModel:
     """A model whose ordinary paragraphs come from at most ``most_paragraphs`` documents, one from each."""
     first = F.substring(F.element_at(F.split("text", "\n"), 1), 1, 400)
-    sample = (docs.where(F.length("text") > 0).select(F.xxhash64("doc_id", F.length("text")).alias("order"), first.alias("p"))
+    order = F.xxhash64("doc_id", F.length("text"))
+    usable = docs.where(F.length("text") > 0)
+    # A hash threshold leaves little more than the sample, so the limit moves few rows.
+    share = min(1.0, 2 * most_paragraphs / max(usable.count(), 1))
+    sample = (usable.where(F.pmod(order, F.lit(1 << 30)) < int(share * (1 << 30)))
+              .select(order.alias("order"), first.alias("p"))
               .where(~F.col("p").rlike("(?i)licen|copyright")).orderBy("order", "p").limit(most_paragraphs))
     return LicenceModel([row.p for row in sample.collect()])
 
