@@ -78,3 +78,30 @@ def test_generated_tables_keep_their_promises(spark):
     assert tables["prescriptions"].count() == tables["billing"].count() == 2 * n
     specs = tables["doctor_specializations"].groupBy("doctor_id").count()
     assert specs.filter((F.col("count") < 1) | (F.col("count") > 2)).count() == 0
+    assert specs.agg(F.min("count"), F.max("count")).first()[:] == (1, 2)
+    assert tables["doctor_specializations"].distinct().count() == tables["doctor_specializations"].select(
+        "doctor_id", "specialization").distinct().count()
+
+
+@pytest.mark.parametrize("table, column, low, high", [
+    ("billing", "consultation_fee", 200, 1000), ("billing", "medicine_charges", 100, 500),
+    ("billing", "lab_charges", 0, 800), ("prescriptions", "duration_days", 3, 14),
+    ("doctors", "years_of_experience", 1, 40)])
+def test_generated_amounts_span_their_range(spark, table, column, low, high):
+    found = generate_dataset(spark, 2000, seed=3)[table].agg(F.min(column), F.max(column)).first()
+    assert low <= found[0] <= low + (high - low) * 0.05 and high - (high - low) * 0.05 <= found[1] <= high
+
+
+def test_a_frequent_month_is_written_by_several_tasks(spark):
+    from wardline.plans.datasets import write_dataset
+    bills = generate_dataset(spark, 20000, seed=3)["billing"].repartition(6)
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "200k")
+    try:
+        folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        path = write_dataset({"billing": bills}, folder)["billing"]
+    finally:
+        spark.conf.set(setting, before)
+    assert len(glob.glob(os.path.join(path, "month=2024-01", "part-*"))) > 1
+    assert spark.read.parquet(path).count() == 40000

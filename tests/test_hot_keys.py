@@ -43,7 +43,7 @@ def test_hot_doctor_day_booking(spark):
                                       for p in (1, 2, 3)], schemas.PATIENTS)
     doctors = spark.createDataFrame([(d, "D", str(d), None, None, 1, None, 1, None) for d in (7, 8, 9)],
                                     schemas.DOCTORS)
-    outcome, _, _ = visits.book_appointments_batch(stored, patients, doctors, parse_requests(raw), NOW)
+    outcome, _ = visits.book_appointments_batch(stored, patients, doctors, parse_requests(raw), NOW)
     got = {r.request_seq: (r.appointment_id, r.status, r.reject_reason) for r in outcome.collect()}
     requests = [{"request_seq": r[0], "body": r[2]} for r in rows]
     want = brute.book_appointments([dict(zip(schemas.APPOINTMENTS.fieldNames(), r)) for r in stored_rows],

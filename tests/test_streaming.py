@@ -11,7 +11,7 @@ import pytest
 from wardline.operators import latency, visits
 from wardline.sources.requests import parse_requests
 from wardline.sources.tables import load_table
-from wardline.streaming.booking import run_booking_decisions
+from wardline.streaming.booking import read_decisions, run_booking_decisions
 from wardline.streaming.latency import read_totals, run_latency_histogram
 
 
@@ -20,9 +20,10 @@ def root(request, data_root):
     return os.path.join(data_root, request.param)
 
 
-def _split(src: str, folder: str, parts: int, order: str) -> list[str]:
-    """Write the table as ``parts`` files in arrival order; return their paths."""
-    table = pq.read_table(src).sort_by(order)
+def _split(src: str, folder: str, parts: int, order: str | None) -> list[str]:
+    """Write the table as ``parts`` files in the given or its stored order; return their paths."""
+    table = pq.read_table(src)
+    table = table.sort_by(order) if order else table
     size = -(-table.num_rows // parts)
     paths = []
     for i in range(parts):
@@ -32,7 +33,7 @@ def _split(src: str, folder: str, parts: int, order: str) -> list[str]:
     return paths
 
 
-def _staged(src: str, parts: int, order: str):
+def _staged(src: str, parts: int, order: str | None):
     """Split into a staging folder; return (stream folder, files to move in one at a time)."""
     base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     staging, live = os.path.join(base, "staging"), os.path.join(base, "live")
@@ -50,7 +51,7 @@ def test_booking_stream_equals_batch_with_restart(spark, root):
             continue
         q = run_booking_decisions(spark, live, root, table, checkpoint, max_files_per_trigger=1)
         q.awaitTermination()
-    got = spark.read.parquet(table).collect()
+    got = read_decisions(spark, table).collect()
     assert len(got) == len({r.request_seq for r in got})
     requests = parse_requests(load_table(spark, root, "api_requests"), "add_appointment")
     batch = visits.book_appointments(load_table(spark, root, "appointments"), load_table(spark, root, "patients"),
@@ -60,8 +61,18 @@ def test_booking_stream_equals_batch_with_restart(spark, root):
     assert {r.request_seq: (r.status, r.reject_reason) for r in got} == want
 
 
+def test_every_booking_request_in_stored_order_is_decided_once(spark, root):
+    base, live, files = _staged(os.path.join(root, "api_requests.parquet"), 3, None)
+    table, checkpoint = os.path.join(base, "decisions"), os.path.join(base, "checkpoint")
+    for f in files:
+        os.link(f, os.path.join(live, os.path.basename(f)))
+        run_booking_decisions(spark, live, root, table, checkpoint).awaitTermination()
+    wanted = load_table(spark, root, "api_requests").where("kind = 'add_appointment'").select("request_seq").collect()
+    assert sorted(r.request_seq for r in read_decisions(spark, table).collect()) == sorted(r.request_seq for r in wanted)
+
+
 def test_latency_stream_equals_batch_with_restart(spark, root):
-    base, live, files = _staged(os.path.join(root, "request_log.parquet"), 3, "received_at")
+    base, live, files = _staged(os.path.join(root, "request_log.parquet"), 3, None)
     table, checkpoint = os.path.join(base, "totals"), os.path.join(base, "checkpoint")
     for step, f in enumerate(files):
         os.link(f, os.path.join(live, os.path.basename(f)))

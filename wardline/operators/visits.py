@@ -71,6 +71,8 @@ def book_appointments(appointments: DataFrame, patients: DataFrame, doctors: Dat
     req = _exists_id(req, doctors, "doctor_id", "_doc")
     stored = appointments.select("doctor_id", "appointment_date",
                                  X.time_seconds("appointment_time").alias("_secs"))
+    asked = requests.select("doctor_id", "appointment_date").distinct()
+    stored = stored.join(asked, ["doctor_id", "appointment_date"], "left_semi")
     req = with_slot_conflict(req, stored, "_stored_conflict", self_included=False)
     if now_col is not None:
         not_future = F.when(F.col("_secs").isNotNull() & F.col("appointment_date").isNotNull(),
@@ -105,7 +107,7 @@ def book_appointments(appointments: DataFrame, patients: DataFrame, doctors: Dat
 
 def book_appointments_batch(appointments: DataFrame, patients: DataFrame, doctors: DataFrame,
                             requests: DataFrame, now: dt.datetime):
-    """Batch booking with id assignment: ``(outcome, new_tables, added_rows)``."""
+    """Batch booking with id assignment: ``(outcome, new_tables)``."""
     decided = materialize(book_appointments(appointments, patients, doctors, requests, now=now)
                           .drop("_accepted"))
     ok = decided.filter(F.col("_reason").isNull())
@@ -118,7 +120,7 @@ def book_appointments_batch(appointments: DataFrame, patients: DataFrame, doctor
                               F.when(F.col("_reason").isNull(), F.col("_status")).alias("status"))
                .join(numbered.select("request_seq", "appointment_id"), "request_seq", "left")
                .select("request_seq", "appointment_id", "status", "reject_reason"))
-    return outcome, {"appointments": appointments.unionByName(new_rows)}, {"appointments": new_rows}
+    return outcome, {"appointments": appointments.unionByName(new_rows)}
 
 
 def book_appointments_doc(appointments: DataFrame, requests: DataFrame, now: dt.datetime):
@@ -152,7 +154,7 @@ def book_appointments_doc(appointments: DataFrame, requests: DataFrame, now: dt.
                               F.when(F.col("_reason").isNull(), F.col("_status")).alias("status"))
                .join(numbered.select("request_seq", "appointment_id"), "request_seq", "left")
                .select("request_seq", "appointment_id", "status", "reject_reason"))
-    return outcome, {"appointments": appointments.unionByName(new_rows)}, {"appointments": new_rows}
+    return outcome, {"appointments": appointments.unionByName(new_rows)}
 
 
 def _static_reason(revalidate: bool):

@@ -91,12 +91,12 @@ def apply_requests(spark: SparkSession, ds: dict, requests: DataFrame, folder: s
         path = write_table(_outcome(outcome, kind, id_col), f"{folder}/{step}", "outcome", "request_seq")
         outcomes.append(spark.read.parquet(path))
 
-    out, changed, _ = Rg.register_doctors(tables["doctors"], tables["doctor_specializations"],
+    out, changed = Rg.register_doctors(tables["doctors"], tables["doctor_specializations"],
                                           tables["departments"], of("add_doctor"))
     commit("1_add_doctor", out, changed, "add_doctor", "doctor_id")
-    out, changed, _ = Rg.register_patients(tables["patients"], of("add_patient"), params.NOW)
+    out, changed = Rg.register_patients(tables["patients"], of("add_patient"), params.NOW)
     commit("2_add_patient", out, changed, "add_patient", "patient_id")
-    out, changed, _ = Vi.book_appointments_batch(tables["appointments"], tables["patients"], tables["doctors"],
+    out, changed = Vi.book_appointments_batch(tables["appointments"], tables["patients"], tables["doctors"],
                                                  of("add_appointment"), params.NOW)
     commit("3_add_appointment", out, changed, "add_appointment", "appointment_id")
     # Deletions run after status changes and checkouts, but a request that

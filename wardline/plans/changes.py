@@ -39,7 +39,9 @@ def parse_api_requests(spark: SparkSession, root: str) -> DataFrame:
     parsed = parse_requests(load_table(spark, root, "api_requests"))
     folder = run_dir(spark, "parse_api_requests")
     stored = folder + "/requests"
-    parsed.repartition("kind").sortWithinPartitions("request_seq").write.partitionBy("kind").parquet(stored)
+    # Rebalancing splits a frequent kind over several tasks and joins small ones.
+    (parsed.hint("rebalance", "kind").sortWithinPartitions("kind", "request_seq")
+     .write.partitionBy("kind").parquet(stored))
     write_table(spark.read.parquet(stored).filter(F.col("reject_reason") == "malformed")
                 .select("request_seq", "kind", "reject_reason"), folder, "quarantine", "request_seq")
     return spark.read.parquet(stored).select(*parsed.columns)
@@ -47,49 +49,49 @@ def parse_api_requests(spark: SparkSession, root: str) -> DataFrame:
 
 def register_patients(spark: SparkSession, root: str) -> DataFrame:
     """Register new patients from add_patient requests."""
-    outcome, _, added = Rg.register_patients(load_table(spark, root, "patients"),
+    outcome, tables = Rg.register_patients(load_table(spark, root, "patients"),
                                              _requests(spark, root, "add_patient"), params.NOW)
-    return write_run(spark, "register_patients", outcome, added=added)
+    return write_run(spark, "register_patients", outcome, tables)
 
 
 def register_patients_doc(spark: SparkSession, root: str) -> DataFrame:
     """Append every well-formed add_patient request as a document-store patient."""
     raw = load_table(spark, root, "api_requests").filter(F.col("kind") == "add_patient")
-    outcome, _, added = Rg.register_patients_doc(load_table(spark, root, "patients"),
+    outcome, tables = Rg.register_patients_doc(load_table(spark, root, "patients"),
                                                  raw.select("request_seq", "body"), params.NOW)
-    return write_run(spark, "register_patients_doc", outcome, added=added)
+    return write_run(spark, "register_patients_doc", outcome, tables)
 
 
 def register_doctors(spark: SparkSession, root: str) -> DataFrame:
     """Register new doctors and their specialization from add_doctor requests."""
     ds = load_dataset(spark, root, ["doctors", "doctor_specializations", "departments"])
-    outcome, _, added = Rg.register_doctors(ds["doctors"], ds["doctor_specializations"], ds["departments"],
+    outcome, tables = Rg.register_doctors(ds["doctors"], ds["doctor_specializations"], ds["departments"],
                                             _requests(spark, root, "add_doctor"))
-    return write_run(spark, "register_doctors", outcome, added=added)
+    return write_run(spark, "register_doctors", outcome, tables)
 
 
 def register_doctors_doc(spark: SparkSession, root: str) -> DataFrame:
     """Document-store doctor registration: add_doctor requests without the department check."""
     ds = load_dataset(spark, root, ["doctors", "doctor_specializations", "departments"])
-    outcome, _, added = Rg.register_doctors(ds["doctors"], ds["doctor_specializations"], ds["departments"],
+    outcome, tables = Rg.register_doctors(ds["doctors"], ds["doctor_specializations"], ds["departments"],
                                             _requests(spark, root, "add_doctor"), check_department=False)
-    return write_run(spark, "register_doctors_doc", outcome, added=added)
+    return write_run(spark, "register_doctors_doc", outcome, tables)
 
 
 def book_appointments(spark: SparkSession, root: str) -> DataFrame:
     """Decide add_appointment requests and append the accepted bookings."""
     ds = load_dataset(spark, root, ["appointments", "patients", "doctors"])
-    outcome, _, added = Vi.book_appointments_batch(
+    outcome, tables = Vi.book_appointments_batch(
         ds["appointments"], ds["patients"], ds["doctors"], _requests(spark, root, "add_appointment"),
         params.NOW)
-    return write_run(spark, "book_appointments", outcome, added=added)
+    return write_run(spark, "book_appointments", outcome, tables)
 
 
 def book_appointments_doc(spark: SparkSession, root: str) -> DataFrame:
     """Append every well-formed add_appointment request (document-store form)."""
-    outcome, _, added = Vi.book_appointments_doc(load_table(spark, root, "appointments"),
+    outcome, tables = Vi.book_appointments_doc(load_table(spark, root, "appointments"),
                                                  _requests(spark, root, "add_appointment", True), params.NOW)
-    return write_run(spark, "book_appointments_doc", outcome, added=added)
+    return write_run(spark, "book_appointments_doc", outcome, tables)
 
 
 def update_appointment_status(spark: SparkSession, root: str) -> DataFrame:

@@ -58,7 +58,7 @@ def write_dataset(ds: dict, folder: str) -> dict:
         date_col = schemas.DATE_COLUMN.get(name)
         if date_col:
             month = F.date_format(F.col(date_col), "yyyy-MM")
-            (df.withColumn("month", month).repartition("month").sortWithinPartitions(key)
+            (df.withColumn("month", month).hint("rebalance", "month").sortWithinPartitions("month", key)
              .write.partitionBy("month").parquet(path))
         else:
             df.sortWithinPartitions(key).write.parquet(path)
@@ -116,7 +116,7 @@ def generate_dataset(spark: SparkSession, root: str) -> DataFrame:
     """
     patients = load_table(spark, root, "patients").agg(F.count(F.lit(1)).alias("n")).first()["n"]
     folder = run_dir(spark, "generate_dataset")
-    tables = _generate(spark, max(int(patients), 20), seed=42)
+    tables = _generate(spark, int(patients), seed=42)
     paths = {}
     for name, df in tables.items():
         paths[name] = f"{folder}/{name}.parquet"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardline.session import run_dir
 from wardline.sources.tables import stream_path
-from wardline.streaming.booking import run_booking_decisions
+from wardline.streaming.booking import read_decisions, run_booking_decisions
 from wardline.streaming.latency import read_totals, run_latency_histogram
 
 
@@ -16,7 +16,7 @@ def stream_booking_decisions(spark: SparkSession, root: str) -> DataFrame:
     query = run_booking_decisions(spark, stream_path(root, "api_requests"), root, f"{folder}/decisions",
                                   f"{folder}/checkpoint")
     query.awaitTermination()
-    return spark.read.parquet(f"{folder}/decisions")
+    return read_decisions(spark, f"{folder}/decisions")
 
 
 def stream_latency_histogram(spark: SparkSession, root: str) -> DataFrame:

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from wardline import schemas
 
-# Split on commas that are followed by an even number of quotes.
-_FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A field with the comma before it: quoted, with "" for a quote inside, or free of commas.
+_FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
 
 PATIENT_COLUMNS = [f.name for f in schemas.PATIENTS.fields]
 
@@ -28,7 +28,7 @@ def _unquote(f: Column) -> Column:
 
 def split_fields(line) -> Column:
     """CSV fields of a line, unquoted; an empty field is the empty string."""
-    return F.transform(F.split(line, _FIELD_SPLIT, -1), _unquote)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1), _unquote)
 
 
 def _headers(lines: DataFrame) -> DataFrame:

@@ -18,14 +18,11 @@ from wardline import schemas
 
 # Value domains of the generated registry.
 DEPARTMENTS = ["General", "Surgery", "Emergency", "Outpatient"]
-SPECIALIZATIONS = ["Cardiology", "Dermatology", "Neurology", "Orthopedics", "Pediatrics",
-                   "Psychiatry", "Radiology", "Oncology", "Ophthalmology", "Gastroenterology",
-                   "Endocrinology", "Urology"]
+SPECIALIZATIONS = ["Cardiology", "Neurology", "Orthopedics", "Dermatology", "Pediatrics"]
 BLOOD_GROUPS = ["A+", "A-", "B+", "B-", "AB+", "AB-", "O+", "O-"]
-MEDICATIONS = ["Amoxicillin", "Ibuprofen", "Paracetamol", "Metformin", "Lisinopril", "Atorvastatin",
-               "Omeprazole", "Amlodipine", "Cetirizine", "Azithromycin", "Losartan", "Prednisolone"]
-DOSAGES = ["250mg", "500mg", "10mg", "20mg", "1 tablet", "5ml"]
-FREQUENCIES = ["Once daily", "Twice daily", "Three times daily", "As needed"]
+MEDICATIONS = ["Paracetamol", "Ibuprofen", "Amoxicillin", "Metformin"]
+DOSAGES = ["250mg", "500mg", "1g"]
+FREQUENCIES = ["Once daily", "Twice daily", "Three times daily"]
 REASONS = ["Routine check-up", "Persistent cough", "Back pain", "Headache", "Follow-up visit",
            "Skin rash", "Fever", "Chest pain"]
 OPERATIONS = ["get_patient", "add_appointment", "complete_checkout", "add_doctor", "revenue_report",
@@ -34,7 +31,6 @@ OPERATIONS = ["get_patient", "add_appointment", "complete_checkout", "add_doctor
 SYLLABLES = ["an", "bel", "cor", "da", "el", "fa", "gor", "ha", "il", "jo", "ka", "lem", "mar", "ni",
              "or", "pel", "qua", "ra", "sen", "ta", "ul", "ver", "wen", "ya", "zo"]
 
-DAY_ONE = dt.date(2023, 7, 1)
 NOW = dt.datetime(2024, 1, 15, 12, 0, 0)
 
 
@@ -85,9 +81,12 @@ def generate_dataset(spark: SparkSession, n: int = 1000, seed: int = 42) -> dict
         F.col("id").alias("department_id"),
         F.element_at(F.array(*[F.lit(d) for d in DEPARTMENTS]), F.col("id").cast("int")).alias("department_name"))
     first, last = g.name("fn"), g.name("ln")
+    # Ages from 18 to 80 at the reference time.
+    youngest, oldest = NOW.date().replace(year=NOW.year - 18), NOW.date().replace(year=NOW.year - 81)
+    born = F.date_sub(F.lit(youngest), g.num("dob", (youngest - oldest).days).cast("int"))
     patients = spark.range(1, n + 1).select(
         F.col("id").alias("patient_id"), first.alias("first_name"), last.alias("last_name"),
-        F.date_add(F.lit(dt.date(1940, 1, 1)), g.num("dob", 30000).cast("int")).alias("date_of_birth"),
+        born.alias("date_of_birth"),
         g.pick("gender", ["Male", "Female"]).alias("gender"), _phone(g, "phone").alias("phone"),
         F.concat(F.lower(first), F.lit("."), F.col("id").cast("string"), F.lit("@example.org")).alias("email"),
         F.concat((g.num("addr", 999) + 1).cast("string"), F.lit(" "), g.name("street"), F.lit(" St")).alias("address"),
@@ -102,43 +101,41 @@ def generate_dataset(spark: SparkSession, n: int = 1000, seed: int = 42) -> dict
         F.concat(F.lit("LIC"), F.lpad(F.col("id").cast("string"), 7, "0")).alias("license_number"),
         (g.num("dept", 4) + 1).alias("department_id"),
         _wall(dt.datetime(2022, 1, 1), g.num("dc", 86400 * 365)).alias("created_at"))
+    # A second specialization lies at least one place after the first, so the two differ.
+    further = F.when(F.col("k") == 2, g.num("spec2", len(SPECIALIZATIONS) - 1, "doctor_id") + 1).otherwise(0)
+    chosen = g.num("spec", len(SPECIALIZATIONS), "doctor_id") + further
     specs = (spark.range(1, n_doc + 1)
              .select(F.col("id").alias("doctor_id"),
                      F.explode(F.sequence(F.lit(1), (g.num("nspec", 2) + 1).cast("int"))).alias("k"))
              .select(((F.col("doctor_id") - 1) * 2 + F.col("k")).alias("id"), "doctor_id",
                      F.element_at(F.array(*[F.lit(s) for s in SPECIALIZATIONS]),
-                                  (F.pmod(F.abs(F.xxhash64(F.lit(seed), F.col("doctor_id"), F.col("k"))),
-                                          F.lit(len(SPECIALIZATIONS))) + 1).cast("int")).alias("specialization")))
-    day = F.date_add(F.lit(DAY_ONE), g.num("day", 366).cast("int"))
-    minutes = 9 * 60 + 5 * g.num("slot", 96)
-    time_text = F.format_string("%02d:%02d:00", (minutes / 60).cast("int"), (minutes % 60).cast("int"))
-    past = day < F.lit(NOW.date())
-    status = F.when(past, g.pick("pstat", ["Completed", "Completed", "Cancelled"])).otherwise(
-        g.pick("fstat", ["Scheduled", "Scheduled", "Cancelled"]))
+                                  (F.pmod(chosen, F.lit(len(SPECIALIZATIONS))) + 1).cast("int")).alias("specialization")))
+    # Visits lie in the day after the reference time, bills and prescriptions in the day before it.
+    day = F.to_date(_wall(NOW, g.num("day", 86400)))
+    time_text = F.date_format(_wall(NOW, g.num("time", 86400)), "HH:mm:ss")
     appointments = spark.range(1, n_visits + 1).select(
         F.col("id").alias("appointment_id"), (g.num("vp", n) + 1).alias("patient_id"),
         (g.num("vd", n_doc) + 1).alias("doctor_id"), day.alias("appointment_date"),
-        time_text.alias("appointment_time"), status.alias("status"),
+        time_text.alias("appointment_time"), g.pick("status", ["Scheduled", "Completed", "Cancelled"]).alias("status"),
         g.pick("reason", REASONS).alias("reason_for_visit"),
-        F.to_timestamp_ntz(F.date_format(F.date_sub(day, g.num("lead", 30).cast("int")), "yyyy-MM-dd"))
-        .alias("created_at"))
+        _wall(NOW, F.lit(0)).alias("created_at"))
     prescriptions = spark.range(1, n_rx + 1).select(
         F.col("id").alias("prescription_id"), (g.num("ra", n_visits) + 1).alias("appointment_id"),
         g.pick("med", MEDICATIONS).alias("medication_name"), g.pick("dose", DOSAGES).alias("dosage"),
-        g.pick("freq", FREQUENCIES).alias("frequency"), (g.num("dur", 30) + 3).cast("int").alias("duration_days"),
+        g.pick("freq", FREQUENCIES).alias("frequency"), (g.num("dur", 12) + 3).cast("int").alias("duration_days"),
         F.lit(None).cast("string").alias("notes"),
-        F.date_add(F.lit(DAY_ONE), g.num("issued", 366).cast("int")).alias("issued_date"),
+        F.to_date(_wall(NOW, -g.num("issued", 86400))).alias("issued_date"),
         F.lit(None).cast("long").alias("patient_id"), F.lit(None).cast("long").alias("doctor_id"))
-    fee = (g.num("fee", 900) + 100).cast("decimal(10,2)")
-    med = (g.num("medc", 300)).cast("decimal(10,2)")
-    lab = (g.num("lab", 400)).cast("decimal(10,2)")
+    fee = (g.num("fee", 801) + 200).cast("decimal(10,2)")
+    med = (g.num("medc", 401) + 100).cast("decimal(10,2)")
+    lab = g.num("lab", 801).cast("decimal(10,2)")
     billing = spark.range(1, n_rx + 1).select(
         F.col("id").alias("bill_id"), (g.num("ba", n_visits) + 1).alias("appointment_id"),
         fee.alias("consultation_fee"), med.alias("medicine_charges"), lab.alias("lab_charges"),
         (fee + med + lab).cast("decimal(10,2)").alias("total_amount"),
         g.pick("paid", ["Paid", "Pending"]).alias("payment_status"),
         g.pick("method", ["Cash", "Card", "UPI"]).alias("payment_method"),
-        _wall(dt.datetime(2023, 7, 1), g.num("bd", 86400 * 366)).alias("bill_date"),
+        _wall(NOW, -g.num("bd", 86400)).alias("bill_date"),
         F.lit(None).cast("long").alias("patient_id"))
     log_ts = _ts(dt.datetime(2024, 1, 8), g.num("lts", 7 * 86400))
     request_log = spark.range(1, 3 * n // 2 + 1).select(

@@ -8,6 +8,8 @@ which also cuts the lineage of the computation.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline import schemas
@@ -28,23 +30,41 @@ def write_table(df: DataFrame, folder: str, name: str, sort_key: str | None = No
 
 
 def write_run(spark: SparkSession, job: str, outcome: DataFrame,
-              tables: dict[str, DataFrame] | None = None, outcome_key: str | None = None,
-              added: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Write the changes and the outcome of one job run; return the stored outcome.
-
-    ``tables`` are rewritten whole (updates and deletes); ``added`` holds
-    rows appended to a table and is written alone as ``<name>_added``, so
-    an append costs the size of the batch, not of the table: the new table
-    is the stored files plus the added ones.
-    """
+              tables: dict[str, DataFrame] | None = None, outcome_key: str | None = None) -> DataFrame:
+    """Write the complete changed tables and the outcome of one job run; return the stored outcome."""
     folder = run_dir(spark, job)
     for name, df in (tables or {}).items():
         write_table(df, folder, name)
-    for name, df in (added or {}).items():
-        write_table(df, folder, name + "_added")
     path = write_table(outcome, folder, "outcome", outcome_key or outcome.columns[0])
     return spark.read.parquet(path)
 
 
 def read_run_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_dir(folder, name))
+
+
+def _file_system(spark: SparkSession, path: str):
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target, target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def is_published(spark: SparkSession, path: str) -> bool:
+    """Whether ``publish`` has completed this folder."""
+    target, files = _file_system(spark, path)
+    return files.exists(target)
+
+
+def publish(df: DataFrame, path: str) -> None:
+    """Write a folder that readers of its parent see only when it is complete."""
+    parent, name = path.rsplit("/", 1)
+    hidden = f"{parent}/_writing-{name.replace('=', '-')}-{uuid.uuid4().hex}"
+    df.write.parquet(hidden)
+    source, files = _file_system(df.sparkSession, hidden)
+    if not files.rename(source, _file_system(df.sparkSession, path)[0]):
+        raise RuntimeError(f"{path} could not be published")
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling run wrote itself."""
+    target, files = _file_system(spark, path)
+    files.delete(target, True)

@@ -1,132 +1,88 @@
 """Booking decisions on a stream of API requests.
 
-Each add_appointment request is judged against its own ``requested_at``
-(a UTC instant read as wall clock).  Order-independent rules are decided
-with stream-static joins against the stored appointments, patients and
-doctors.  The greedy 30-minute rule needs the requests accepted before, so
-requests are grouped by (doctor, day) and decided in ``request_seq`` order
-by ``applyInPandasWithState``; the state of a doctor-day is the list of its
-accepted times (at most 16).  Once the watermark on ``requested_at`` passes
-17:00 of that day no later request can book it (it would not be in the
-future), so the state times out and is dropped.
+Each micro-batch is decided with the batch booking rules, every request judged
+against its own ``requested_at`` (a UTC instant read as wall clock).  Visits
+accepted by earlier micro-batches count as stored ones.  They are kept as one small
+table per micro-batch, which drops days that can no longer be booked.
+
+A micro-batch's decisions appear at once, as the folder ``batch=<id>`` of the output
+table.  A micro-batch that is repeated after a stop finds its folder and
+writes nothing, so no decision is lost or repeated, however late its request.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wardline import schemas
-from wardline.functions import expressions as X
-from wardline.operators.registration import first_reason, too_long
-from wardline.operators.validation import with_slot_conflict
+from wardline.operators.visits import book_appointments
 from wardline.sources.requests import parse_requests
+from wardline.sources.store import is_published, publish, remove_own
+from wardline.sources.tables import load_table
+
+SLOT = ["doctor_id", "appointment_date", "appointment_time"]
+DECISION = ["request_seq", "requested_at", "status", "reject_reason"]
+# Days before the newest request of a micro-batch that stay bookable for late requests.
+LATE_DAYS = 2
+
+
+def decide(requests: DataFrame, visits: DataFrame, patients: DataFrame, doctors: DataFrame) -> DataFrame:
+    """One decision per add_appointment request, with the slot it asked for."""
+    decided = book_appointments(visits, patients, doctors, parse_requests(requests, "add_appointment"),
+                                now_col="requested_at")
+    return decided.select("request_seq", "requested_at",
+                          F.when(F.col("_reason").isNull(), F.col("_status")).alias("status"),
+                          F.col("_reason").alias("reject_reason"), *SLOT)
 
-OUTPUT_SCHEMA = "request_seq long, requested_at timestamp, status string, reject_reason string"
-STATE_SCHEMA = "seqs array<long>, secs array<int>"
-_EPOCH = dt.datetime(1970, 1, 1)
-_GAP = X.SLOT_GAP_SECONDS
-_VALID_STATUSES = frozenset(X.VISIT_STATUSES)
-_CLOSING = dt.time(X.CLOSE_SECONDS // 3600, 0)
-
-
-def order_independent(requests: DataFrame, appointments: DataFrame, patients: DataFrame,
-                      doctors: DataFrame) -> DataFrame:
-    """Parsed booking requests with ``pre_reason`` (first failing order-independent
-    reason), ``norm_status`` and ``slot_secs``; works on a stream or a batch."""
-    req = parse_requests(requests, "add_appointment")
-    req = req.withColumn("_secs", X.time_seconds("appointment_time")) \
-        .withColumn("_status", X.normalised_status("status"))
-    req = req.join(patients.select("patient_id", F.lit(True).alias("_pat")), "patient_id", "left")
-    req = req.join(doctors.select("doctor_id", F.lit(True).alias("_doc")), "doctor_id", "left")
-    stored = appointments.select("doctor_id", "appointment_date",
-                                 X.time_seconds("appointment_time").alias("_secs"))
-    req = with_slot_conflict(req, stored, "_stored_conflict", self_included=False)
-    not_future = F.when(F.col("_secs").isNotNull() & F.col("appointment_date").isNotNull(),
-                        X.slot_epoch_micros("appointment_date", "_secs") <= F.unix_micros("requested_at"))
-    pre = first_reason(
-        (F.col("reject_reason").isNotNull() | too_long({"status": 20}), "bad_value"),
-        (F.col("patient_id").isNotNull() & F.col("_pat").isNull(), "unknown_patient"),
-        (F.col("doctor_id").isNotNull() & F.col("_doc").isNull(), "unknown_doctor"),
-        (not_future, "not_future"),
-        (X.outside_hours("_secs"), "outside_hours"),
-        (F.col("_stored_conflict"), "slot_conflict"))
-    return req.select("request_seq", "requested_at", "doctor_id", "appointment_date",
-                      F.col("_secs").alias("slot_secs"), F.col("_status").alias("norm_status"),
-                      pre.alias("pre_reason"))
-
-
-def _decide(key, batches, state: GroupState):
-    if state.hasTimedOut:
-        state.remove()
-        return
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values("request_seq")
-    doctor, day = key
-    keyed = doctor is not None and day is not None and not pd.isna(doctor) and not pd.isna(day)
-    seqs, secs = ([], [])
-    if keyed and state.exists:
-        stored = state.get
-        seqs, secs = list(stored[0]), list(stored[1])
-    status, reasons = [], []
-    for row in pdf.itertuples(index=False):
-        reason = row.pre_reason if isinstance(row.pre_reason, str) else None
-        t = None if pd.isna(row.slot_secs) else int(row.slot_secs)
-        if reason is None and keyed and t is not None:
-            if any(abs(s - t) < _GAP for s in secs):
-                reason = "slot_conflict"
-        if reason is None and row.norm_status not in _VALID_STATUSES:
-            reason = "bad_status"
-        if reason is None and keyed and t is not None:
-            seqs.append(int(row.request_seq))
-            secs.append(t)
-        status.append(row.norm_status if reason is None else None)
-        reasons.append(reason)
-    if keyed:
-        closes = dt.datetime.combine(pd.Timestamp(day).date(), _CLOSING)
-        closes_ms = int((closes - _EPOCH).total_seconds() * 1000)
-        if closes_ms > state.getCurrentWatermarkMs():
-            state.update((seqs, secs))
-            state.setTimeoutTimestamp(closes_ms)
-        elif state.exists:
-            state.remove()
-    yield pd.DataFrame({"request_seq": pdf["request_seq"].astype("int64"),
-                        "requested_at": pdf["requested_at"], "status": status, "reject_reason": reasons})
-
-
-# The per-group function runs in Python workers; ship it by value so the
-# workers need no installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def decision_stream(requests: DataFrame, appointments: DataFrame, patients: DataFrame,
-                    doctors: DataFrame, watermark_delay: str = "1 hour") -> DataFrame:
-    """The streaming decisions: one row per add_appointment request."""
-    pre = order_independent(requests, appointments, patients, doctors)
-    return (pre.withWatermark("requested_at", watermark_delay)
-            .groupBy("doctor_id", "appointment_date")
-            .applyInPandasWithState(_decide, OUTPUT_SCHEMA, STATE_SCHEMA, "append",
-                                    GroupStateTimeout.EventTimeTimeout))
+
+def still_bookable(accepted: DataFrame, newest) -> DataFrame:
+    """Accepted visits of days that requests may still name."""
+    known = accepted.dropna(subset=SLOT)
+    return known if newest is None else known.where(
+        F.col("appointment_date") >= F.date_sub(F.lit(newest).cast("date"), LATE_DAYS))
 
 
 def run_booking_decisions(spark: SparkSession, source: str, dataset_root: str, table: str,
-                          checkpoint: str, watermark_delay: str = "1 hour",
-                          max_files_per_trigger: int | None = None, trigger_available_now: bool = True):
-    """Start the decision stream over request files in ``source``; decisions append to ``table``."""
-    from wardline.sources.tables import load_table
+                          checkpoint: str, max_files_per_trigger: int | None = None,
+                          trigger_available_now: bool = True):
+    """Start the decision stream over request files in ``source``; decisions append to ``table``.
 
+    ``read_decisions`` reads them.  Restart with the same ``table`` and ``checkpoint``.
+    """
     reader = spark.readStream.schema(schemas.API_REQUESTS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    decisions = decision_stream(reader.parquet(source), load_table(spark, dataset_root, "appointments"),
-                                load_table(spark, dataset_root, "patients"),
-                                load_table(spark, dataset_root, "doctors"), watermark_delay)
-    writer = (decisions.writeStream.outputMode("append").format("parquet")
-              .option("path", table).option("checkpointLocation", checkpoint))
+    appointments = load_table(spark, dataset_root, "appointments").select(*SLOT)
+    patients, doctors = (load_table(spark, dataset_root, name) for name in ("patients", "doctors"))
+    written: list[str] = []
+
+    def accepted_path(batch_id: int) -> str:
+        return f"{checkpoint.rstrip('/')}-accepted/batch={batch_id:012d}"
+
+    def decide_batch(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        earlier = (session.read.parquet(accepted_path(batch_id - 1)) if batch_id
+                   else session.createDataFrame([], appointments.schema))
+        decisions = f"{table.rstrip('/')}/batch={batch_id:012d}"
+        if not is_published(session, decisions):
+            publish(decide(batch, appointments.unionByName(earlier), patients, doctors), decisions)
+        if not is_published(session, accepted_path(batch_id)):
+            stored = session.read.parquet(decisions)
+            accepted = earlier.unionByName(stored.where("reject_reason is null").select(*SLOT))
+            newest = stored.agg(F.max("requested_at")).first()[0]
+            publish(still_bookable(accepted, newest).coalesce(1), accepted_path(batch_id))
+            written.append(accepted_path(batch_id))
+        # Only the latest accepted visits are read again.
+        while len(written) > 2:
+            remove_own(session, written.pop(0))
+
+    writer = (reader.parquet(source).writeStream.foreachBatch(decide_batch)
+              .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if trigger_available_now else writer.trigger(processingTime="5 seconds")
     return writer.start()
+
+
+def read_decisions(spark: SparkSession, table: str) -> DataFrame:
+    """All decisions so far: request_seq, requested_at, status, reject_reason."""
+    return spark.read.parquet(table).select(*DECISION)

@@ -1,12 +1,9 @@
 """Running latency histogram over the request log read as a stream.
 
-Copies of a delivered request are identical rows, arrival time included, and
-rows arrive in ``received_at`` order apart from such copies.  A watermark on
-``received_at`` bounds the de-duplication state: a copy arriving within the
-delay is dropped by the state, a copy arriving later is behind the
-watermark and dropped as late.  Event time (``ts``) plays no part, so a
-request arriving hours after its ``ts`` still counts.  The aggregation state
-is one row per (backend, operation, status).
+A request delivered twice counts once, however far apart its copies arrive, and no
+request is too late to count.  So there is no watermark: the ids seen are
+kept in a state store on disk, partitioned like the stream.  The aggregation
+state is one row per (backend, operation, status).
 """
 
 from __future__ import annotations
@@ -17,26 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline import schemas
-from wardline.operators.latency import histogram_columns
+from wardline.operators.latency import latency_histogram
+from wardline.sources.store import remove_own
 
 
-def histogram_stream(log_stream: DataFrame, dedup_delay: str = "1 hour") -> DataFrame:
-    """The streaming aggregation: cumulative buckets per (backend, operation, status)."""
-    unique = (log_stream.withWatermark("received_at", dedup_delay)
-              .dropDuplicatesWithinWatermark(["request_id"]))
-    seconds = F.col("duration_ms") / 1000.0
-    return unique.groupBy("backend", "operation", "status").agg(*histogram_columns(seconds))
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _remove_own(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    target = jvm.org.apache.hadoop.fs.Path(path)
-    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+def histogram_stream(log_stream: DataFrame) -> DataFrame:
+    """The streaming aggregation: cumulative buckets per (backend, operation, status)."""
+    return latency_histogram(log_stream)
 
 
 def run_latency_histogram(spark: SparkSession, source: str, table: str, checkpoint: str,
-                          refresh: str | None = "5 seconds", dedup_delay: str = "1 hour",
-                          max_files_per_trigger: int | None = None):
+                          refresh: str | None = "5 seconds", max_files_per_trigger: int | None = None):
     """Start the stream; after every micro-batch the complete totals are published to ``table``.
 
     Each refresh writes a new folder ``epoch=<batch>/attempt=<id>`` and never
@@ -46,17 +37,20 @@ def run_latency_histogram(spark: SparkSession, source: str, table: str, checkpoi
     ``None`` processes what is available and stops.  Restarting with the
     same ``checkpoint`` resumes without counting a row twice.
     """
+    # A session of its own holds the state store setting, which leaves the caller's alone.
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     reader = spark.readStream.schema(schemas.REQUEST_LOG)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    totals = histogram_stream(reader.parquet(source), dedup_delay)
+    totals = histogram_stream(reader.parquet(source))
     written: list[str] = []
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         folder = f"{table.rstrip('/')}/epoch={batch_id:012d}/attempt=a{uuid.uuid4().hex}"
         batch.write.parquet(folder)
         for old in written:
-            _remove_own(spark, old)
+            remove_own(spark, old)
         written[:] = [folder]
 
     writer = (totals.writeStream.outputMode("complete").foreachBatch(publish)
