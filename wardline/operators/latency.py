@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.operators.ranking import global_row_number
+from wardline.session import materialize
 
 # Cumulative histogram upper bounds in seconds, as column names and values.
 BUCKET_BOUNDS = (("le_0_05", 0.05), ("le_0_1", 0.1), ("le_0_5", 0.5), ("le_1", 1.0),
@@ -45,62 +46,50 @@ def _failure(status) -> F.Column:
     return F.coalesce(status >= 400, F.lit(False))
 
 
-def exact_percentiles(values: DataFrame, group_cols: list, value_col: str,
+def exact_percentiles(counted: DataFrame, group_cols: list, value_col: str, count_col: str,
                       probabilities=(0.95, 0.99)) -> DataFrame:
-    """Exact percentiles with linear interpolation, per group.
+    """Exact percentiles with linear interpolation, per group, as ``_p0``, ``_p1``, ...
 
-    For n sorted values the percentile p is the value at 1-based position
-    1 + p(n - 1), interpolated between its neighbours.
+    ``counted`` has one row per group and distinct value, with how often it
+    occurs.  For n sorted values the percentile p is the value at 1-based
+    position 1 + p(n - 1), interpolated between its neighbours; a value covers the
+    positions up to its running count.  NULL values do not count.
     """
-    groups = values.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
+    counted = counted.filter(F.col(value_col).isNotNull())
+    total = F.sum(count_col).alias("_n")
     if group_cols:
         gw = Window.orderBy(*group_cols)
-        # One row per group, a small table: its running start is numbered in one task.
-        groups = groups.withColumn("_gidx", F.row_number().over(gw) - 1).withColumn(
-            "_start", F.coalesce(F.sum("_n").over(gw.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-        # The group table has one row per label set, so it is broadcast.
-        keyed = values.join(F.broadcast(groups.select(*group_cols, "_gidx", "_start")), group_cols)
+        # One row per group: its number and running start are found in one task.
+        groups = counted.groupBy(*group_cols).agg(total).withColumns({
+            "_gidx": F.row_number().over(gw) - 1,
+            "_start": F.coalesce(F.sum("_n").over(gw.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))})
+        keyed = counted.join(groups, group_cols)
     else:
-        keyed = values.withColumn("_gidx", F.lit(0)).withColumn("_start", F.lit(0))
+        keyed = counted.withColumns({"_n": counted.select(total).scalar(), "_gidx": F.lit(0), "_start": F.lit(0)})
     span = 1.0e12  # group index stride in the numeric sort key; values are far below it
     ranked = global_row_number(keyed, F.col("_gidx") * span + F.col(value_col),
-                               [F.col("_gidx"), F.col(value_col)], "_grank")
-    ranked = ranked.withColumn("_pos", F.col("_grank") - F.col("_start"))
-    targets = []
-    for p in probabilities:
-        pos = F.lit(1.0) + F.lit(p) * (F.col("_n") - 1)
-        targets.append(groups.select(*group_cols, F.lit(p).alias("_p"), "_n",
-                                     F.floor(pos).cast("long").alias("_lo"),
-                                     F.ceil(pos).cast("long").alias("_hi"),
-                                     (pos - F.floor(pos)).alias("_frac")))
-    wanted = targets[0]
-    for t in targets[1:]:
-        wanted = wanted.unionByName(t)
-    picks = (wanted.select(*group_cols, "_p", "_frac", F.explode(F.array(
-        F.struct(F.lit("lo").alias("side"), F.col("_lo").alias("pos")),
-        F.struct(F.lit("hi").alias("side"), F.col("_hi").alias("pos")))).alias("_t"))
-        .select(*group_cols, "_p", "_frac", F.col("_t.side").alias("_side"), F.col("_t.pos").alias("_pos")))
-    # At most two picks per percentile and group: a broadcast of fixed size.
-    hit = ranked.select(*group_cols, "_pos", F.col(value_col).alias("_v")).join(
-        F.broadcast(picks), group_cols + ["_pos"])
-    result = (hit.groupBy(*group_cols, "_p").agg(
-        F.max(F.when(F.col("_side") == "lo", F.col("_v"))).alias("_vlo"),
-        F.max(F.when(F.col("_side") == "hi", F.col("_v"))).alias("_vhi"),
-        F.max("_frac").alias("_frac"))
-        .select(*group_cols, "_p",
-                (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac")).alias("_value")))
-    pivoted = result.groupBy(*group_cols).agg(*[
-        F.max(F.when(F.col("_p") == p, F.col("_value"))).alias(f"_p{i}")
-        for i, p in enumerate(probabilities)])
-    return pivoted
+                               [F.col("_gidx"), F.col(value_col)], "_end", weight=count_col)
+    end = F.col("_end") - F.col("_start")
+
+    def at(position):
+        return F.max(F.when((position <= end) & (position > end - F.col(count_col)), F.col(value_col)))
+
+    def percentile(p: float):
+        position = F.lit(1.0) + F.lit(p) * (F.col("_n") - 1)
+        low, high = at(F.floor(position)), at(F.ceil(position))
+        return low + (high - low) * F.max(position - F.floor(position))
+
+    return ranked.groupBy(*group_cols).agg(*[percentile(p).alias(f"_p{i}") for i, p in enumerate(probabilities)])
 
 
 def _slo(log: DataFrame, group_cols: list) -> DataFrame:
-    reqs = unique_requests(log)
-    counts = reqs.groupBy(*group_cols).agg(
-        F.count(F.lit(1)).alias("requests"),
-        (F.count_if(_failure(F.col("status"))) / F.count(F.lit(1))).alias("failure_rate"))
-    pcts = exact_percentiles(reqs.select(*group_cols, "duration_ms"), group_cols, "duration_ms")
+    # One pass over the log counts requests and failures per duration; all else follows from these counts.
+    counted = materialize(unique_requests(log).groupBy(*group_cols, "duration_ms").agg(
+        F.count(F.lit(1)).alias("_requests"), F.count_if(_failure(F.col("status"))).alias("_failures")))
+    counts = counted.groupBy(*group_cols).agg(
+        F.coalesce(F.sum("_requests"), F.lit(0)).alias("requests"),
+        F.try_divide(F.sum("_failures"), F.sum("_requests")).alias("failure_rate"))
+    pcts = exact_percentiles(counted, group_cols, "duration_ms", "_requests")
     if group_cols:
         joined = counts.join(pcts, group_cols, "left")
     else:

@@ -315,13 +315,15 @@ def match_search_terms(terms: DataFrame, patients: DataFrame, per_term: int = 12
     each gram of the term's longest literal piece; the term looks up only
     its rarest gram (fewest postings), and the candidates are confirmed
     with the full test.  Work grows with candidates, not with terms times
-    patients.  The per-term top-k is a window with a group limit.
+    patients.  Each distinct term is solved once, its top-k by a window with a
+    group limit, and then handed to every request that asks for it.
     """
     unescaped = F.regexp_replace(F.col("term"), r"\\(.)", "$1")
     wild = F.col("term").rlike(r"(^|[^\\])(\\\\)*[%_]")
-    t = (terms.select("request_seq", F.trim(F.col("term")).alias("term"))
-         .filter(F.col("term").isNotNull() & (F.col("term") != ""))
-         .select("request_seq", "term", route_term("term").alias("route"), wild.alias("_wild"),
+    asked = (terms.select("request_seq", F.trim(F.col("term")).alias("term"))
+             .filter(F.col("term").isNotNull() & (F.col("term") != "")))
+    t = (asked.select("term").distinct()
+         .select("term", route_term("term").alias("route"), wild.alias("_wild"),
                  F.lower(unescaped).alias("_needle"),
                  F.concat(F.lit("%"), X.escaped_pattern(F.col("term")), F.lit("%")).alias("_pattern")))
     pieces = F.split(F.lower(F.col("term")), r"[%_\\\\]")
@@ -333,24 +335,24 @@ def match_search_terms(terms: DataFrame, patients: DataFrame, per_term: int = 12
     # The gram lengths the terms need: at most GRAM_SIZE + 1 distinct values.
     sizes = [r[0] for r in t.select(k.alias("k")).distinct().collect()] or [GRAM_SIZE]
     values, postings = search_index(patients, sizes)
-    wanted = t.select("request_seq", "route", F.explode(term_grams).alias("gram"))
+    wanted = t.select("term", "route", F.explode(term_grams).alias("gram"))
     needed = postings.join(wanted.select("route", "gram").distinct(), ["route", "gram"], "left_semi")
     counts = needed.groupBy("route", "gram").agg(F.count(F.lit(1)).alias("_postings"))
     probes = (wanted.join(counts, ["route", "gram"], "left")
-              .groupBy("request_seq", "route")
+              .groupBy("term", "route")
               .agg(F.min_by("gram", F.coalesce(F.col("_postings"), F.lit(0))).alias("gram")))
     candidates = (probes.join(needed, ["route", "gram"])
-                  .select("request_seq", "route", "patient_id").distinct())
+                  .select("term", "route", "patient_id").distinct())
     test = F.when(F.col("_wild"), F.ilike(F.col("value"), F.col("_pattern"))).otherwise(
         F.contains(F.col("value"), F.col("_needle")))
-    matched = (candidates.join(t, ["request_seq", "route"])
+    matched = (candidates.join(t, ["term", "route"])
                .join(values, ["patient_id", "route"])
                .filter(F.coalesce(test, F.lit(False))))
-    w = Window.partitionBy("request_seq").orderBy(
+    w = Window.partitionBy("term").orderBy(
         F.col("first_name").asc_nulls_last(), F.col("last_name").asc_nulls_last(), "patient_id")
-    return (matched.withColumn("rank", F.row_number().over(w))
-            .filter(F.col("rank") <= per_term)
-            .select("request_seq", "term", "patient_id", "rank"))
+    best = matched.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= per_term)
+    return asked.join(best.select("term", "patient_id", "rank"), "term").select(
+        "request_seq", "term", "patient_id", "rank")
 
 
 def clamp_limit(limit, default: int = 20) -> int:

@@ -22,14 +22,17 @@ def _range_count(df: DataFrame, ranges: int | None) -> int:
 
 
 def global_row_number(df: DataFrame, sort_key: str | Column, order: list,
-                      out_col: str = "row_number", ranges: int | None = None) -> DataFrame:
+                      out_col: str = "row_number", ranges: int | None = None,
+                      weight: str | None = None) -> DataFrame:
     """Add ``out_col``: 1-based position of each row in ``order``.
 
+    With ``weight``, a column of whole numbers, the running total of that column instead.
     ``sort_key`` must be a numeric expression that never decreases along
     ``order`` (ties allowed); ``order`` must make rows distinct for the
     numbering to be deterministic.
     """
     n = _range_count(df, ranges)
+    weighed = F.col(weight) if weight else F.lit(1)
     keyed = df.withColumn("_sort_key", (F.col(sort_key) if isinstance(sort_key, str) else sort_key).cast("double"))
     if n > 1:
         probs = [i / n for i in range(1, n)]
@@ -42,13 +45,14 @@ def global_row_number(df: DataFrame, sort_key: str | Column, order: list,
     else:
         bucketed = Bucketizer(splits=splits, inputCol="_sort_key", outputCol="_range",
                               handleInvalid="keep").transform(keyed)
-    counts = bucketed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    counts = bucketed.groupBy("_range").agg(F.sum(weighed).alias("_n"))
     offsets = counts.select(
         "_range",
         F.coalesce(F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_offset"),
     )
-    local = bucketed.withColumn("_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
+    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = bucketed.withColumn("_local", F.sum(weighed).over(so_far))
     return (local.join(F.broadcast(offsets), "_range")
             .withColumn(out_col, (F.col("_offset") + F.col("_local")).cast("long"))
             .drop("_range", "_offset", "_local", "_sort_key"))

@@ -35,8 +35,9 @@ def _count_by(df: DataFrame, key: str, name: str) -> DataFrame:
 def _visit_children(appointments_removed: DataFrame, prescriptions: DataFrame, billing: DataFrame,
                     owner: str | None):
     """Per removed visit: its bills and prescriptions, summed per ``owner`` if given."""
-    bills = _count_by(billing, "appointment_id", "_bills")
-    rx = _count_by(prescriptions, "appointment_id", "_rx")
+    named = appointments_removed.select("appointment_id")
+    bills = _count_by(billing.join(named, "appointment_id", "left_semi"), "appointment_id", "_bills")
+    rx = _count_by(prescriptions.join(named, "appointment_id", "left_semi"), "appointment_id", "_rx")
     per_visit = (appointments_removed.join(bills, "appointment_id", "left")
                  .join(rx, "appointment_id", "left"))
     if owner is None:

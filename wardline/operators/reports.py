@@ -155,11 +155,14 @@ def doctor_workload_doc(doctors: DataFrame, specializations: DataFrame,
             .orderBy(F.col("total_appointments").desc(), "doctor_id"))
 
 
-def doctor_workload_approx(doctors: DataFrame, appointments: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per doctor: exact visit count and a HyperLogLog++ estimate of distinct patients."""
+def doctor_workload_approx(doctors: DataFrame, appointments: DataFrame, log2_registers: int = 14) -> DataFrame:
+    """Per doctor: exact visit count and an estimate of distinct patients.
+
+    The sketch is a short list of values until a doctor has many patients.
+    """
     counts = appointments.filter(F.col("doctor_id").isNotNull()).groupBy("doctor_id").agg(
         F.count(F.lit(1)).alias("_n"),
-        F.approx_count_distinct("patient_id", rsd).alias("_p"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("patient_id", log2_registers)).alias("_p"))
     return (doctors.select("doctor_id").join(counts, "doctor_id", "left")
             .select("doctor_id", F.coalesce("_n", F.lit(0)).cast("long").alias("total_appointments"),
                     F.coalesce("_p", F.lit(0)).cast("double").alias("approx_unique_patients")))

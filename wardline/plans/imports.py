@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.session import run_dir
@@ -28,10 +28,10 @@ def csv_import_upsert(spark: SparkSession, root: str) -> DataFrame:
     folder = run_dir(spark, "csv_import_upsert")
     write_table(quarantine, folder, "quarantine", "line_no")
     write_table(counts, folder, "file_counts", "file_name")
-    path = write_table(new_patients, folder, "patients")
+    seen = Observation()
+    path = write_table(new_patients.observe(seen, F.count(F.lit(1)).alias("rows")), folder, "patients")
     stored = spark.read.parquet(path)
-    written = stored.count()
-    expected = new_patients.count()
+    written, expected = stored.count(), seen.get["rows"]
     if written != expected:
         raise RuntimeError(f"patients written {written} rows, expected {expected}")
     return stored.orderBy(F.col("patient_id"))
