@@ -115,27 +115,44 @@ def _visit_counts(appointments: DataFrame, completed, scheduled) -> DataFrame:
     )
 
 
+def workload_order() -> list:
+    """Busiest doctors first, then by name, id and specialization."""
+    return [F.col("total_appointments").desc(), F.col("doctor_name").asc_nulls_last(), F.col("doctor_id"),
+            F.col("specialization").asc_nulls_last()]
+
+
 def doctor_workload(doctors: DataFrame, specializations: DataFrame, departments: DataFrame,
-                    appointments: DataFrame) -> DataFrame:
+                    appointments: DataFrame, department: str | None = None, doctor_name: str | None = None,
+                    start_date=None, end_date=None) -> DataFrame:
     """Per doctor and distinct specialization value: patients and visit counts.
 
     A specialization value held by k rows multiplies the three visit counts
     by k (unique_patients is not multiplied), so rows of one doctor do not
-    add up to a total.
+    add up to a total.  ``department`` and ``doctor_name`` are contains tests.
+    With a date, only visits from ``start_date`` to ``end_date`` count and idle
+    doctors have no row.
     """
+    if start_date is not None:
+        appointments = appointments.filter(F.col("appointment_date") >= F.lit(start_date).cast("date"))
+    if end_date is not None:
+        appointments = appointments.filter(F.col("appointment_date") <= F.lit(end_date).cast("date"))
+    how = "left" if start_date is None and end_date is None else "inner"
     counts = _visit_counts(appointments, F.lower("status") == "completed",
                            F.lower("status") == "scheduled")
     specs = specializations.groupBy("doctor_id", "specialization").agg(F.count(F.lit(1)).alias("_k"))
     docs = _doctor_frame(doctors, departments).join(specs, "doctor_id", "left")
+    if department:
+        docs = docs.filter(X.contains("department_name", department))
+    if doctor_name:
+        docs = docs.filter(X.contains("doctor_name", doctor_name))
     k = F.coalesce("_k", F.lit(1))
-    return (docs.join(counts, "doctor_id", "left")
+    return (docs.join(counts, "doctor_id", how)
             .select("doctor_id", "doctor_name", "department_name", "specialization",
                     F.coalesce("unique_patients", F.lit(0)).cast("long").alias("unique_patients"),
                     (F.coalesce("total_appointments", F.lit(0)) * k).cast("long").alias("total_appointments"),
                     (F.coalesce("completed_appointments", F.lit(0)) * k).cast("long").alias("completed_appointments"),
                     (F.coalesce("scheduled_appointments", F.lit(0)) * k).cast("long").alias("scheduled_appointments"))
-            .orderBy(F.col("total_appointments").desc(), F.col("doctor_name").asc_nulls_last(),
-                     "doctor_id", F.col("specialization").asc_nulls_last()))
+            .orderBy(*workload_order()))
 
 
 def doctor_workload_doc(doctors: DataFrame, specializations: DataFrame,

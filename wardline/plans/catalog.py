@@ -7,10 +7,12 @@ from wardline.plans import (apply, audits, changes, cleaning, datasets, imports,
 
 JOBS = {
     "revenue_report": reports.revenue_report,
+    "revenue_report_page": reports.revenue_report_pages,
     "revenue_report_doc": reports.revenue_report_doc,
     "doctor_completed_revenue": reports.doctor_completed_revenue,
     "doctor_appointment_count": reports.doctor_appointment_count,
     "doctor_workload": reports.doctor_workload,
+    "doctor_workload_filtered": reports.doctor_workload_filtered,
     "doctor_workload_doc": reports.doctor_workload_doc,
     "doctor_workload_approx": reports.doctor_workload_approx,
     "medication_trends": reports.medication_trends,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.operators import reports as R
-from wardline.operators.listings import page_of
+from wardline.operators.listings import clamp_limit, page_of, paginate
 from wardline.plans import params
 from wardline.sources.requests import parse_requests
 from wardline.sources.tables import load_dataset, load_table
@@ -26,6 +26,14 @@ def revenue_report_page(spark: SparkSession, root: str, page=1, limit=10) -> tup
     return rows, total
 
 
+def revenue_report_pages(spark: SparkSession, root: str, limit=None) -> DataFrame:
+    """The whole revenue report with every row's page, its position there and the number of all rows."""
+    pages = paginate(revenue_report(spark, root), -F.col("total_revenue"), [F.col("total_revenue").desc(), "doctor_id"],
+                     limit, default_limit=10)
+    return pages.select("page", "position", "doctor_id", "doctor_name", "department_name", "total_appointments",
+                        "total_revenue", F.lit(clamp_limit(limit, 10)).alias("limit"), "total")
+
+
 def revenue_report_doc(spark: SparkSession, root: str) -> DataFrame:
     """Per doctor: bills and the sum of their consultation fees (document-store form)."""
     ds = load_dataset(spark, root, ["billing", "appointments", "doctors", "departments"])
@@ -69,6 +77,16 @@ def doctor_workload(spark: SparkSession, root: str) -> DataFrame:
                              ds["appointments"])
 
 
+def doctor_workload_filtered(spark: SparkSession, root: str, department: str | None = "er", doctor_name: str | None = "o",
+                             start_date="2024-01-01", end_date="2024-01-31", limit=None) -> DataFrame:
+    """Workload of the doctors and visits that pass the filters, with every row's page and the number of all rows."""
+    ds = load_dataset(spark, root, ["doctors", "doctor_specializations", "departments", "appointments"])
+    rows = R.doctor_workload(ds["doctors"], ds["doctor_specializations"], ds["departments"], ds["appointments"],
+                             department, doctor_name, start_date, end_date)
+    pages = paginate(rows, -F.col("total_appointments"), R.workload_order(), limit, default_limit=10)
+    return pages.select(*rows.columns, "page", "total")
+
+
 def doctor_workload_doc(spark: SparkSession, root: str) -> DataFrame:
     """Per doctor: first specialization and exactly-cased visit counts (document-store form)."""
     ds = load_dataset(spark, root, ["doctors", "doctor_specializations", "appointments"])
