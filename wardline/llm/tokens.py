@@ -16,7 +16,7 @@ from functools import lru_cache
 import tiktoken
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-REMEMBERED_CHUNKS = 600_000
+REMEMBERED_CHUNKS = 150_000
 REMEMBERED_LENGTH = 64
 
 # How byte-level BPE vocabularies of this family split a text into words before merging.
