@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.llm.tables import ASCII_SPACE, text_bytes
+from wardline.llm.tables import ASCII_SPACE, id_key, keep_matching, text_bytes
 from wardline.session import materialize
 
 # Two primes just below 2^40: a chunk's sum of byte * power stays below 2^63.
@@ -141,11 +141,9 @@ def exact_copies(docs: DataFrame) -> DataFrame:
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """The documents with one row of each group of equal texts; columns unchanged."""
-    kept = exact_copies(docs).where("kept").select("doc_id", "text_sha256", "n_chars")
+    kept = exact_copies(docs).where("kept").select(
+        *id_key("doc_id"), F.col("n_chars").alias("_length"), F.col("text_sha256").alias("_sha"))
     text = F.coalesce("text", F.lit(""))
-    keyed = docs.select(F.struct("*").alias("_row"), F.col("doc_id").cast("long").alias("_id"),
-                        F.length(text).cast("long").alias("_length"),
+    keyed = docs.select(F.struct("*").alias("_row"), *id_key("doc_id"), F.length(text).cast("long").alias("_length"),
                         F.sha2(F.translate(text, ASCII_SPACE.decode(), ""), 256).alias("_sha"))
-    same = ((F.col("_id").eqNullSafe(kept["doc_id"])) & (F.col("_sha") == kept["text_sha256"])
-            & (F.col("_length") == kept["n_chars"]))
-    return keyed.join(kept, same, "left_semi").dropDuplicates(["_id", "_sha"]).select("_row.*")
+    return keep_matching(keyed, kept)

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.llm.components import connected_components
-from wardline.llm.tables import text_bytes
+from wardline.llm.tables import id_key, keep_matching, text_bytes
 from wardline.llm.tokens import ChunkMemory
 from wardline.session import materialize
 
@@ -235,9 +235,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """The documents with one of each class of near copies; columns unchanged."""
-    first = near_copies(docs).where("first_in_class").select(F.col("doc_id").alias("_first_id"),
-                                                             F.col("text_hash").alias("_first_hash"))
-    keyed = docs.select(F.struct("*").alias("_row"), F.col("doc_id").cast("long").alias("_id"),
+    first = near_copies(docs).where("first_in_class").select(*id_key("doc_id"), F.col("text_hash").alias("_hash"))
+    keyed = docs.select(F.struct("*").alias("_row"), *id_key("doc_id"),
                         F.xxhash64(F.col("text").cast("string")).alias("_hash"))
-    same = F.col("_id").eqNullSafe(F.col("_first_id")) & (F.col("_hash") == F.col("_first_hash"))
-    return keyed.join(first, same, "left_semi").dropDuplicates(["_id", "_hash"]).select("_row.*")
+    return keep_matching(keyed, first)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Bytes of the ASCII white-space class [\x20\x09-\x0D].
 ASCII_SPACE = b" \t\n\x0b\x0c\r"
@@ -26,3 +27,18 @@ def texts(column: pa.Array) -> Iterator[str]:
     """Each text in turn; null counts as empty."""
     for value in column:
         yield value.as_py() or ""
+
+
+def id_key(doc_id: str) -> list[Column]:
+    """A document id as two columns without nulls, so that joins and aggregates on it share one shuffle."""
+    return [F.coalesce(F.col(doc_id).cast("long"), F.lit(0)).alias("_id"), F.col(doc_id).isNull().alias("_no_id")]
+
+
+def keep_matching(keyed: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows whose key is among ``chosen``, one per key.
+
+    ``keyed`` has each row as struct ``_row`` beside the columns of ``chosen``, none of
+    them null.  Whole texts are shuffled once: finding the keys and leaving one row
+    of each need the same partitions.
+    """
+    return keyed.join(chosen, chosen.columns, "left_semi").dropDuplicates(chosen.columns).select("_row.*")
