@@ -250,35 +250,35 @@ def find_duplicate_patients(patients: DataFrame) -> DataFrame:
 
 # Response contracts of the five entities: required fields, text limits,
 # e-mail fields, case-sensitive enumerations and numeric bounds.
-EMAIL_PATTERN = r"^[^\s@]+@[^\s@]+\.[^\s@]+$"
+EMAIL_PATTERN = (r"\A(?!\.)(?!.*\.\.)[A-Za-z0-9_'+.-]*[A-Za-z0-9_+-]@([A-Za-z0-9][A-Za-z0-9-]*\.)+[A-Za-z]{2,}\z")
 CONTRACTS = {
     "patients": {
-        "required": ["patient_id", "first_name", "last_name", "date_of_birth", "gender", "phone", "created_at"],
+        "required": ["first_name", "last_name", "date_of_birth", "gender", "phone", "created_at"],
         "max": {"first_name": 50, "last_name": 50, "phone": 15, "email": 100, "blood_group": 5,
                 "emergency_contact": 15},
         "email": ["email"],
         "enum": {"gender": ["Male", "Female", "Other"]},
     },
     "doctors": {
-        "required": ["doctor_id", "first_name", "last_name", "specialization", "years_of_experience",
+        "required": ["first_name", "last_name", "specialization", "years_of_experience",
                      "license_number", "created_at"],
         "max": {"first_name": 50, "last_name": 50, "specialization": 100, "phone": 15, "email": 100,
-                "license_number": 50, "department_name": 100},
+                "license_number": 50},
         "email": ["email"],
         "min": {"years_of_experience": 0},
     },
     "appointments": {
-        "required": ["appointment_id", "patient_id", "doctor_id", "appointment_date", "appointment_time",
+        "required": ["patient_id", "doctor_id", "appointment_date", "appointment_time",
                      "status", "created_at"],
         "enum": {"status": ["Scheduled", "Completed", "Cancelled", "No-show"]},
     },
     "prescriptions": {
-        "required": ["prescription_id", "appointment_id", "medication_name", "issued_date"],
+        "required": ["appointment_id", "medication_name", "issued_date"],
         "max": {"medication_name": 100, "dosage": 50, "frequency": 50},
         "positive": ["duration_days"],
     },
     "billing": {
-        "required": ["bill_id", "appointment_id", "consultation_fee", "total_amount", "payment_status",
+        "required": ["appointment_id", "consultation_fee", "total_amount", "payment_status",
                      "bill_date"],
         "max": {"payment_method": 20},
         "enum": {"payment_status": ["Paid", "Pending", "Cancelled"]},
@@ -308,7 +308,7 @@ def check_contracts(ds: dict, doctor_rows: DataFrame) -> DataFrame:
     """Entity rows that break their response contract: (table_name, row_id, rule).
 
     ``doctor_rows`` is the doctor listing shape (doctor columns with
-    specialization and department_name); a doctor breaking a rule on
+    specialization); a doctor breaking a rule on
     several specialization rows is listed once.
     """
     parts = []

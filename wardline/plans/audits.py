@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardline.operators import request_values
 from wardline.operators import validation as V
 from wardline.plans import params
 from wardline.sources.tables import load_dataset, load_table
@@ -43,3 +44,8 @@ def find_duplicate_patients(spark: SparkSession, root: str) -> DataFrame:
 def conflict_audit(spark: SparkSession, root: str) -> DataFrame:
     """How many visits clash with a lower-id visit of the same doctor and day."""
     return V.conflict_audit(load_table(spark, root, "appointments"))
+
+
+def check_request_values(spark: SparkSession, root: str) -> DataFrame:
+    """Raw request values, of every kind of request, that do not fit their column."""
+    return request_values.check_request_values(load_table(spark, root, "api_requests"))

@@ -40,6 +40,7 @@ JOBS = {
     "check_birth_dates": audits.check_birth_dates,
     "find_duplicate_patients": audits.find_duplicate_patients,
     "conflict_audit": audits.conflict_audit,
+    "check_request_values": audits.check_request_values,
     "latency_histogram": latency.latency_histogram,
     "latency_slo_report": latency.latency_slo_report,
     "latency_slo_by_operation": latency.latency_slo_by_operation,
@@ -72,6 +73,7 @@ JOBS = {
     "quality_audit": cleaning.quality_audit,
     "export_dataset_csv": datasets.export_dataset_csv,
     "export_results_json": datasets.export_results_json,
+    "migrate_to_documents": datasets.migrate_to_documents,
     "reset_dataset": datasets.reset_dataset,
     "generate_dataset": datasets.generate_dataset,
     "stream_booking_decisions": streams.stream_booking_decisions,

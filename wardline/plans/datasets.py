@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline import schemas
+from wardline.operators.documents import registry_documents
 from wardline.operators.listings import patient_history
 from wardline.session import run_dir
 from wardline.sources import files
@@ -122,3 +123,19 @@ def generate_dataset(spark: SparkSession, root: str) -> DataFrame:
         paths[name] = f"{folder}/{name}.parquet"
         df.write.parquet(paths[name])
     return _counts(spark, paths, spark.read.parquet, "table_name", "row_count")
+
+
+def migrate_to_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Write every registry table as a collection of JSON documents, one per line; return the documents.
+
+    Fails when a written collection has another number of documents than its table has rows.
+    """
+    ds = load_dataset(spark, root)
+    documents = registry_documents(ds)
+    folder = run_dir(spark, "migrate_to_documents")
+    documents.select("collection", "document").write.partitionBy("collection").text(folder)
+    written = {r["collection"]: r["count"] for r in spark.read.text(folder).groupBy("collection").count().collect()}
+    for name, table in ds.items():
+        if written.get(name, 0) != table.count():
+            raise RuntimeError(f"collection {name} has {written.get(name, 0)} documents, not one per row")
+    return documents
