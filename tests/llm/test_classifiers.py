@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from wardline.llm.boosting import fit_trees
 from wardline.llm.language import drop_unknown_languages, fit_languages, predict_languages
-from wardline.llm.licences import LicenceModel, fit_licences, scan_documents
+from wardline.llm.licences import LicenceModel, find_notices, fit_licences, scan_documents
 from wardline.llm.quality import document_counts, judge_documents, text_counts
 from wardline.llm.tables import read_table
 
@@ -53,6 +53,34 @@ def test_licence_notices_among_ordinary_text(spark):
     assert len(found) == len(rows)
 
 
+WRAPPED = {
+    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:""",
+    "BSD": """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:""",
+    "GPL": """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version."""}
+
+
+def test_wrapped_licence_texts():
+    model = LicenceModel([sentence(30, i) for i in range(300)])
+    for family, text in WRAPPED.items():
+        for before in (0, 7, 25, 50):
+            for shown in (text, text.replace("\n", "\n * "), text.replace("\n", "\r\n")):
+                page = f"{sentence(before, 1)}\n{shown}\n{sentence(40, 2)}"
+                assert [f for f, _ in find_notices(page, model)] == [family]
+    short = f"{sentence(40, 3)} This project is licensed under the\nterms of the MIT license. {sentence(40, 4)}"
+    assert [f for f, _ in find_notices(short, model)] == ["MIT"]
+    assert [f for f, _ in find_notices("Released under the MIT License.\n" * 2, model)] == ["MIT", "MIT"]
+    assert [f for f, _ in find_notices("\n\n".join(WRAPPED.values()), model)] == list(WRAPPED)
+
+
 def test_licences_of_odd_and_no_rows(spark):
     model = fit_licences(odd_docs(spark))
     assert all(r.licences == [] and r.certainty is None for r in scan_documents(odd_docs(spark), model).collect())

@@ -24,7 +24,8 @@ from wardline.llm.tables import texts
 PLACES = 4096
 SAMPLE_PARAGRAPHS = 1000
 LEAST_SHARED = 0.5
-WINDOW_WORDS = 60
+# Words in a window: short notices are lost among many other words, long ones do not fit among few.
+WINDOWS = (20, 60)
 OTHER = "other"
 
 # Standard notices by which works declare their licence.
@@ -137,14 +138,33 @@ def may_hold_notice(text: str) -> bool:
     return any(word in text for word in LICENSING)
 
 
-def paragraphs(text: str) -> Iterator[str]:
-    """Lines of a text that may hold a notice; long lines as overlapping windows of words."""
-    for line in text.split("\n"):
-        if may_hold_notice(line):
-            words = line.split()
-            for start in range(0, max(1, len(words) - WINDOW_WORDS // 2), WINDOW_WORDS // 2):
-                if may_hold_notice(part := " ".join(words[start:start + WINDOW_WORDS])):
-                    yield part
+def passages(lines: list[list[str]]) -> Iterator[tuple[int, int]]:
+    """Word ranges of a text that may hold a notice: its lines, then overlapping windows across line breaks."""
+    end = 0
+    for line in lines:
+        end += len(line)
+        if 0 < len(line) <= max(WINDOWS):
+            yield end - len(line), end
+    for size in WINDOWS:
+        for start in range(0, max(1, end - size // 2), size // 2):
+            yield start, min(start + size, end)
+
+
+def find_notices(text: str, model: LicenceModel) -> list[tuple[str, float]]:
+    """(family, certainty) of every notice in a text; what overlaps a notice of its family is the same notice."""
+    if not may_hold_notice(text):
+        return []
+    lines = [_WORD.findall(line) for line in text.split("\n")]
+    words = [word for line in lines for word in line]
+    found, taken = [], {}
+    for start, end in passages(lines):
+        passage = " ".join(words[start:end])
+        if may_hold_notice(passage) and (notice := model.classify(passage)):
+            own = taken.setdefault(notice[0], bytearray(len(words)))
+            if not any(own[start:end]):
+                own[start:end] = b"\1" * (end - start)
+                found.append(notice)
+    return found
 
 
 def fit_licences(docs: DataFrame, most_paragraphs: int = SAMPLE_PARAGRAPHS) -> LicenceModel:
@@ -169,9 +189,7 @@ def scan_documents(docs: DataFrame, model: LicenceModel) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for text in texts(batch.column(1)):
-                found.append([x for p in paragraphs(text) if (x := model.classify(p))] if may_hold_notice(text) else [])
+            found = [find_notices(text, model) for text in texts(batch.column(1))]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([sorted({f for f, _ in x}) for x in found], pa.list_(pa.string())),
                  pa.array(map(len, found), pa.int64()),
