@@ -47,6 +47,17 @@ def test_every_prefix_is_counted(library, parts):
     assert prefix_counter(tokenizer_path()).table(text).tolist() == wanted
 
 
+@pytest.mark.parametrize("text", ["a" + " " * 2_000_000 + "word", "\n" * 1_200_000 + "<|endoftext|> b"])
+def test_very_long_white_space(library, text):
+    ids = library.encode(text, add_special_tokens=False).ids
+    assert list(array("I", text_encoder(tokenizer_path()).encode(text))) == ids
+    counter = prefix_counter(tokenizer_path())
+    ends = counter.chunk_ends(text)
+    assert ends[0][-1] == len(ids)
+    cut = counter.longest_prefix(text, 512, ends)
+    assert count(library, text[:cut]) <= 512 < count(library, text[:cut + 1])
+
+
 def test_counts_of_odd_rows(spark, library):
     found = count_tokens(odd_docs(spark), limit=20, with_table=True).collect()
     texts = defaultdict(list)

@@ -22,6 +22,10 @@ REMEMBERED_LENGTH = 64
 # How byte-level BPE vocabularies of this family split a text into words before merging.
 WORD_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
+# Matching a run of about a million white-space characters overflows the stack of the pattern matcher.
+LONG_RUN = 100_000
+_SPACE_RUN = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
+
 _WIDE_SPACE = re.compile(r"\s\s")
 _SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
 
@@ -85,19 +89,38 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_level", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+def encode_string(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """Ids of one string, special tokens as their own ids.
+
+    A very long run of white space is encoded as the word that the pattern makes of it: the
+    whole run before a special token and at the end, else all but its last character.
+    """
+    def encode(part: str) -> list[int]:
+        return encoding.encode(part, allowed_special="all") if "<" in part else encoding.encode_ordinary(part)
+
+    if len(text) < LONG_RUN:
+        return encode(text)
+    ids, at = [], 0
+    for run in _SPACE_RUN.finditer(text):
+        if run.end() - run.start() >= LONG_RUN:
+            last = run.end() == len(text) or text.startswith(tuple(encoding.special_tokens_set), run.end())
+            end = run.end() if last else run.end() - 1
+            ids += encode(text[at:run.start()])
+            ids += encoding._encode_single_piece(text[run.start():end])
+            at = end
+    return ids + encode(text[at:])
+
+
 class TextEncoder:
     """Ids as the ``tokenizers`` library gives them without added special tokens."""
 
     def __init__(self, path: str):
         self._encoding = load_encoding(path)
-        self._special = re.compile("|".join(map(re.escape, self._encoding.special_tokens_set)) or r"(?!)")
         self._chunks = ChunkedText(self.encode_plain)
 
     def encode_plain(self, text: str) -> bytes:
         """Ids of one string, unsigned 32-bit, without the memory."""
-        if "<" in text and self._special.search(text):
-            return array("I", self._encoding.encode(text, allowed_special="all")).tobytes()
-        return array("I", self._encoding.encode_ordinary(text)).tobytes()
+        return array("I", encode_string(self._encoding, text)).tobytes()
 
     def encode(self, text: str) -> bytes:
         """Ids of a text, unsigned 32-bit in the machine's (little-endian) order."""
