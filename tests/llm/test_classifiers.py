@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from wardline.llm.boosting import fit_trees
 from wardline.llm.language import drop_unknown_languages, fit_languages, predict_languages
-from wardline.llm.licences import LicenceModel, find_notices, fit_licences, scan_documents
+from wardline.llm.licences import NOTICES, LicenceModel, find_notices, fit_licences, scan_documents
 from wardline.llm.quality import document_counts, judge_documents, text_counts
 from wardline.llm.tables import read_table
 
@@ -81,6 +81,14 @@ def test_wrapped_licence_texts():
     assert [f for f, _ in find_notices("\n\n".join(WRAPPED.values()), model)] == list(WRAPPED)
 
 
+def test_every_notice_that_the_model_knows_is_looked_at():
+    model = LicenceModel([sentence(30, i) for i in range(300)])
+    wanted = {"Available under CC BY 4.0.": "CC", "Shared under CC BY-SA 4.0.": "CC"}
+    wanted |= {notice: family for family, notices in NOTICES.items() for notice in notices}
+    for notice, family in wanted.items():
+        assert [f for f, _ in find_notices(f"{sentence(30, 1)}\n{notice}\n{sentence(30, 2)}", model)] == [family]
+
+
 def test_licences_of_odd_and_no_rows(spark):
     model = fit_licences(odd_docs(spark))
     assert all(r.licences == [] and r.certainty is None for r in scan_documents(odd_docs(spark), model).collect())

@@ -59,9 +59,6 @@ RIGHTS = ["All rights reserved.", "Copyright of the author.", "He lost his drivi
           "This work is the result of long research.", "Licensed under the terms of the seller.",
           "Permission is required to copy this page.", "The general public was invited to the version 3 launch."]
 
-# A paragraph without any of these licensing words is not a notice and is not classified.
-LICENSING = ("licens", "licenc", "permission", "permitted", "redistribut", "software", "cc0")
-
 _WORD = re.compile(r"[^\W_]+")
 
 
@@ -77,6 +74,7 @@ def _inner_triples(paragraph: str) -> set[str]:
 
 
 _NOTICE_TRIPLES = {family: [_inner_triples(n) for n in notices] for family, notices in NOTICES.items()}
+_KNOWN_TRIPLES = {tuple(t.split()) for notices in _NOTICE_TRIPLES.values() for notice in notices for t in notice}
 
 
 def shared_part(paragraph: str, family: str) -> float:
@@ -132,19 +130,18 @@ class LicenceModel:
         return None
 
 
-def may_hold_notice(text: str) -> bool:
-    """Whether a text has a licensing word."""
-    text = text.lower()
-    return any(word in text for word in LICENSING)
+def may_hold_notice(words: list[str]) -> bool:
+    """Whether lower-case words share a triple with any notice; without one, no notice is ever confirmed."""
+    return not _KNOWN_TRIPLES.isdisjoint(zip(words, words[1:], words[2:]))
 
 
-def passages(lines: list[list[str]]) -> Iterator[tuple[int, int]]:
+def passages(line_sizes: list[int]) -> Iterator[tuple[int, int]]:
     """Word ranges of a text that may hold a notice: its lines, then overlapping windows across line breaks."""
     end = 0
-    for line in lines:
-        end += len(line)
-        if 0 < len(line) <= max(WINDOWS):
-            yield end - len(line), end
+    for size in line_sizes:
+        end += size
+        if size <= max(WINDOWS):
+            yield end - size, end
     for size in WINDOWS:
         for start in range(0, max(1, end - size // 2), size // 2):
             yield start, min(start + size, end)
@@ -152,14 +149,14 @@ def passages(lines: list[list[str]]) -> Iterator[tuple[int, int]]:
 
 def find_notices(text: str, model: LicenceModel) -> list[tuple[str, float]]:
     """(family, certainty) of every notice in a text; what overlaps a notice of its family is the same notice."""
-    if not may_hold_notice(text):
+    text = text.lower()
+    words = _WORD.findall(text)
+    if not may_hold_notice(words):
         return []
-    lines = [_WORD.findall(line) for line in text.split("\n")]
-    words = [word for line in lines for word in line]
     found, taken = [], {}
-    for start, end in passages(lines):
-        passage = " ".join(words[start:end])
-        if may_hold_notice(passage) and (notice := model.classify(passage)):
+    for start, end in passages([len(_WORD.findall(line)) for line in text.split("\n")]):
+        passage = words[start:end]
+        if may_hold_notice(passage) and (notice := model.classify(" ".join(passage))):
             own = taken.setdefault(notice[0], bytearray(len(words)))
             if not any(own[start:end]):
                 own[start:end] = b"\1" * (end - start)
