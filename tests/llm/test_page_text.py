@@ -26,6 +26,17 @@ def test_article_without_article_element():
     assert main_text(page) == main_text(PAGE)
 
 
+def test_labels_that_only_resemble_boilerplate():
+    parts = [f'<section id="discussion"><p>1 {LONG}</p></section>', '<h2 id="related-work">Related work</h2>',
+             f'<div class="prose overflow-hidden"><p>2 {LONG}</p></div>', f'<section class="discussion">3 {LONG}</section>',
+             f'<div class="content no-header"><p>4 {LONG}</p></div>', f'<div data-header="x"><p>5 {LONG}</p></div>']
+    links = '<div class="my-related-posts"><a href="/a">Another page</a> <a href="/b">One more page</a></div>'
+    wanted = [f"1 {LONG}".strip(), "Related work", *(f"{i} {LONG}".strip() for i in range(2, 6))]
+    for start, end in (("<article>", "</article>"), ('<div class="entry-content no-sidebar">', "</div>")):
+        page = f"<html><body><nav><a href='/'>Home</a></nav>{start}{''.join(parts)}{links}{end}</body></html>"
+        assert main_text(page).split("\n") == wanted
+
+
 def test_odd_pages(spark):
     deep = "<div>" * 20_000 + LONG + "</div>" * 20_000
     rows = [(1, "u", None, 0), (2, None, "", 0), (3, "u", "just text", 0), (3, "u", "just text", 0), (None, "u", "<p>x", 0),

@@ -34,7 +34,7 @@ BLOCKS = {"address", "article", "aside", "blockquote", "body", "center", "dd", "
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6", "hgroup"}
 SPACED = {"br", "td", "th", "img", "option"}
 
-# Elements that never belong to the article, and words that mark such elements in class, id or role.
+# Elements that never belong to the article, and words that name such elements in class, id or role.
 DROPPED = RAW | {"head", "nav", "aside", "footer", "form", "button", "select", "input", "svg", "canvas", "object",
                  "audio", "video", "template", "dialog", "menu", "label"}
 DROPPED_LABELS = {
@@ -45,6 +45,12 @@ DROPPED_LABELS = {
     "toolbar", "footer", "copyright", "share", "sharing", "social", "related", "recommended", "comment",
     "comments", "reply", "replies", "respond", "disqus", "discussion", "pagination", "pager", "complementary",
     "contentinfo", "hidden"}
+# Of these words, those that name parts of articles too; words that may stand beside a name; words that deny it.
+AMBIGUOUS = {"related", "discussion", "notice", "notices", "alert", "banner", "overlay", "widget", "widgets", "search",
+             "promotion", "consent", "copyright", "respond", "recommended", "subscription", "notification", "social"}
+FRAMES = {"area", "bar", "block", "body", "box", "button", "buttons", "container", "content", "inner", "item", "items",
+          "link", "links", "list", "post", "posts", "section", "site", "slot", "thread", "unit", "wrap", "wrapper"}
+DENIALS = {"no", "without", "has", "with", "hide", "overflow"}
 
 # Start tags that end an open element of the same kind, up to the container that bounds them.
 CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
@@ -53,30 +59,47 @@ CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "d
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "items", "dropped", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "items", "dropped", "chars", "tags", "link_chars", "link_tags", "density", "total",
+                 "doubtful")
 
-    def __init__(self, tag: str, parent: "_Node | None", dropped: bool = False):
-        self.tag, self.parent, self.dropped = tag, parent, dropped
+    def __init__(self, tag: str, parent: "_Node | None", dropped: bool = False, doubtful: bool = False):
+        self.tag, self.parent, self.dropped, self.doubtful = tag, parent, dropped, doubtful
         self.items: list = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
 
 
-def _is_dropped(tag: str, attributes: str) -> bool:
+def _judge(tag: str, attributes: str) -> tuple[str, bool, bool]:
+    """What an element counts as, whether it is dropped, and whether it is dropped if it is mostly links.
+
+    Only a label that as a whole names something outside the article drops an
+    element at once.  Ids of headings and sections name their topic and do not count.
+    """
     if tag in DROPPED:
-        return True
+        return tag, True, False
     if not attributes or tag in ("html", "body", "article", "main"):
-        return False
+        return tag, False, False
+    kind, doubtful = tag, False
     for name, value in _LABEL.findall(attributes):
         name, value = name.lower(), value.strip("\"'")
         if name == "hidden" or name == "aria-hidden" and value == "true":
-            return True
+            return tag, True, False
         if name == "style":
             if "display:none" in value.replace(" ", "").lower():
-                return True
-        elif any(word.lower() in DROPPED_LABELS for word in _LABEL_WORD.findall(value)):
-            return True
-    return False
+                return tag, True, False
+        elif name != "id" or tag not in HEADINGS and tag != "section":
+            for label in value.split():
+                words = [word.lower() for word in _LABEL_WORD.findall(label)]
+                if not words or words[0] in DENIALS:
+                    continue
+                # An element labelled as a header keeps its headings only, as the header element does.
+                if tag == "div" and words[-1] == "header":
+                    kind = "header"
+                named = DROPPED_LABELS.intersection(words)
+                if named - AMBIGUOUS and named.union(FRAMES).issuperset(words):
+                    return tag, True, False
+                doubtful = doubtful or bool(named)
+    return kind, False, doubtful
 
 
 def parse(html: str) -> list[_Node]:
@@ -114,13 +137,13 @@ def parse(html: str) -> list[_Node]:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
             at = end.end() if end else size
             continue
-        # An element labelled as a header keeps its headings only, as the header element does.
-        kind = "header" if tag == "div" and "header" in found[3].lower() else tag
-        new = _Node(kind, node, _is_dropped(tag, found[3]))
+        kind, dropped, doubtful = _judge(tag, found[3])
+        new = _Node(kind, node, dropped, doubtful)
         if tag in ("article", "main"):
             above = node
             while above:
-                above.dropped, above = above.dropped and above.tag in DROPPED, above.parent
+                above.dropped, above.doubtful = above.dropped and above.tag in DROPPED, False
+                above = above.parent
         node.items.append(new)
         nodes.append(new)
         if tag not in VOID and not found[3].endswith("/"):
@@ -137,6 +160,10 @@ def _measure(nodes: list[_Node]) -> None:
         node.chars += sum(len(x) - x.count(" ") for x in node.items if isinstance(x, str))
         if node.tag == "a":
             node.link_chars, node.link_tags = node.chars, node.tags + 1
+        if node.doubtful and 2 * node.link_chars > node.chars:
+            node.dropped = True
+            node.chars = node.tags = node.link_chars = node.link_tags = 0
+            continue
         if node.parent:
             above = node.parent
             above.chars += node.chars
