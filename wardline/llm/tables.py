@@ -42,3 +42,16 @@ def keep_matching(keyed: DataFrame, chosen: DataFrame) -> DataFrame:
     of each need the same partitions.
     """
     return keyed.join(chosen, chosen.columns, "left_semi").dropDuplicates(chosen.columns).select("_row.*")
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, size: str, key: list[str]) -> DataFrame:
+    """``rows`` left-joined with ``groups``, which has one row per key and its number of rows in column ``size``.
+
+    Groups that hold over a thousandth of all grouped rows are fewer than a thousand; they
+    are broadcast, so the rows of a very large group stay where they are.  Both tables are
+    read twice: pass stored ones.
+    """
+    least = (groups.agg(F.sum(size)).first()[0] or 0) / 1000
+    large = F.broadcast(groups.where(F.col(size) > least))
+    rest = rows.join(F.broadcast(groups.where(F.col(size) > least).select(*key)), key, "left_anti")
+    return rows.join(large, key).unionByName(rest.join(groups.where(F.col(size) <= least), key, "left"))
