@@ -12,10 +12,14 @@ import json
 import re
 from decimal import ROUND_HALF_UP, Decimal
 
+from wardline import schemas
+
 NOW = dt.datetime(2024, 1, 15, 12, 0, 0)
 TODAY = NOW.date()
 STATUSES = ("scheduled", "completed", "cancelled")
 
+COLUMNS = {name: schema.names for name, schema in schemas.REGISTRY.items()}
+
 _INT = re.compile(r"^\s*-?[0-9]+\s*$")
 _DATE = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
 _TIME = re.compile(r"^([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?$")
@@ -324,3 +328,119 @@ def delete_cascade(kind, parents, key, requests):
             alive.discard(f[key])
             out[r["request_seq"]] = None
     return out
+
+
+def apply_all(tables, requests):
+    """All requests of every kind, one at a time: ({request_seq: (kind, entity_id, reason)}, tables after them)."""
+    t = {name: [dict(r) for r in rows] for name, rows in tables.items()}
+    key = {"patients": "patient_id", "doctors": "doctor_id", "doctor_specializations": "id",
+           "prescriptions": "prescription_id", "billing": "bill_id"}
+    top = {name: max([r[k] for r in t[name]], default=0) for name, k in key.items()}
+    departments = {d["department_id"] for d in t["departments"]}
+    out = {}
+
+    def add(name, **values):
+        top[name] += 1
+        columns = dict.fromkeys(COLUMNS[name])
+        t[name].append(columns | {key[name]: top[name]} | values)
+        return top[name]
+
+    def remove(name, column, values):
+        gone = [r for r in t[name] if r[column] is not None and r[column] in values]
+        t[name] = [r for r in t[name] if r[column] is None or r[column] not in values]
+        return gone
+
+    def remove_visits(column, value):
+        ids = {v["appointment_id"] for v in remove("appointments", column, {value})}
+        remove("prescriptions", "appointment_id", ids)
+        remove("billing", "appointment_id", ids)
+
+    def too_long(f, **limits):
+        return any(f.get(c) is not None and len(f[c]) > n for c, n in limits.items())
+
+    def decide(kind, f, bad):
+        if kind == "add_patient":
+            if bad or too_long(f, first_name=50, last_name=50, gender=10, phone=15, email=100):
+                return None, "bad_value"
+            if identity(f) is not None and identity(f) in map(identity, t["patients"]):
+                return None, "duplicate_patient"
+            if f["date_of_birth"] is not None and f["date_of_birth"] > TODAY:
+                return None, "future_birth_date"
+            if f["gender"] is not None and f["gender"].lower() not in ("male", "female"):
+                return None, "bad_gender"
+            names = ("first_name", "last_name", "date_of_birth", "gender", "phone", "email", "address")
+            return add("patients", **{c: f[c] for c in names}), None
+        if kind == "add_doctor":
+            if bad or too_long(f, first_name=50, last_name=50, phone=15, email=100, specialization=100):
+                return None, "bad_value"
+            if f["department_id"] is not None and f["department_id"] not in departments:
+                return None, "unknown_department"
+            new = add("doctors", **{c: f[c] for c in ("first_name", "last_name", "phone", "email", "department_id")})
+            if f["specialization"] is not None:
+                add("doctor_specializations", doctor_id=new, specialization=f["specialization"])
+            return new, None
+        if kind == "add_appointment":
+            day, time = f.get("appointment_date"), f.get("appointment_time")
+            if bad or too_long(f, status=20):
+                return None, "bad_value"
+            if f["patient_id"] is not None and f["patient_id"] not in {p["patient_id"] for p in t["patients"]}:
+                return None, "unknown_patient"
+            if f["doctor_id"] is not None and f["doctor_id"] not in {d["doctor_id"] for d in t["doctors"]}:
+                return None, "unknown_doctor"
+            if not_future(day, time):
+                return None, "not_future"
+            if outside(time):
+                return None, "outside_hours"
+            if conflicts(t["appointments"], f["doctor_id"], day, time):
+                return None, "slot_conflict"
+            if norm_status(f["status"]) not in STATUSES:
+                return None, "bad_status"
+            new = max([v["appointment_id"] for v in t["appointments"]], default=0) + 1
+            names = ("patient_id", "doctor_id", "appointment_date", "appointment_time", "reason_for_visit")
+            t["appointments"].append({"appointment_id": new, "status": norm_status(f["status"]), "created_at": NOW}
+                                     | {c: f[c] for c in names})
+            return new, None
+        if kind in ("check_availability", "search"):
+            return None, "bad_value" if bad else None
+        column = {"delete_patient": "patient_id", "delete_doctor": "doctor_id"}.get(kind, "appointment_id")
+        id_ = f.get(column)
+        if bad or kind == "complete_checkout" and too_long(f, medication_name=100, dosage=50, payment_method=20):
+            return id_, "bad_value"
+        name = {"patient_id": "patients", "doctor_id": "doctors"}.get(column, "appointments")
+        row = next((r for r in t[name] if r[column] == id_), None)
+        if id_ is None or row is None:
+            return id_, "not_found"
+        if kind.startswith("delete"):
+            if name != "appointments":
+                remove(name, column, {id_})
+            if name == "doctors":
+                remove("doctor_specializations", column, {id_})
+            remove_visits(column, id_)
+            return id_, None
+        was = (row["status"] or "").lower()
+        new = {"cancel_appointment": "cancelled", "complete_checkout": "completed"}.get(kind) or norm_status(f["status"])
+        if was in ("completed", "cancelled") and (kind != "update_appointment" or new == "cancelled"):
+            return id_, "already_" + was
+        if reason := _visit_rules(row, t["appointments"]):
+            return id_, reason
+        if kind == "complete_checkout":
+            fees = {c: f[c] if f[c] is not None else Decimal("0.00") for c in FEES}
+            if any(r["appointment_id"] == id_ for r in t["prescriptions"]):
+                return id_, "duplicate_prescription"
+            if any(x < 0 for x in fees.values()):
+                return id_, "bad_bill"
+            if any(r["appointment_id"] == id_ for r in t["billing"]):
+                return id_, "duplicate_bill"
+            sub = sum((_r2(x) for x in fees.values() if x > 0), Decimal("0.00"))
+            add("prescriptions", appointment_id=id_, medication_name=f["medication_name"], dosage=f["dosage"], issued_date=TODAY)
+            add("billing", appointment_id=id_, **fees, total_amount=sub + _r2(sub * Decimal("0.05")), payment_status="Paid",
+                payment_method=f["payment_method"] or "Cash", bill_date=NOW)
+        elif new not in STATUSES:
+            return id_, "bad_status"
+        row["status"] = new
+        return id_, None
+
+    for r in sorted(requests, key=lambda r: r["request_seq"]):
+        f, bad = parse(r["kind"], r["body"])
+        out[r["request_seq"]] = (r["kind"], *decide(r["kind"], f, bad))
+    return out, t

@@ -31,6 +31,20 @@ def _has_rows(table: DataFrame, flag: str, asked: DataFrame) -> DataFrame:
             .withColumn(flag, F.lit(True)))
 
 
+def checkout_rows(with_bill: DataFrame, now: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """The prescriptions and bills of accepted checkouts, which have their new ids and ``total``."""
+    new_rx = with_bill.select(
+        "prescription_id", "appointment_id", "medication_name", "dosage",
+        F.lit(None).cast("string").alias("frequency"), F.lit(None).cast("int").alias("duration_days"),
+        F.lit(None).cast("string").alias("notes"), F.lit(now.date()).alias("issued_date"),
+        F.lit(None).cast("long").alias("patient_id"), F.lit(None).cast("long").alias("doctor_id"))
+    new_bills = with_bill.select(
+        "bill_id", "appointment_id", *FEES, F.col("total").alias("total_amount"),
+        F.lit("Paid").alias("payment_status"), "payment_method",
+        X.wall_clock(now).alias("bill_date"), F.lit(None).cast("long").alias("patient_id"))
+    return new_rx, new_bills
+
+
 def checkout(appointments: DataFrame, prescriptions: DataFrame, billing: DataFrame,
              requests: DataFrame, now: dt.datetime, tax_rate: float = 0.05,
              discount_rate: float = 0.0, revalidate: bool = True):
@@ -81,15 +95,7 @@ def checkout(appointments: DataFrame, prescriptions: DataFrame, billing: DataFra
                                       F.col("total").alias("total_amount")), "request_seq", "left")
                .select("request_seq", "appointment_id", "prescription_id", "bill_id", "total_amount",
                        "reject_reason"))
-    new_rx = with_bill.select(
-        "prescription_id", "appointment_id", "medication_name", "dosage",
-        F.lit(None).cast("string").alias("frequency"), F.lit(None).cast("int").alias("duration_days"),
-        F.lit(None).cast("string").alias("notes"), F.lit(now.date()).alias("issued_date"),
-        F.lit(None).cast("long").alias("patient_id"), F.lit(None).cast("long").alias("doctor_id"))
-    new_bills = with_bill.select(
-        "bill_id", "appointment_id", *FEES, F.col("total").alias("total_amount"),
-        F.lit("Paid").alias("payment_status"), "payment_method",
-        X.wall_clock(now).alias("bill_date"), F.lit(None).cast("long").alias("patient_id"))
+    new_rx, new_bills = checkout_rows(with_bill, now)
     done = with_bill.select("appointment_id", F.lit(True).alias("_done"))
     cols = appointments.columns
     updated = (appointments.join(done, "appointment_id", "left")

@@ -1,20 +1,13 @@
-"""Apply a mixed batch of API requests of every kind to the registry.
-
-Each kind is decided by its batch operator, which equals applying that
-kind's requests one by one in ``request_seq`` order.  Kinds run as phases
-in a fixed order that follows an entity's life: registrations, bookings,
-status changes and cancellations (one batch, in arrival order), checkouts,
-then deletions; each phase sees the tables the earlier phases produced, and
-a status change or checkout arriving after its visit's deletion finds no
-visit.  Availability probes and searches
-read the final tables.  Requests of different kinds that touch the same
-entity are therefore ordered by phase, not by arrival; requests of one kind
-keep their arrival order.
-
-Every phase's changed tables are written and read back before the next
-phase, so lineage stays short and a lost executor recomputes one phase.
-The result is one outcome row per request: request_seq, kind, the id the
-request created or named, and reject_reason.
+"""Apply a mixed batch of API requests of every kind to the registry, in order of arrival.
+
+The result equals applying the requests one at a time: a deleted visit frees its
+slot, a deleted patient may register again, and a request may name a row that an
+earlier one made.  See ``wardline.operators.timeline`` for how the requests are
+decided together.
+
+Everything is decided before any table is written, and each table is written once.
+The result is one outcome row per request: request_seq, kind, the id it made or
+named, and reject_reason.
 """
 
 from __future__ import annotations
@@ -25,155 +18,94 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline import schemas
-from wardline.operators import checkout as Co
-from wardline.operators import registration as Rg
-from wardline.operators import removal as Rm
-from wardline.operators import visits as Vi
-from wardline.operators.listings import match_search_terms
-from wardline.operators.reports import doctor_availability
+from wardline.functions import expressions as X
+from wardline.operators.checkout import CHECKOUT_LIMITS, checkout_rows
+from wardline.operators.ranking import assign_ids_together
+from wardline.operators.registration import patient_rows, register_doctors
+from wardline.operators.reports import checkout_totals
+from wardline.operators.timeline import FOREVER, STORED, decide_changes, patient_lives, visit_lives, with_end
 from wardline.plans import params
-from wardline.session import run_dir
+from wardline.session import materialize, run_dir
 from wardline.sources.requests import parse_requests
 from wardline.sources.store import write_table
 from wardline.sources.tables import load_dataset, load_table
 
-OUTCOME_COLUMNS = ("request_seq", "kind", "entity_id", "reject_reason")
-
-# Request kinds the registry accepts.
-KINDS = ("add_doctor", "add_patient", "add_appointment", "update_appointment", "cancel_appointment",
-         "complete_checkout", "delete_appointment", "delete_patient", "delete_doctor",
-         "check_availability", "search")
-
-
-def _outcome(df: DataFrame, kind: str, id_col: str) -> DataFrame:
-    return df.select("request_seq", F.lit(kind).alias("kind"), F.col(id_col).cast("long").alias("entity_id"),
-                     "reject_reason")
-
-
-def _first_valid_seq(reqs: DataFrame, id_col: str, parents: DataFrame) -> DataFrame:
-    """Per stored id, the first valid request naming it (the one a delete accepts)."""
-    return (reqs.filter(F.col("reject_reason").isNull() & F.col(id_col).isNotNull())
-            .join(parents.select(id_col), id_col, "left_semi")
-            .groupBy(id_col).agg(F.min("request_seq").alias("_gone_at")))
-
-
-def _removal_times(tables: dict, of, direct_deletes: bool = True) -> DataFrame:
-    """Per visit, the arrival position of the first delete that removes it.
-
-    Without ``direct_deletes`` only the cascades of patient and doctor
-    deletes count.
-    """
-    visits = tables["appointments"].select("appointment_id", "patient_id", "doctor_id")
-    by_patient = visits.join(_first_valid_seq(of("delete_patient"), "patient_id", tables["patients"]),
-                             "patient_id").select("appointment_id", "_gone_at")
-    by_doctor = visits.join(_first_valid_seq(of("delete_doctor"), "doctor_id", tables["doctors"]),
-                            "doctor_id").select("appointment_id", "_gone_at")
-    times = by_patient.unionByName(by_doctor)
-    if direct_deletes:
-        times = times.unionByName(_first_valid_seq(of("delete_appointment"), "appointment_id", visits))
-    return times.groupBy("appointment_id").agg(F.min("_gone_at").alias("_gone_at"))
-
-
-def apply_requests(spark: SparkSession, ds: dict, requests: DataFrame, folder: str):
-    """Run every phase over ``ds``; returns (outcomes, final tables), all written under ``folder``."""
-    parsed = parse_requests(requests)
-
-    def of(kind):
-        return parsed.filter(F.col("kind") == kind)
-
-    tables = dict(ds)
-    outcomes = []
-
-    def commit(step: str, outcome: DataFrame, changed: dict, kind: str, id_col: str):
-        for name, df in changed.items():
-            path = write_table(df, f"{folder}/{step}", name)
-            tables[name] = spark.read.parquet(path)
-        path = write_table(_outcome(outcome, kind, id_col), f"{folder}/{step}", "outcome", "request_seq")
-        outcomes.append(spark.read.parquet(path))
-
-    out, changed = Rg.register_doctors(tables["doctors"], tables["doctor_specializations"],
-                                          tables["departments"], of("add_doctor"))
-    commit("1_add_doctor", out, changed, "add_doctor", "doctor_id")
-    out, changed = Rg.register_patients(tables["patients"], of("add_patient"), params.NOW)
-    commit("2_add_patient", out, changed, "add_patient", "patient_id")
-    out, changed = Vi.book_appointments_batch(tables["appointments"], tables["patients"], tables["doctors"],
-                                                 of("add_appointment"), params.NOW)
-    commit("3_add_appointment", out, changed, "add_appointment", "appointment_id")
-    # Deletions run after status changes and checkouts, but a request that
-    # arrives after its visit was deleted (directly or with its patient or
-    # doctor) must not find it: such requests name no visit.
-    gone = _removal_times(tables, of)
-    cascaded = _removal_times(tables, of, direct_deletes=False)
-
-    def hide_removed(reqs: DataFrame, removal: DataFrame = gone) -> DataFrame:
-        return (reqs.join(removal, "appointment_id", "left")
-                .withColumn("_named", F.col("appointment_id"))
-                .withColumn("appointment_id", F.when(F.col("request_seq") > F.col("_gone_at"),
-                                                     F.lit(None).cast("long")).otherwise(F.col("appointment_id")))
-                .drop("_gone_at"))
-
-    def named(out: DataFrame, reqs: DataFrame) -> DataFrame:
-        return out.drop("appointment_id").join(
-            reqs.select("request_seq", F.col("_named").alias("appointment_id"), F.col("kind").alias("_kind")),
-            "request_seq")
-
-    # A cancellation is a status change to cancelled under the same rules, so
-    # both kinds run as one batch and keep their mutual arrival order.
-    moves = hide_removed(parsed.filter(F.col("kind").isin("update_appointment", "cancel_appointment"))
-                         .withColumn("status", F.when(F.col("kind") == "cancel_appointment", F.lit("cancelled"))
-                                     .otherwise(F.col("status"))))
-    out, changed = Vi.update_appointment_status(tables["appointments"], moves, params.NOW)
-    out = named(out, moves)
-    for name, df in changed.items():
-        path = write_table(df, f"{folder}/4_status_change", name)
-        tables[name] = spark.read.parquet(path)
-    path = write_table(out.select("request_seq", F.col("_kind").alias("kind"),
-                                  F.col("appointment_id").cast("long").alias("entity_id"), "reject_reason"),
-                       f"{folder}/4_status_change", "outcome", "request_seq")
-    outcomes.append(spark.read.parquet(path))
-    checkouts = hide_removed(of("complete_checkout"))
-    out, changed = Co.checkout(tables["appointments"], tables["prescriptions"], tables["billing"],
-                               checkouts, params.NOW, params.TAX_RATE, params.DISCOUNT_RATE)
-    commit("6_complete_checkout", named(out, checkouts), changed, "complete_checkout", "appointment_id")
-    # A visit deletion arriving after its patient's or doctor's deletion finds nothing.
-    visit_deletes = hide_removed(of("delete_appointment"), cascaded)
-    out, changed = Rm.delete_appointments(tables["appointments"], tables["prescriptions"], tables["billing"],
-                                          visit_deletes)
-    commit("7_delete_appointment", named(out, visit_deletes), changed, "delete_appointment", "appointment_id")
-    out, changed = Rm.delete_patients(tables["patients"], tables["appointments"], tables["prescriptions"],
-                                      tables["billing"], of("delete_patient"))
-    commit("8_delete_patient", out, changed, "delete_patient", "patient_id")
-    out, changed = Rm.delete_doctors(tables["doctors"], tables["doctor_specializations"], tables["appointments"],
-                                     tables["prescriptions"], tables["billing"], of("delete_doctor"))
-    commit("9_delete_doctor", out, changed, "delete_doctor", "doctor_id")
-
-    probes = of("check_availability")
-    answered = doctor_availability(probes.filter(F.col("reject_reason").isNull()), tables["appointments"])
-    availability = probes.join(answered.select("request_seq", "is_available"), "request_seq", "left").select(
-        "request_seq", F.lit("check_availability").alias("kind"), F.col("doctor_id").alias("entity_id"),
-        F.when(F.col("reject_reason").isNotNull(), F.lit("bad_value"))
-        .when(F.col("is_available") == F.lit(False), F.lit("busy")).alias("reject_reason"))
-    searches = of("search")
-    hits = match_search_terms(searches.select("request_seq", "term"), tables["patients"])
-    found = hits.groupBy("request_seq").agg(F.min_by("patient_id", "rank").alias("entity_id"))
-    search_out = searches.join(found, "request_seq", "left").select(
-        "request_seq", F.lit("search").alias("kind"), "entity_id",
-        F.when(F.col("reject_reason").isNotNull(), F.lit("bad_value"))
-        .when(F.col("entity_id").isNull(), F.lit("no_match")).alias("reject_reason"))
-    outcomes += [availability, search_out]
-    others = parsed.filter(~F.col("kind").isin(list(KINDS))).select(
-        "request_seq", "kind", F.lit(None).cast("long").alias("entity_id"),
-        F.lit("unknown_kind").alias("reject_reason"))
-    outcomes.append(others)
+CHANGES = ("update_appointment", "cancel_appointment", "complete_checkout")
+DELETIONS = {"delete_patient": "patient_id", "delete_doctor": "doctor_id", "delete_appointment": "appointment_id"}
+QUESTIONS = ("check_availability", "search")
+
+
+def apply_requests(ds: dict[str, DataFrame], requests: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The outcomes of ``requests`` and the seven tables after them."""
+    parsed = materialize(parse_requests(requests))
+    now, stays = params.NOW, F.col("gone") == FOREVER
+
+    def of(*kinds: str) -> DataFrame:
+        return parsed.where(F.col("kind").isin(*kinds))
+
+    def deletes(kind: str) -> DataFrame:
+        return of(kind).where("reject_reason is null").select(DELETIONS[kind], "request_seq").dropna()
+
+    made, tables = register_doctors(ds["doctors"], ds["doctor_specializations"], ds["departments"], of("add_doctor"))
+    new_doctors = made.where("doctor_id is not null").select("doctor_id", F.col("request_seq").alias("born"))
+    doctors = materialize(with_end(ds["doctors"].select("doctor_id", F.lit(STORED).alias("born")).unionByName(new_doctors),
+                                   deletes("delete_doctor"), "doctor_id"))
+    patients, registrations = patient_lives(ds["patients"], of("add_patient"), deletes("delete_patient"), now)
+    patients, registrations = materialize(patients), materialize(registrations)
+    stored, deleted, bookings, times = visit_lives(ds["appointments"], of("add_appointment"), deletes("delete_appointment"),
+                                                   of(*CHANGES).select("appointment_id"), patients, doctors, now)
+    bookings = materialize(bookings)
+    changes = decide_changes(of(*CHANGES), stored, bookings, times, ds["prescriptions"], ds["billing"], CHECKOUT_LIMITS, now)
+    changes = materialize(changes)
+
+    # Rows whose owner is deleted go; what stays is written with its last status.
+    for name in ("doctors", "doctor_specializations"):
+        tables[name] = tables[name].join(doctors.where(~stays).select("doctor_id"), "doctor_id", "left_anti")
+    new_patients = patient_rows(registrations.where("reason is null"))
+    tables["patients"] = ds["patients"].unionByName(new_patients).join(
+        patients.where(~stays).select("patient_id"), "patient_id", "left_anti")
+    last = (changes.where("reason is null").groupBy("appointment_id", "born")
+            .agg(F.max_by("wanted", "request_seq").alias("last_status")))
+    booked = bookings.where(F.col("reason").isNull() & stays).select(
+        "appointment_id", F.col("request_seq").alias("born"), "patient_id", "doctor_id", "appointment_date", "appointment_time",
+        F.col("new_status").alias("status"), "reason_for_visit", X.wall_clock(now).alias("created_at"))
+    visits = (ds["appointments"].join(deleted, "appointment_id", "left_anti").withColumn("born", F.lit(STORED))
+              .unionByName(booked).join(last, ["appointment_id", "born"], "left"))
+    tables["appointments"] = visits.withColumn("status", F.coalesce("last_status", "status"))
+    paid = checkout_totals(changes.where("kind = 'complete_checkout' and reason is null")
+                           .withColumn("payment_method", F.coalesce("payment_method", F.lit("Cash"))),
+                           params.TAX_RATE, params.DISCOUNT_RATE)
+    paid = assign_ids_together(materialize(paid.drop("prescription_id", "bill_id")), "request_seq", [
+        (ds["prescriptions"], "prescription_id", "prescription_id"), (ds["billing"], "bill_id", "bill_id")])
+    dead = deleted.select("appointment_id").unionByName(
+        bookings.where(F.col("reason").isNull() & ~stays).select("appointment_id")).distinct()
+    for name, rows in zip(("prescriptions", "billing"), checkout_rows(paid.where(stays), now)):
+        tables[name] = ds[name].join(dead, "appointment_id", "left_anti").unionByName(rows)
+    tables = {name: tables.get(name, ds[name]).select(*ds[name].columns) for name in schemas.REGISTRY}
+
+    def outcome(decided: DataFrame, entity: str | None, reason: str = "reason") -> DataFrame:
+        id_ = F.lit(None) if entity is None else F.col(entity)
+        return decided.select("request_seq", "kind", id_.cast("long").alias("entity_id"), F.col(reason).alias("reject_reason"))
+
+    outcomes = [outcome(made.withColumn("kind", F.lit("add_doctor")), "doctor_id", "reject_reason"),
+                outcome(registrations, "patient_id"), outcome(bookings, "appointment_id"), outcome(changes, "appointment_id")]
+    ends = {"delete_patient": patients, "delete_doctor": doctors, "delete_appointment": deleted.unionByName(
+        bookings.where("reason is null").select("appointment_id", "gone"))}
+    for kind, key in DELETIONS.items():
+        hits = ends[kind].where(~stays).select(key, F.col("gone").alias("request_seq")).withColumn("hit", F.lit(True))
+        outcomes.append(outcome(of(kind).join(hits, [key, "request_seq"], "left").withColumn(
+            "reason", F.when(F.col("reject_reason").isNotNull(), "bad_value").when(F.col("hit").isNull(), "not_found")), key))
+    outcomes.append(outcome(of(*QUESTIONS).withColumn(
+        "reason", F.when(F.col("reject_reason").isNotNull(), "bad_value")), None))
+    known = ("add_doctor", "add_patient", "add_appointment", *CHANGES, *DELETIONS, *QUESTIONS)
+    outcomes.append(outcome(parsed.where(~F.col("kind").isin(*known)).withColumn("reason", F.lit("unknown_kind")), None))
     return reduce(DataFrame.unionByName, outcomes), tables
 
 
 def apply_api_requests(spark: SparkSession, root: str) -> DataFrame:
     """Apply all of the dataset's API requests; write the new dataset and the outcomes."""
     folder = run_dir(spark, "apply_api_requests")
-    outcomes, tables = apply_requests(spark, load_dataset(spark, root),
-                                      load_table(spark, root, "api_requests"), folder)
-    for name in schemas.REGISTRY:
-        write_table(tables[name], f"{folder}/dataset", name)
-    path = write_table(outcomes, folder, "outcome", "request_seq")
-    return spark.read.parquet(path)
+    outcomes, tables = apply_requests(load_dataset(spark, root), load_table(spark, root, "api_requests"))
+    for name, table in tables.items():
+        write_table(table, f"{folder}/dataset", name)
+    return spark.read.parquet(write_table(outcomes, folder, "outcome", "request_seq"))
