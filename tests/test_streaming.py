@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import os
 import tempfile
 
 import pyarrow.parquet as pq
 import pytest
 
+from wardline import schemas
 from wardline.operators import latency, visits
 from wardline.sources.requests import parse_requests
 from wardline.sources.tables import load_table
@@ -71,6 +74,25 @@ def test_every_booking_request_in_stored_order_is_decided_once(spark, root):
     assert sorted(r.request_seq for r in read_decisions(spark, table).collect()) == sorted(r.request_seq for r in wanted)
 
 
+def test_late_request_does_not_get_a_taken_slot(spark, sf0001):
+    """Made-up requests, one per micro-batch: a visit, a request weeks later, then late ones for the first day."""
+    patient, doctor = (load_table(spark, sf0001, name).first()[0] for name in ("patients", "doctors"))
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    live, table, checkpoint = (os.path.join(base, name) for name in ("live", "decisions", "checkpoint"))
+    asked = [("2030-03-01", "10:00", 1, None), ("2030-05-01", "10:00", 40, None), ("2030-03-01", "10:10", 2, "slot_conflict"),
+             ("2030-03-01", "11:00", 2, None), ("2030-03-01", "11:20", 1, "slot_conflict"), ("2030-05-01", "09:40", 1, "slot_conflict")]
+    for seq, (day, time, at, _) in enumerate(asked):
+        body = json.dumps({"patient_id": patient, "doctor_id": doctor, "appointment_date": day, "appointment_time": time})
+        row = (seq, "add_appointment", body, dt.datetime(2030, 1, 1) + dt.timedelta(days=at))
+        spark.createDataFrame([row], schemas.API_REQUESTS).coalesce(1).write.mode("append").parquet(live)
+        if seq > 2:
+            run_booking_decisions(spark, live, sf0001, table, checkpoint, max_files_per_trigger=1).awaitTermination()
+    got = {r.request_seq: r.reject_reason for r in read_decisions(spark, table).collect()}
+    assert got == {seq: reason for seq, (*_, reason) in enumerate(asked)}
+    # One version of each day is left of those that one run replaced.
+    assert sum(name.startswith("appointment_date=2030-05") for _, names, _ in os.walk(checkpoint + "-accepted") for name in names) == 1
+
+
 def test_latency_stream_equals_batch_with_restart(spark, root):
     base, live, files = _staged(os.path.join(root, "request_log.parquet"), 3, None)
     table, checkpoint = os.path.join(base, "totals"), os.path.join(base, "checkpoint")

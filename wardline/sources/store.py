@@ -54,11 +54,17 @@ def is_published(spark: SparkSession, path: str) -> bool:
     return files.exists(target)
 
 
-def publish(df: DataFrame, path: str) -> None:
+def list_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a pattern, none if there are none."""
+    target, files = _file_system(spark, pattern)
+    return [found.getPath().toString() for found in files.globStatus(target) or []]
+
+
+def publish(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Write a folder that readers of its parent see only when it is complete."""
     parent, name = path.rsplit("/", 1)
     hidden = f"{parent}/_writing-{name.replace('=', '-')}-{uuid.uuid4().hex}"
-    df.write.parquet(hidden)
+    df.write.parquet(hidden, partitionBy=partition_by)
     source, files = _file_system(df.sparkSession, hidden)
     if not files.rename(source, _file_system(df.sparkSession, path)[0]):
         raise RuntimeError(f"{path} could not be published")
