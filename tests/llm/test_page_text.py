@@ -1,5 +1,8 @@
 """Main text of made-up pages."""
 
+import time
+
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -37,6 +40,36 @@ def test_labels_that_only_resemble_boilerplate():
         assert main_text(page).split("\n") == wanted
 
 
+def test_reader_comments_written_as_articles():
+    said = f"<p>{LONG} says a reader. {LONG}</p>"
+    comments = [f'<ol class="comment-list"><li><article id="div-comment-7" class="comment-body">{said}</article></li></ol>',
+                f'<div class="comments"><article>{said}</article><article>{said}</article></div>',
+                f'<section id="comments"><article>{said}</article></section>', f'<article itemprop="comment">{said}</article>']
+    for part in comments:
+        for page in (f"<article><h1>Title</h1><p>{LONG}</p>{part}</article>", f"<article><h1>Title</h1><p>{LONG}</p></article>{part}",
+                     f"<div class='comments-open'><article><h1>Title</h1><p>{LONG}</p></article></div>{part}"):
+            assert main_text(f"<html><body>{page}</body></html>") == f"Title\n{LONG.strip()}"
+    unlabelled = f"<article><h1>Title</h1><p>{LONG}</p><section><article>{said}</article><article>{said}</article></section></article>"
+    assert main_text(unlabelled) == f"Title\n{LONG.strip()}"
+    wrapped = f"<article><h1>Title</h1><article><p>{LONG * 5}</p></article></article>"
+    assert LONG.strip() in main_text(wrapped)
+
+
+def test_attributes():
+    for attribute in ("title=Bob's", "title='a > b'", 'title="the hidden gem"', 'title = "it\'s" data-x=\'"\'', 'a="b" c=d"e'):
+        assert main_text(f"<p {attribute}>One</p><p>two's</p>") == "One\ntwo's", attribute
+    assert main_text("<p x='>One</p><p>two</p>") == "One\ntwo"
+    assert main_text("<p>One</p><p hidden>two</p><p HIDDEN=''>three</p>") == "One"
+
+
+@pytest.mark.parametrize("part", ["<a ", "<b></i>", "<b><div></div>", "<a href='", '<a href="x>', "<!-- ", "<p><b>", "<li><b>", "</p", "<b><article></article>",
+                                  "<script></script", "<ul><li>", "x = <", "<article>", "<div class='comment'>", "&lt;<i>"])
+def test_broken_markup_is_read_once(part):
+    start = time.process_time()
+    main_text(part * (1_000_000 // len(part)))
+    assert time.process_time() - start < 15
+
+
 def test_odd_pages(spark):
     deep = "<div>" * 20_000 + LONG + "</div>" * 20_000
     rows = [(1, "u", None, 0), (2, None, "", 0), (3, "u", "just text", 0), (3, "u", "just text", 0), (None, "u", "<p>x", 0),

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from html import unescape
 
 import pyarrow as pa
@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 
 from wardline.llm.tables import texts
 
-_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
-_LABEL = re.compile(r"""(?:^|\s)(class|id|role|hidden|aria-hidden|style)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
+_START = re.compile(r"<(?:!--|[!?]|(/?)([a-zA-Z][^\s/>]*))")
+_IN_TAG = re.compile(r"""[>]|=\s*(["']?)""")
+_ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]*))?""")
+_LABELS = {"class", "id", "role", "itemprop"}
 _LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # Elements without an end tag, elements whose content is not markup, elements that start a new block.
@@ -48,109 +50,202 @@ DROPPED_LABELS = {
 # Of these words, those that name parts of articles too; words that may stand beside a name; words that deny it.
 AMBIGUOUS = {"related", "discussion", "notice", "notices", "alert", "banner", "overlay", "widget", "widgets", "search",
              "promotion", "consent", "copyright", "respond", "recommended", "subscription", "notification", "social"}
-FRAMES = {"area", "bar", "block", "body", "box", "button", "buttons", "container", "content", "inner", "item", "items",
+FRAMES = {"area", "bar", "block", "body", "box", "button", "buttons", "container", "content", "div", "inner", "item", "items",
           "link", "links", "list", "post", "posts", "section", "site", "slot", "thread", "unit", "wrap", "wrapper"}
 DENIALS = {"no", "without", "has", "with", "hide", "overflow"}
+# Labels of reader comments and of adverts, which also mark article elements and whatever is inside.
+COMMENTS = {"comment", "comments", "reply", "replies", "disqus"}
+NO_ARTICLES = COMMENTS | {"ad", "ads", "advert", "adverts", "advertisement", "sponsored", "promo"}
 
 # Start tags that end an open element of the same kind, up to the container that bounds them.
 CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
           "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
           "option": ({"option"}, {"select"})}
+# An article inside another is a comment or a teaser if the outer one has text of its own, at least this share of it.
+OWN_SHARE = 0.25
 
 
 class _Node:
     __slots__ = ("tag", "parent", "items", "dropped", "chars", "tags", "link_chars", "link_tags", "density", "total",
-                 "doubtful")
+                 "doubtful", "foreign", "cleared", "inner")
 
     def __init__(self, tag: str, parent: "_Node | None", dropped: bool = False, doubtful: bool = False):
         self.tag, self.parent, self.dropped, self.doubtful = tag, parent, dropped, doubtful
         self.items: list = []
+        # Whether it holds comments or adverts, whether it holds an article, and the articles inside an article.
+        self.foreign, self.cleared = parent.foreign if parent else False, False
+        self.inner: list[_Node] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
 
 
-def _judge(tag: str, attributes: str) -> tuple[str, bool, bool]:
-    """What an element counts as, whether it is dropped, and whether it is dropped if it is mostly links.
+def _judge(tag: str, attributes: str) -> tuple[str, bool, bool, bool]:
+    """What an element counts as, and whether it is dropped, is dropped if it is mostly links, and holds comments or adverts.
 
     Only a label that as a whole names something outside the article drops an
-    element at once.  Ids of headings and sections name their topic and do not count.
+    element at once.  Ids of headings and sections name their topic and do not count,
+    unless they name reader comments.
     """
     if tag in DROPPED:
-        return tag, True, False
-    if not attributes or tag in ("html", "body", "article", "main"):
-        return tag, False, False
+        return tag, True, False, False
+    if not attributes or tag in ("html", "body", "main"):
+        return tag, False, False, False
     kind, doubtful = tag, False
-    for name, value in _LABEL.findall(attributes):
+    for name, value in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), value.strip("\"'")
         if name == "hidden" or name == "aria-hidden" and value == "true":
-            return tag, True, False
+            return tag, True, False, False
         if name == "style":
             if "display:none" in value.replace(" ", "").lower():
-                return tag, True, False
-        elif name != "id" or tag not in HEADINGS and tag != "section":
-            for label in value.split():
-                words = [word.lower() for word in _LABEL_WORD.findall(label)]
-                if not words or words[0] in DENIALS:
-                    continue
-                # An element labelled as a header keeps its headings only, as the header element does.
-                if tag == "div" and words[-1] == "header":
-                    kind = "header"
-                named = DROPPED_LABELS.intersection(words)
-                if named - AMBIGUOUS and named.union(FRAMES).issuperset(words):
-                    return tag, True, False
-                doubtful = doubtful or bool(named)
-    return kind, False, doubtful
+                return tag, True, False, False
+            continue
+        if name not in _LABELS or name == "id" and tag in HEADINGS:
+            continue
+        for label in value.split():
+            words = [word.lower() for word in _LABEL_WORD.findall(label)]
+            if not words or words[0] in DENIALS:
+                continue
+            whole = FRAMES.issuperset(set(words) - DROPPED_LABELS)
+            if whole and not NO_ARTICLES.isdisjoint(words):
+                return tag, True, False, True
+            if tag == "article" or name == "id" and tag == "section":
+                continue
+            # An element labelled as a header keeps its headings only, as the header element does.
+            if tag == "div" and words[-1] == "header":
+                kind = "header"
+            named = DROPPED_LABELS.intersection(words)
+            if named - AMBIGUOUS and whole:
+                return tag, True, False, False
+            doubtful = doubtful or bool(named)
+    return kind, False, doubtful, False
+
+
+class _Open:
+    """The open elements, innermost last, with the depths of each name."""
+
+    def __init__(self, root: _Node):
+        self.path = [("", root)]
+        self.depths: dict[str, list[int]] = {}
+        self.blocks = [0]
+
+    def push(self, tag: str, node: _Node) -> None:
+        self.depths.setdefault(tag, []).append(len(self.path))
+        if tag in BLOCKS and tag != "p":
+            self.blocks.append(len(self.path))
+        self.path.append((tag, node))
+
+    def deepest(self, tags: Iterable[str]) -> int:
+        """The depth of the innermost open element of these names, 0 if there is none."""
+        return max((self.depths[tag][-1] for tag in tags if self.depths.get(tag)), default=0)
+
+    def close(self, depth: int) -> None:
+        """Close the element at ``depth`` and all inside it."""
+        while len(self.path) > depth:
+            tag, _ = self.path.pop()
+            self.depths[tag].pop()
+            if self.blocks[-1] == len(self.path):
+                self.blocks.pop()
+
+    def close_before(self, tag: str) -> None:
+        """Close what a start tag ends: an open paragraph, or an element of the same kind."""
+        if tag in CLOSES:
+            ends, bounds = CLOSES[tag]
+            end, bound = self.deepest(ends), self.deepest(bounds)
+        elif tag in BLOCKS:
+            end, bound = self.deepest(("p",)), self.blocks[-1]
+        else:
+            return
+        if end > bound:
+            self.close(end)
+
+
+def _tag_end(html: str, at: int, unclosed: set[str]) -> int:
+    """Where the tag that is open at ``at`` ends, -1 if it never does.  Only a quote after = starts a quoted value."""
+    while found := _IN_TAG.search(html, at):
+        at = found.end()
+        if found[0] == ">":
+            return at
+        if found[1] and found[1] not in unclosed:
+            end = html.find(found[1], at)
+            if end < 0:
+                unclosed.add(found[1])
+            else:
+                at = end + 1
+    return -1
 
 
 def parse(html: str) -> list[_Node]:
-    """All nodes of a page in document order, the root first; unclosed elements end with their parent."""
+    """All nodes of a page in document order, the root first; unclosed elements end with their parent.
+
+    Every character is read once, however broken the markup is.  A tag that never ends takes the rest of the page.
+    """
     root = _Node("html", None)
-    nodes, node, at, size = [root], root, 0, len(html)
+    nodes, opened, unclosed, at, size = [root], _Open(root), set(), 0, len(html)
     while at < size:
-        found = _MARKUP.search(html, at)
-        text = html[at:found.start()] if found else html[at:]
-        if text:
-            node.items.append(text)
+        found = _START.search(html, at)
+        if text := html[at:found.start()] if found else html[at:]:
+            opened.path[-1][1].items.append(text)
         if not found:
             break
-        at = found.end()
         if found[2] is None:
+            comment = found[0] == "<!--"
+            end = html.find("-->" if comment else ">", found.end())
+            at = size if end < 0 else end + (3 if comment else 1)
             continue
+        at = _tag_end(html, found.end(), unclosed)
+        if at < 0:
+            break
         tag = found[2].lower()
         if found[1]:
-            open_ = node
-            while open_ is not root and open_.tag != tag and not (tag == "div" and open_.tag == "header"):
-                open_ = open_.parent
-            if open_ is not root:
-                node = open_.parent
+            if depth := opened.deepest((tag,)):
+                opened.close(depth)
             continue
         if tag == "html":
             continue
-        if tag in BLOCKS or tag in CLOSES:
-            ends, bounds = CLOSES.get(tag, ({"p"}, BLOCKS - {"p"}))
-            open_ = node
-            while open_ is not root and open_.tag not in ends and open_.tag not in bounds:
-                open_ = open_.parent
-            if open_ is not root and open_.tag in ends:
-                node = open_.parent
+        opened.close_before(tag)
         if tag in RAW:
-            end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
-            at = end.end() if end else size
+            end = re.compile(rf"</{re.escape(tag)}(?=[\s/>])", re.I).search(html, at)
+            at = (html.find(">", end.end()) + 1 or size) if end else size
             continue
-        kind, dropped, doubtful = _judge(tag, found[3])
-        new = _Node(kind, node, dropped, doubtful)
-        if tag in ("article", "main"):
-            above = node
-            while above:
-                above.dropped, above.doubtful = above.dropped and above.tag in DROPPED, False
+        attributes = html[found.end():at - 1]
+        kind, dropped, doubtful, foreign = _judge(tag, attributes)
+        parent = opened.path[-1][1]
+        new = _Node(kind, parent, dropped, doubtful)
+        new.foreign = new.foreign or foreign
+        if tag in ("article", "main") and not new.foreign:
+            # Labels around an article do not drop it.
+            above = parent
+            while above and not above.cleared:
+                above.dropped, above.doubtful, above.cleared = above.dropped and above.tag in DROPPED, False, True
                 above = above.parent
-        node.items.append(new)
+            if tag == "article" and (depth := opened.deepest(("article",))):
+                opened.path[depth][1].inner.append(new)
+        parent.items.append(new)
         nodes.append(new)
-        if tag not in VOID and not found[3].endswith("/"):
-            node = new
+        if tag not in VOID and not attributes.endswith("/"):
+            opened.push(tag, new)
     return nodes
 
 
+def _drop_inner_articles(nodes: list[_Node]) -> None:
+    """Drop the articles inside an article that has text of its own."""
+    if not any(node.inner for node in nodes):
+        return
+    sizes: dict[int, int] = {}
+    for node in reversed(nodes):
+        if node.dropped:
+            continue
+        size = sizes.get(id(node), 0) + sum(len(x) for x in node.items if isinstance(x, str) and not x.isspace())
+        sizes[id(node)] = size
+        if node.parent:
+            sizes[id(node.parent)] = sizes.get(id(node.parent), 0) + size
+    for node in nodes:
+        inner = [sizes.get(id(x), 0) for x in node.inner]
+        if inner and sizes.get(id(node), 0) - sum(inner) >= OWN_SHARE * max(inner):
+            for x in node.inner:
+                x.dropped = True
+
+
 def _measure(nodes: list[_Node]) -> None:
     """Fill in the counts, the composite density and the density sum of every node."""
     for node in reversed(nodes):
@@ -210,6 +305,7 @@ def _article(nodes: list[_Node]) -> _Node:
 def main_text(html: str) -> str:
     """The article of a page: one line per block, white space inside blocks as single spaces."""
     nodes = parse(html)
+    _drop_inner_articles(nodes)
     _measure(nodes)
     top = _article(nodes)
     lines, line, stack = [], [], [iter(top.items)]
