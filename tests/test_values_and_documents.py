@@ -27,6 +27,7 @@ BODIES = [
     ('{"consultation_fee": 99999999.99, "medicine_charges": 99999999.995, "lab_charges": "-1e40"}',
      {("medicine_charges", "too_large"), ("lab_charges", "too_large")}),
     ('{"consultation_fee": "ten", "lab_charges": ""}', {("consultation_fee", "unparsable"), ("lab_charges", "unparsable")}),
+    ('{"phone": "12345678901234567", "phone": "1", "gender": "m", "gender": "12345678901", "doctor_id": 7}', {("gender", "too_long")}),
     ('{}', set()), ('{"patient_id": 5', {(None, "malformed")}), ('[1]', {(None, "malformed")}), ('', {(None, "malformed")}),
 ]
 

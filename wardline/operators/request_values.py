@@ -51,9 +51,12 @@ def check_request_values(requests: DataFrame) -> DataFrame:
     one row, malformed, without a column name.  A string that holds just a number counts
     as that number; nothing is trimmed.
     """
-    parsed = requests.select("request_seq", F.try_parse_json("body").alias("_body"))
-    is_object = F.coalesce(F.schema_of_variant("_body").startswith("OBJECT"), F.lit(False))
     fields = (*TEXT_LENGTHS, *ID_FIELDS, *DATE_FIELDS, *TIME_FIELDS, *AMOUNT_FIELDS)
+    # An object that repeats a name is no variant; of such a name the last value counts.
+    repeating = F.when(F.json_object_keys("body").isNotNull(), F.to_variant_object(
+        F.from_json("body", ", ".join(f"{f} variant" for f in fields))))
+    parsed = requests.select("request_seq", F.coalesce(F.try_parse_json("body"), repeating).alias("_body"))
+    is_object = F.coalesce(F.schema_of_variant("_body").startswith("OBJECT"), F.lit(False))
     broken = F.array(*[F.struct(F.lit(f).alias("column_name"), _rule(f).alias("rule")) for f in fields])
     malformed = F.array(F.struct(F.lit(None).cast("string").alias("column_name"), F.lit("malformed").alias("rule")))
     return (parsed.select("request_seq", F.explode(F.when(is_object, broken).otherwise(malformed)).alias("_found"))

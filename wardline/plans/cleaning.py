@@ -41,11 +41,11 @@ def check_contracts(spark: SparkSession, root: str) -> DataFrame:
     return V.check_contracts(ds, doctor_rows)
 
 
-def quality_audit(spark: SparkSession, root: str) -> DataFrame:
+def quality_audit(spark: SparkSession, root: str, contracts: str = "check_contracts") -> DataFrame:
     """Every data-quality rule over the registry in one violations table.
 
     Writes all violations (audit, table_name, row_id, rule) and returns the
-    counts per audit, table and rule.
+    counts per audit, table and rule.  ``contracts`` names the audit of response contracts.
     """
     ds = load_dataset(spark, root)
     doctor_rows = list_doctors(ds["doctors"], ds["doctor_specializations"], ds["departments"])
@@ -64,7 +64,7 @@ def quality_audit(spark: SparkSession, root: str) -> DataFrame:
         "check_appointment_rules": visits,
         "check_birth_dates": births,
         "find_duplicate_patients": dups,
-        "check_contracts": V.check_contracts(ds, doctor_rows),
+        contracts: V.check_contracts(ds, doctor_rows),
     }
     violations = reduce(DataFrame.unionByName, [
         df.select(F.lit(name).alias("audit"), "table_name", "row_id", "rule") for name, df in audits.items()])
@@ -72,3 +72,8 @@ def quality_audit(spark: SparkSession, root: str) -> DataFrame:
     path = write_table(violations, folder, "violations", "row_id")
     return (spark.read.parquet(path).groupBy("audit", "table_name", "rule")
             .agg(F.count(F.lit(1)).alias("violations")))
+
+
+def quality_audit_fixed(spark: SparkSession, root: str) -> DataFrame:
+    """The quality audit with the response contracts under the name of their fixed rules."""
+    return quality_audit(spark, root, "check_contracts_fixed")

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from wardline import schemas
 from wardline.operators.documents import registry_documents
 from wardline.operators.listings import patient_history
-from wardline.session import run_dir
+from wardline.session import materialize, run_dir
 from wardline.sources import files
+from wardline.sources.csv_records import read_records
 from wardline.sources.generate import generate_dataset as _generate
 from wardline.sources.store import write_table
 from wardline.sources.tables import load_dataset, load_table
@@ -89,7 +90,7 @@ def typed_csv_load(spark: SparkSession, csv_paths: dict, sources: dict | None =
     stored = read_dataset_layout(spark, write_dataset(loaded, folder))
     parts = []
     for name, path in csv_paths.items():
-        raw = spark.read.option("header", "true").option("multiLine", "true").option("escape", '"').csv(path)
+        raw = read_records(spark, path).where("not header")
         parts.append(spark.range(1).select(
             F.lit(name).alias("table_name"),
             raw.select(F.count(F.lit(1)).cast("long")).scalar().alias("csv_rows"),
@@ -98,6 +99,21 @@ def typed_csv_load(spark: SparkSession, csv_paths: dict, sources: dict | None =
     return reduce(DataFrame.unionByName, parts)
 
 
+def load_csv_inferred(spark: SparkSession, csv_paths: dict[str, str]) -> DataFrame:
+    """Load header CSV files that declare no types and write each table in the types found from all its values.
+
+    ``csv_paths`` maps table names to CSV folders.  Returns one row per table and
+    column: table_name, column_name, inferred_type, filled_values.
+    """
+    folder, found = run_dir(spark, "load_csv_inferred"), []
+    for name, path in csv_paths.items():
+        text = files.read_csv_text(spark, path)
+        types = materialize(files.infer_types(text))
+        write_table(files.as_inferred(text, types), folder, name)
+        found.append(types.select(F.lit(name).alias("table_name"), "column_name", "inferred_type", "filled_values"))
+    return reduce(DataFrame.unionByName, found)
+
+
 def reset_dataset(spark: SparkSession, root: str) -> DataFrame:
     """Write a new dataset with the six sized tables emptied and departments kept."""
     ds = load_dataset(spark, root)
