@@ -270,6 +270,8 @@ def _grams(value, k: int):
 
 
 GRAM_SIZE = 3
+# Most short terms that are sent to every task to leave out grams nobody asks for.
+BROADCAST_GRAMS = 100_000
 
 
 def search_index(patients: DataFrame, sizes=range(GRAM_SIZE + 1)) -> tuple[DataFrame, DataFrame]:
@@ -317,6 +319,10 @@ def match_search_terms(terms: DataFrame, patients: DataFrame, per_term: int = 12
     with the full test.  Work grows with candidates, not with terms times
     patients.  Each distinct term is solved once, its top-k by a window with a
     group limit, and then handed to every request that asks for it.
+
+    A term of one or two characters is a gram itself, one that most patients may
+    have.  Every task keeps its own first ``per_term`` patients of each such gram, so
+    what is shuffled does not grow with the number of matches.
     """
     unescaped = F.regexp_replace(F.col("term"), r"\\(.)", "$1")
     wild = F.col("term").rlike(r"(^|[^\\])(\\\\)*[%_]")
@@ -329,6 +335,9 @@ def match_search_terms(terms: DataFrame, patients: DataFrame, per_term: int = 12
     pieces = F.split(F.lower(F.col("term")), r"[%_\\\\]")
     longest = F.aggregate(pieces, F.lit(""), lambda acc, x: F.when(F.length(x) > F.length(acc), x).otherwise(acc))
     t = t.withColumn("_piece", F.when(F.col("_wild"), longest).otherwise(F.col("_needle")))
+    is_gram = ~F.col("_wild") & (F.length("_needle") < GRAM_SIZE)
+    short, t = t.where(is_gram), t.where(~is_gram)
+    order = [F.col("first_name").asc_nulls_last(), F.col("last_name").asc_nulls_last(), F.col("patient_id")]
     k = F.least(F.length("_piece"), F.lit(GRAM_SIZE))
     term_grams = F.flatten(F.array(*[F.when(k == n, _grams(F.col("_piece"), n))
                                      .otherwise(F.array().cast("array<string>")) for n in range(GRAM_SIZE + 1)]))
@@ -348,10 +357,19 @@ def match_search_terms(terms: DataFrame, patients: DataFrame, per_term: int = 12
     matched = (candidates.join(t, ["term", "route"])
                .join(values, ["patient_id", "route"])
                .filter(F.coalesce(test, F.lit(False))))
-    w = Window.partitionBy("term").orderBy(
-        F.col("first_name").asc_nulls_last(), F.col("last_name").asc_nulls_last(), "patient_id")
-    best = matched.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= per_term)
-    return asked.join(best.select("term", "patient_id", "rank"), "term").select(
+    best = matched.withColumn("rank", F.row_number().over(Window.partitionBy("term").orderBy(*order))).filter(
+        F.col("rank") <= per_term).select("term", "patient_id", "rank")
+    for length, asked_grams in short.groupBy(F.length("_needle")).count().collect():
+        starts = F.explode(F.sequence(F.lit(1), F.length("value") - (length - 1)))
+        grams = (values.where(F.length("value") >= length).withColumn("_at", starts)
+                 .withColumn("_needle", F.substring("value", F.col("_at"), F.lit(length))))
+        if asked_grams <= BROADCAST_GRAMS:
+            grams = grams.join(F.broadcast(short.select("route", "_needle").distinct()), ["route", "_needle"], "left_semi")
+        # A gram counts once in a value, where it first stands.
+        firsts = (grams.where(F.position("_needle", "value") == F.col("_at")).withColumn("rank", F.row_number().over(Window.partitionBy("route", "_needle").orderBy(*order)))
+                  .filter(F.col("rank") <= per_term))
+        best = best.unionByName(firsts.join(short, ["route", "_needle"]).select("term", "patient_id", "rank"))
+    return asked.join(best, "term").select(
         "request_seq", "term", "patient_id", "rank")
 
 
