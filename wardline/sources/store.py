@@ -62,11 +62,27 @@ def list_folders(spark: SparkSession, pattern: str) -> list[str]:
 
 def publish(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Write a folder that readers of its parent see only when it is complete."""
-    parent, name = path.rsplit("/", 1)
-    hidden = f"{parent}/_writing-{name.replace('=', '-')}-{uuid.uuid4().hex}"
+    hidden = _hidden(path)
     df.write.parquet(hidden, partitionBy=partition_by)
-    source, files = _file_system(df.sparkSession, hidden)
-    if not files.rename(source, _file_system(df.sparkSession, path)[0]):
+    _show(df.sparkSession, hidden, path)
+
+
+def publish_tables(tables: dict[str, DataFrame], path: str) -> None:
+    """Write tables as a dataset folder, which appears when all of them are complete."""
+    hidden = _hidden(path)
+    for name, df in tables.items():
+        write_table(df, hidden, f"{name}.parquet", schemas.KEY.get(name))
+    _show(df.sparkSession, hidden, path)
+
+
+def _hidden(path: str) -> str:
+    parent, name = path.rsplit("/", 1)
+    return f"{parent}/_writing-{name.replace('=', '-')}-{uuid.uuid4().hex}"
+
+
+def _show(spark: SparkSession, hidden: str, path: str) -> None:
+    source, files = _file_system(spark, hidden)
+    if not files.rename(source, _file_system(spark, path)[0]):
         raise RuntimeError(f"{path} could not be published")
 
 
