@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from wardline.llm.boosting import fit_trees
-from wardline.llm.language import drop_unknown_languages, fit_languages, predict_languages
+from wardline.llm.language import with_known_languages, fit_languages, predict_languages
 from wardline.llm.licences import NOTICES, LicenceModel, find_notices, fit_licences, scan_documents
 from wardline.llm.quality import document_counts, judge_documents, text_counts
 from wardline.llm.tables import read_table
@@ -31,7 +31,7 @@ def test_languages_of_odd_and_no_rows(spark):
     assert len(found) == len(odd_rows())
     lettered = sum(bool(re.search(r"[^\W\d_]", r[1] or "")) for r in odd_rows())
     assert sum(r.lang_pred != "und" for r in found) == lettered
-    kept = drop_unknown_languages(docs, model)
+    kept = with_known_languages(docs, model)
     assert kept.columns == docs.columns and kept.count() == lettered
     assert fit_languages(empty_docs(spark)) is None
     assert predict_languages(empty_docs(spark), model).collect() == []

@@ -13,7 +13,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Nodes hang ever more of their neighbours on the smallest one they know, until
     every component is a star.  The rounds grow with the logarithm of the longest
-    path; each is two aggregates and joins, and its result is checkpointed.
+    path; each is two aggregates and joins, and its result is checkpointed.  The aggregates
+    are stored as well: only then can Spark split the join of a node with very many neighbours.
     """
     def state(df: DataFrame) -> tuple:
         return tuple(df.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
@@ -24,10 +25,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while before[0]:
         # Every node hangs its larger neighbours on the smallest node it knows.
         both = current.unionByName(current.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        smallest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        smallest = materialize(both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m")))
         wide = both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         # Then it hangs itself and its smaller neighbours on the smallest of these.
-        smallest = wide.groupBy("a").agg(F.min("b").alias("m"))
+        wide = materialize(wide)
+        smallest = materialize(wide.groupBy("a").agg(F.min("b").alias("m")))
         moved = F.explode(F.array("a", "b")).alias("a")
         current = materialize(wide.join(smallest, "a").select(moved, F.col("m").alias("b")).where("a <> b").distinct())
         now = state(current)

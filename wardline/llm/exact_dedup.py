@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.llm.tables import ASCII_SPACE, id_key, keep_matching, text_bytes
+from wardline.llm.tables import ASCII_SPACE, id_key, join_groups, keep_matching, text_bytes
 from wardline.session import materialize
 
 # Two primes just below 2^40: a chunk's sum of byte * power stays below 2^63.
@@ -108,7 +108,8 @@ def _groups(rows: DataFrame, key: list[str]) -> DataFrame:
 
 def differing_groups(docs: DataFrame, rows: DataFrame, groups: DataFrame) -> DataFrame:
     """Fingerprints of ``groups`` whose texts are not all equal, by chunkwise comparison."""
-    candidates = rows.join(groups.where("fp_len > 0").select(*KEY), KEY, "left_semi").select("doc_id", *KEY).distinct()
+    candidates = join_groups(rows.select("doc_id", *KEY), groups.where("fp_len > 0").select(*KEY, "size"), "size", KEY)
+    candidates = candidates.where("size is not null").select("doc_id", *KEY).distinct()
     data = F.encode(F.translate("text", ASCII_SPACE.decode(), ""), "utf-8")
     starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.length("data")), F.lit(COMPARE_BYTES))
     return (docs.select(F.col("doc_id").cast("long").alias("text_id"), "text")
@@ -130,13 +131,16 @@ def exact_copies(docs: DataFrame) -> DataFrame:
     rows = materialize(fingerprint_rows(docs))
     groups = materialize(_groups(rows, KEY))
     differing = materialize(differing_groups(docs, rows, groups))
-    same = groups.join(differing, KEY, "left_anti").withColumnsRenamed({"best": "same_best", "size": "same_size"})
-    divided = _groups(rows.join(differing, KEY, "left_semi"), [*KEY, "text_sha256"])
-    best = F.coalesce("same_best", "best")
-    return (rows.join(same, KEY, "left").join(divided, [*KEY, "text_sha256"], "left")
-            .select("doc_id", F.when(best.isNull(), F.col("doc_id")).otherwise(best["doc_id"]).alias("keep_id"),
-                    F.coalesce("same_size", "size", F.lit(1)).cast("long").alias("group_size"),
-                    (best.isNull() | (F.col("row_id") == best["row_id"])).alias("kept"), "text_sha256", "n_chars"))
+    found = join_groups(rows, groups, "size", KEY)
+    if not differing.isEmpty():
+        # Fingerprints that different texts share: their groups go by the text's digest.
+        rest = rows.join(differing, KEY, "left_semi")
+        divided = rest.join(_groups(rest, [*KEY, "text_sha256"]), [*KEY, "text_sha256"], "left")
+        found = found.join(differing, KEY, "left_anti").unionByName(divided)
+    return found.select(
+        "doc_id", F.when(F.col("best").isNull(), F.col("doc_id")).otherwise(F.col("best.doc_id")).alias("keep_id"),
+        F.coalesce("size", F.lit(1)).cast("long").alias("group_size"),
+        (F.col("best").isNull() | (F.col("row_id") == F.col("best.row_id"))).alias("kept"), "text_sha256", "n_chars")
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -137,12 +138,18 @@ def fit_languages(docs: DataFrame, per_language: int = ROWS_PER_LANGUAGE,
     """A model of at most ``per_language`` labelled documents a language and ``most_rows`` in all.
 
     Only rows with a language and outside the held-out third are used.  The sample
-    goes by a hash of the id, so it is the same in every run.
+    goes by a hash of the id, so it is the same in every run.  Languages are thinned to
+    little more than their share before they are sorted, so a frequent one moves few rows.
     """
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("place", "doc_id"))
     usable = (docs.select("doc_id", F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
               .where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & ~held_out()))
-    chosen = (usable.select("lang", "doc_id").withColumn("rank", rank).where(F.col("rank") <= per_language)
+    # Beyond the first most_rows languages no row can enter the sample.
+    sizes = usable.groupBy("lang").agg(F.count("*").alias("size")).orderBy("lang").limit(most_rows)
+    near = (usable.select("lang", "doc_id", place.alias("place")).join(F.broadcast(sizes), "lang")
+            .where(F.col("place") < F.lit(float(1 << 30)) * (1.2 * per_language + 50) / F.col("size")))
+    chosen = (near.withColumn("rank", rank).where(F.col("rank") <= per_language)
               .orderBy("rank", "lang").limit(most_rows).select(F.col("doc_id").alias("_id")).distinct())
     sample = usable.join(F.broadcast(chosen), F.col("doc_id") == F.col("_id"), "left_semi").select("lang", "text")
     found = sample.mapInArrow(_profiles, "lang string, profile binary").where("profile is not null").toArrow()
@@ -185,16 +192,22 @@ def predict_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame
     return slim.mapInArrow(_predictor(model), "doc_id long, held_out boolean, lang_pred string, score double")
 
 
-def drop_unknown_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """The documents whose language is known, columns unchanged; all of them when there is no model."""
+def with_known_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
+    """The documents whose language can be told; where ``lang`` is null it is filled in.
+
+    Columns stay as they are, and so do all documents when there is no model.
+    """
     if model is None:
         return docs
-    at = docs.columns.index("text")
+    at, lang = docs.columns.index("text"), docs.columns.index("lang")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [language for part in range(0, batch.num_rows, PART_ROWS)
                      for language in _languages(model, batch.column(at).slice(part, PART_ROWS))[0]]
+            filled = pc.coalesce(batch.column(lang), pa.array(found, pa.string()).cast(batch.column(lang).type))
+            batch = pa.RecordBatch.from_arrays(
+                [filled if i == lang else column for i, column in enumerate(batch.columns)], schema=batch.schema)
             yield batch.filter(pa.array([language != UNKNOWN for language in found], pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)

@@ -2,7 +2,9 @@
 
 Documents with the same set of five-word shingles are one text with copies.  Texts
 that agree in a band of MinHash values hang together in candidate groups; no pair
-is written out for that.  Inside a group, MinHash values of all pairs are
+is written out for that.  By chance such a group may chain many unrelated texts.  A
+large group is therefore divided by longer bands, in which only texts near the
+threshold agree, before any of its pairs are compared.  Inside a group, MinHash values of all pairs are
 compared a few at a time.  After each step the pairs go whose posterior
 probability of reaching the threshold has fallen below a tolerance; the rest are
 verified on their whole shingle sets.
@@ -27,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.llm.components import connected_components
-from wardline.llm.tables import id_key, keep_matching, text_bytes
+from wardline.llm.tables import id_key, join_groups, keep_matching, text_bytes
 from wardline.llm.tokens import ChunkMemory
 from wardline.session import materialize
 
@@ -38,7 +40,12 @@ HASHES = 192
 BAND_HASHES = 8
 BAND_ROUNDS = 3
 STEP = 16
+# Most texts of a block, and the shingles that a block holds on average at most.
 BLOCK_TEXTS = 400
+BLOCK_SHINGLES = 2_000_000
+# Longer bands that divide groups of more than one block.
+LONG_BAND_HASHES = 12
+LONG_BANDS = 240
 
 _random = np.random.default_rng(20)
 _FACTORS = _random.integers(0, 1 << 31, HASHES).astype(np.uint32) * np.uint32(2) + np.uint32(1)
@@ -46,6 +53,8 @@ _SHIFTS = _random.integers(0, 1 << 32, HASHES, dtype=np.uint64).astype(np.uint32
 # Every round deals the MinHash values into bands anew.
 _BANDS = np.concatenate([_random.permutation(HASHES).reshape(-1, BAND_HASHES) for _ in range(BAND_ROUNDS)])
 _BAND_FACTORS = _random.integers(1, 1 << 62, (len(_BANDS), BAND_HASHES)).astype(np.uint64) * np.uint64(2) + np.uint64(1)
+_LONG_BANDS = np.array([_random.permutation(HASHES)[:LONG_BAND_HASHES] for _ in range(LONG_BANDS)])
+_LONG_FACTORS = _random.integers(1, 1 << 62, _LONG_BANDS.shape).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 _word_hash = ChunkMemory(xxhash.xxh64_intdigest)
 
 
@@ -71,10 +80,10 @@ def minhash(values: np.ndarray) -> np.ndarray:
     return least
 
 
-def band_keys(signature: np.ndarray) -> np.ndarray:
+def band_keys(signature: np.ndarray, bands: np.ndarray = _BANDS, factors: np.ndarray = _BAND_FACTORS) -> np.ndarray:
     """One 64-bit key per band; equal keys make two texts candidates."""
-    mixed = (signature[_BANDS].astype(np.uint64) * _BAND_FACTORS).sum(axis=1)
-    return (mixed ^ (mixed >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + np.arange(len(_BANDS), dtype=np.uint64)
+    mixed = (signature[bands].astype(np.uint64) * factors).sum(axis=1)
+    return (mixed ^ (mixed >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + np.arange(len(bands), dtype=np.uint64)
 
 
 def fewest_matches(threshold: float = THRESHOLD, tolerance: float = TOLERANCE) -> dict[int, int]:
@@ -124,15 +133,16 @@ def similar_pairs(sets: list[np.ndarray], split: int | None = None, threshold: f
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     row = TaskContext.get().partitionId() << 40
     for batch in batches:
-        keys, bands = [], []
+        keys, bands, sizes = [], [], []
         for data in text_bytes(batch.column(1)):
             values = shingles(data)
             keys.append(hashlib.blake2b(values.tobytes(), digest_size=16).digest() if len(values) else None)
             bands.append(band_keys(minhash(values)).view(np.int64) if len(values) else None)
+            sizes.append(len(values))
         yield pa.RecordBatch.from_arrays(
             [pa.array(range(row, row + len(keys)), pa.int64()), batch.column(0), pa.array(keys, pa.binary()),
-             pa.array(bands, pa.list_(pa.int64())), batch.column(2)],
-            names=["row_id", "doc_id", "text_key", "bands", "text_hash"])
+             pa.array(bands, pa.list_(pa.int64())), batch.column(2), pa.array(sizes, pa.int64())],
+            names=["row_id", "doc_id", "text_key", "bands", "text_hash", "shingle_count"])
         row += len(keys)
 
 
@@ -144,6 +154,13 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                                          names=["text_key", "shingles"])
 
 
+def _long_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keys = [band_keys(minhash(np.frombuffer(data, dtype=np.uint64)), _LONG_BANDS, _LONG_FACTORS).view(np.int64)
+                for data in text_bytes(batch.column(1))]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(keys, pa.list_(pa.int64()))], names=["node", "bands"])
+
+
 def _unit_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     names = ["root", "one", "other", "block", "node", "copies", "shingles"]
     for batch in batches:
@@ -198,21 +215,31 @@ def near_copies(docs: DataFrame) -> DataFrame:
     """
     slim = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     rows = materialize(slim.withColumn("text_hash", F.xxhash64("text")).mapInArrow(
-        _texts, "row_id long, doc_id long, text_key binary, bands array<long>, text_hash long"))
+        _texts, "row_id long, doc_id long, text_key binary, bands array<long>, text_hash long, shingle_count long"))
     texts = materialize(rows.where("text_key is not null").groupBy("text_key").agg(
-        F.min("row_id").alias("node"), F.count("*").alias("copies"), F.min("doc_id").alias("text_doc")))
+        F.min("row_id").alias("node"), F.count("*").alias("copies"), F.min("doc_id").alias("text_doc"),
+        F.first("shingle_count").alias("shingle_count")))
     groups = materialize(_candidate_groups(
         rows.join(texts.select("node"), F.col("row_id") == F.col("node"), "left_semi")
         .select(F.col("row_id").alias("node"), "bands")))
-    members = texts.join(groups, "node")
-    blocks = (F.col("size") + BLOCK_TEXTS - 1).cast("long") / BLOCK_TEXTS
-    sized = members.join(groups.groupBy("root").agg(F.count("*").alias("size")), "root").withColumn("blocks", F.floor(blocks))
-    block = F.pmod(F.xxhash64("node"), F.col("blocks"))
-
-    wanted = members.select(F.col("node").alias("row_id")).join(rows.select("row_id", "doc_id"), "row_id")
+    wanted = texts.join(groups, "node").select(F.col("node").alias("row_id")).join(rows.select("row_id", "doc_id"), "row_id")
     wanted = wanted.select(F.col("doc_id").alias("wanted_id")).distinct()
+    # Whole texts of the candidates only, as shingle sets.
     sets = (slim.join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted_id")), "left_semi")
             .mapInArrow(_shingle_sets, "text_key binary, shingles binary").dropDuplicates(["text_key"]))
+
+    size = groups.groupBy("root").agg(F.count("*").alias("size"))
+    large = groups.join(size.where(F.col("size") > BLOCK_TEXTS).select("root"), "root", "left_semi")
+    if not large.isEmpty():
+        finer = large.join(texts.select("node", "text_key"), "node").join(sets, "text_key").select("node", "shingles").mapInArrow(
+            _long_bands, "node long, bands array<long>")
+        groups = materialize(groups.join(large.select("node"), "node", "left_anti").unionByName(
+            _candidate_groups(materialize(finer)).select(*groups.columns)))
+    members = texts.join(groups, "node")
+    sizes = members.groupBy("root").agg(F.greatest(F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum("shingle_count") / BLOCK_SHINGLES))
+                                        .alias("blocks"))
+    sized = members.join(sizes, "root")
+    block = F.pmod(F.xxhash64("node"), F.col("blocks"))
     units = (sized.withColumn("block", block).join(sets, "text_key")
              .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("root", F.least("block", "with").alias("one"), F.greatest("block", "with").alias("other"),
@@ -225,8 +252,10 @@ def near_copies(docs: DataFrame) -> DataFrame:
     texts = (texts.join(classes, "node", "left").join(counts, "node", "left")
              .withColumn("root", F.coalesce("root", "node")))
     names = texts.groupBy("root").agg(F.min("text_doc").alias("class_id"), F.min("node").alias("first_row"))
-    texts = texts.join(names, "root").select("text_key", "class_id", "first_row", "copies", "links", "linked_texts")
-    return rows.select("row_id", "doc_id", "text_key", "text_hash").join(texts, "text_key", "left").select(
+    texts = materialize(texts.join(names, "root").select("text_key", "class_id", "first_row", "copies", "links", "linked_texts"))
+    slim_rows = rows.select("row_id", "doc_id", "text_key", "text_hash")
+    worded = join_groups(slim_rows.where("text_key is not null"), texts, "copies", ["text_key"])
+    return worded.unionByName(slim_rows.where("text_key is null"), allowMissingColumns=True).select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"),
         (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
         F.coalesce("linked_texts", F.lit(0)).alias("n_linked_texts"),
