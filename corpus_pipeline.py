@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.llm.exact_dedup import drop_exact_copies
-from wardline.llm.language import drop_unknown_languages, fit_languages
+from wardline.llm.language import with_known_languages, fit_languages
 from wardline.llm.mixing import mixed_documents
 from wardline.llm.near_copies import drop_near_copies
 from wardline.llm.packing import pack_documents
@@ -18,8 +18,8 @@ from wardline.session import run_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told; texts without letters go."""
-    return drop_unknown_languages(docs, fit_languages(docs))
+    """Documents whose language can be told, each with its language; texts without letters go."""
+    return with_known_languages(docs, fit_languages(docs))
 
 
 def keep_one_of_equal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
