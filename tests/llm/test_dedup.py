@@ -126,12 +126,12 @@ def test_near_copies_equal_all_pairs(spark, monkeypatch, block):
 def test_chained_texts_are_divided_before_pairs_are_compared(spark, monkeypatch):
     """Texts that share a passage agree in bands by chance, which chains most of them; none are similar."""
     monkeypatch.setattr(near_copies, "BLOCK_TEXTS", 20)
-    rows = [(i, sentence(64, 1) + " " + sentence(45, 100 + i)) for i in range(150)]
+    rows = [(i, sentence(68, 1) + " " + sentence(45, 100 + i)) for i in range(300)]
     rows.append((500, rows[0][1].rsplit(" ", 1)[0]))
     docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
     bands = spark.createDataFrame([(i, near_copies.band_keys(near_copies.minhash(near_copies.shingles(text.encode()))).view(np.int64).tolist())
                                    for i, text in rows], "node long, bands array<long>")
-    assert near_copies._candidate_groups(bands).groupBy("root").count().agg({"count": "max"}).first()[0] > 100
+    assert near_copies._candidate_groups(bands).groupBy("root").count().agg({"count": "max"}).first()[0] > 200
     compared, plain = spark.sparkContext.accumulator(0), near_copies._compare
 
     def counted(batches):
@@ -141,8 +141,8 @@ def test_chained_texts_are_divided_before_pairs_are_compared(spark, monkeypatch)
 
     monkeypatch.setattr(near_copies, "_compare", counted)
     assert {r.doc_id for r in near_copies.near_copies(docs).collect() if r.n_links} == {0, 500}
-    # Whole groups would give over 150 texts times 8 blocks.
-    assert 2 <= compared.value < 400
+    # Whole groups would give over 200 texts times 10 blocks.
+    assert 2 <= compared.value < 1000, compared.value
 
 
 def test_near_copies_of_odd_and_no_rows(spark):
