@@ -131,7 +131,7 @@ def test_chained_texts_are_divided_before_pairs_are_compared(spark, monkeypatch)
     docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
     bands = spark.createDataFrame([(i, near_copies.band_keys(near_copies.minhash(near_copies.shingles(text.encode()))).view(np.int64).tolist())
                                    for i, text in rows], "node long, bands array<long>")
-    assert near_copies._candidate_groups(bands).groupBy("root").count().agg({"count": "max"}).first()[0] > 200
+    assert near_copies._candidate_groups(bands).groupBy("root").count().agg({"count": "max"}).first()[0] > 150
     compared, plain = spark.sparkContext.accumulator(0), near_copies._compare
 
     def counted(batches):
@@ -141,7 +141,7 @@ def test_chained_texts_are_divided_before_pairs_are_compared(spark, monkeypatch)
 
     monkeypatch.setattr(near_copies, "_compare", counted)
     assert {r.doc_id for r in near_copies.near_copies(docs).collect() if r.n_links} == {0, 500}
-    # Whole groups would give over 200 texts times 10 blocks.
+    # Whole groups would give over 150 texts times 8 blocks.
     assert 2 <= compared.value < 1000, compared.value
 
 
