@@ -129,9 +129,9 @@ def test_chained_texts_are_divided_before_pairs_are_compared(spark, monkeypatch)
     rows = [(i, sentence(68, 1) + " " + sentence(45, 100 + i)) for i in range(300)]
     rows.append((500, rows[0][1].rsplit(" ", 1)[0]))
     docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
-    bands = spark.createDataFrame([(i, near_copies.band_keys(near_copies.minhash(near_copies.shingles(text.encode()))).view(np.int64).tolist())
-                                   for i, text in rows], "node long, bands array<long>")
-    assert near_copies._candidate_groups(bands).groupBy("root").count().agg({"count": "max"}).first()[0] > 150
+    signatures = spark.createDataFrame([(i, near_copies.minhash(near_copies.shingles(text.encode())).tobytes()) for i, text in rows],
+                                       "node long, signature binary")
+    assert near_copies._candidate_groups(signatures).groupBy("root").count().agg({"count": "max"}).first()[0] > 150
     compared, plain = spark.sparkContext.accumulator(0), near_copies._compare
 
     def counted(batches):

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import partial
 from itertools import groupby
 from math import comb
 
@@ -133,16 +134,16 @@ def similar_pairs(sets: list[np.ndarray], split: int | None = None, threshold: f
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     row = TaskContext.get().partitionId() << 40
     for batch in batches:
-        keys, bands, sizes = [], [], []
+        keys, signatures, sizes = [], [], []
         for data in text_bytes(batch.column(1)):
             values = shingles(data)
             keys.append(hashlib.blake2b(values.tobytes(), digest_size=16).digest() if len(values) else None)
-            bands.append(band_keys(minhash(values)).view(np.int64) if len(values) else None)
+            signatures.append(minhash(values).tobytes() if len(values) else None)
             sizes.append(len(values))
         yield pa.RecordBatch.from_arrays(
             [pa.array(range(row, row + len(keys)), pa.int64()), batch.column(0), pa.array(keys, pa.binary()),
-             pa.array(bands, pa.list_(pa.int64())), batch.column(2), pa.array(sizes, pa.int64())],
-            names=["row_id", "doc_id", "text_key", "bands", "text_hash", "shingle_count"])
+             pa.array(signatures, pa.binary()), batch.column(2), pa.array(sizes, pa.int64())],
+            names=["row_id", "doc_id", "text_key", "signature", "text_hash", "shingle_count"])
         row += len(keys)
 
 
@@ -154,10 +155,11 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                                          names=["text_key", "shingles"])
 
 
-def _long_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _bands(long: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The short or long band keys of each signature."""
+    choice = (_LONG_BANDS, _LONG_FACTORS) if long else (_BANDS, _BAND_FACTORS)
     for batch in batches:
-        keys = [band_keys(minhash(np.frombuffer(data, dtype=np.uint64)), _LONG_BANDS, _LONG_FACTORS).view(np.int64)
-                for data in text_bytes(batch.column(1))]
+        keys = [band_keys(np.frombuffer(data, dtype=np.uint32), *choice).view(np.int64) for data in text_bytes(batch.column(1))]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(keys, pa.list_(pa.int64()))], names=["node", "bands"])
 
 
@@ -195,9 +197,10 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["a", "b", "links", "linked_texts"])
 
 
-def _candidate_groups(texts: DataFrame) -> DataFrame:
-    """(node, root) of texts that hang together by equal bands."""
-    bands = texts.select("node", F.explode("bands").alias("band"))
+def _candidate_groups(texts: DataFrame, long: bool = False) -> DataFrame:
+    """(node, root) of texts (node, signature) that hang together by equal bands."""
+    keys = texts.select("node", "signature").mapInArrow(partial(_bands, long), "node long, bands array<long>")
+    bands = keys.select("node", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
     return connected_components(bands.join(shared.select("band", "least"), "band").select(
         F.col("node").alias("a"), F.col("least").alias("b")))
@@ -215,26 +218,22 @@ def near_copies(docs: DataFrame) -> DataFrame:
     """
     slim = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     rows = materialize(slim.withColumn("text_hash", F.xxhash64("text")).mapInArrow(
-        _texts, "row_id long, doc_id long, text_key binary, bands array<long>, text_hash long, shingle_count long"))
+        _texts, "row_id long, doc_id long, text_key binary, signature binary, text_hash long, shingle_count long"))
     texts = materialize(rows.where("text_key is not null").groupBy("text_key").agg(
         F.min("row_id").alias("node"), F.count("*").alias("copies"), F.min("doc_id").alias("text_doc"),
         F.first("shingle_count").alias("shingle_count")))
-    groups = materialize(_candidate_groups(
-        rows.join(texts.select("node"), F.col("row_id") == F.col("node"), "left_semi")
-        .select(F.col("row_id").alias("node"), "bands")))
+    signatures = rows.select(F.col("row_id").alias("node"), "signature").join(texts.select("node"), "node", "left_semi")
+    groups = materialize(_candidate_groups(signatures))
+    size = groups.groupBy("root").agg(F.count("*").alias("size")).where(F.col("size") > BLOCK_TEXTS)
+    large = materialize(groups.join(size.select("root"), "root", "left_semi").select("node"))
+    if not large.isEmpty():
+        divided = _candidate_groups(signatures.join(large, "node", "left_semi"), long=True)
+        groups = materialize(groups.join(large, "node", "left_anti").unionByName(divided))
     wanted = texts.join(groups, "node").select(F.col("node").alias("row_id")).join(rows.select("row_id", "doc_id"), "row_id")
     wanted = wanted.select(F.col("doc_id").alias("wanted_id")).distinct()
     # Whole texts of the candidates only, as shingle sets.
     sets = (slim.join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted_id")), "left_semi")
             .mapInArrow(_shingle_sets, "text_key binary, shingles binary").dropDuplicates(["text_key"]))
-
-    size = groups.groupBy("root").agg(F.count("*").alias("size"))
-    large = groups.join(size.where(F.col("size") > BLOCK_TEXTS).select("root"), "root", "left_semi")
-    if not large.isEmpty():
-        finer = large.join(texts.select("node", "text_key"), "node").join(sets, "text_key").select("node", "shingles").mapInArrow(
-            _long_bands, "node long, bands array<long>")
-        groups = materialize(groups.join(large.select("node"), "node", "left_anti").unionByName(
-            _candidate_groups(materialize(finer)).select(*groups.columns)))
     members = texts.join(groups, "node")
     sizes = members.groupBy("root").agg(F.greatest(F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum("shingle_count") / BLOCK_SHINGLES))
                                         .alias("blocks"))
