@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from wardline.llm.boosting import fit_trees
 from wardline.llm.language import with_known_languages, fit_languages, predict_languages
-from wardline.llm.licences import NOTICES, LicenceModel, find_notices, fit_licences, scan_documents
+from wardline.llm.licences import LicenceModel, find_notices, fit_licences, scan_documents
 from wardline.llm.quality import document_counts, judge_documents, text_counts
 from wardline.llm.tables import read_table
 
@@ -49,7 +49,7 @@ def test_licence_notices_among_ordinary_text(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = {r.doc_id: r.licences for r in scan_documents(docs, fit_licences(docs)).collect()}
     assert {i: x for i, x in found.items() if x} == {
-        1000: ["MIT"], 1001: ["Apache"], 1002: ["GPL"], 2002: ["Apache", "GPL", "MIT"]}
+        1000: ["MIT"], 1001: ["Apache"], 1002: ["GPL"], 2001: ["unknown"], 2002: ["Apache", "GPL", "MIT"]}
     assert len(found) == len(rows)
 
 
@@ -81,19 +81,44 @@ def test_wrapped_licence_texts():
     assert [f for f, _ in find_notices("\n\n".join(WRAPPED.values()), model)] == list(WRAPPED)
 
 
-def test_every_notice_that_the_model_knows_is_looked_at():
+# Made-up lines for the test, as works declare their licences.
+SHORT_NOTICES = {
+    "SPDX-License-Identifier: MIT": ["MIT"], "MIT License\n\nCopyright (c) 2020": ["MIT"],
+    "Distributed under a BSD-style license": ["BSD"], "Published under GPLv3": ["GPL"],
+    "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby "
+    "granted, provided that the notice appears": ["ISC"],
+    "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+    "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": ["CC"],
+    "Available under CC BY 4.0.": ["CC"], "Shared under CC BY-SA 4.0.": ["CC"], "Licensed under CC BY-NC 4.0.": ["CC"],
+    "Licensed under the Mozilla Public License, Version 2.0.": ["MPL"],
+    "Dual-licensed under MIT and Apache 2.0.": ["Apache", "MIT"],
+    "Released under the Foo License.": ["unknown"], "Licensed under the Eclipse Public License 2.0": ["unknown"],
+    "This work is not licensed under the MIT License": [], "This is no longer\nreleased under the Apache License": [],
+    "He renewed his driving license and bought software.": [], "Er kam mit dem Auto und MIT dem Hund.": []}
+
+
+def test_short_notices_headings_and_denials():
+    model = LicenceModel([sentence(30, i) for i in range(300)])
+    for notice, families in SHORT_NOTICES.items():
+        for page in (notice, f"{sentence(30, 1)}\n{notice}\n{sentence(30, 2)}"):
+            assert sorted(f for f, _ in find_notices(page, model)) == families, page
+
+
+def test_notices_in_phrases_that_the_model_never_saw():
     model = LicenceModel([sentence(30, i) for i in range(300)])
-    wanted = {"Available under CC BY 4.0.": "CC", "Shared under CC BY-SA 4.0.": "CC"}
-    wanted |= {notice: family for family, notices in NOTICES.items() for notice in notices}
-    for notice, family in wanted.items():
-        assert [f for f, _ in find_notices(f"{sentence(30, 1)}\n{notice}\n{sentence(30, 2)}", model)] == [family]
+    verdicts = [(family, [f for f, _ in model.classify(words)] or ["other"]) for words, family in model.held_out]
+    notices = [(family, found) for family, found in verdicts if family != "other"]
+    named = [(family, found) for family, found in verdicts if found != ["other"]]
+    assert len(notices) > 200 and len(verdicts) - len(notices) > 200
+    assert sum(found == [family] for family, found in notices) / len(notices) > 0.9
+    assert sum(found == [family] for family, found in named) / len(named) > 0.95
 
 
 def test_licences_of_odd_and_no_rows(spark):
     model = fit_licences(odd_docs(spark))
     assert all(r.licences == [] and r.certainty is None for r in scan_documents(odd_docs(spark), model).collect())
     assert scan_documents(empty_docs(spark), fit_licences(empty_docs(spark))).collect() == []
-    assert LicenceModel([]).classify("Released under the MIT License.")[0] == "MIT"
+    assert [f for f, _ in find_notices("Released under the MIT License.", LicenceModel([]))] == ["MIT"]
 
 
 def plain_counts(text):

@@ -1,11 +1,12 @@
 """Licence notices in documents, by a trained paragraph classifier.
 
-Logistic regression over hashed word pairs and triples tells licence families from
-each other and from everything else.  It learns from the notices below, whole
-and in parts, against a bounded sample of ordinary paragraphs and against notices
-of rights that name no known licence.  Held-out examples calibrate how certain
-it must be; below that a paragraph is unknown.  A prediction counts only when the
-paragraph also shares enough word triples with the family's own notices.
+Logistic regression over sparse word groups tells licence families from each other,
+from licences outside every family ("unknown") and from ordinary text.  It learns from
+phrases that grant rights under the names of licences, amid passages of ordinary text,
+and from denials ("not licensed under").  Whole phrases are held out to set how certain
+it must be.  A family counts only where the passage also matches one of its templates:
+a name, or half of the word triples of its text.  A notice whose family is not
+confirmed is unknown if its passage speaks of a licence.
 """
 
 from __future__ import annotations
@@ -13,175 +14,230 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardline.llm.licence_notices import AMBIGUOUS, DENIALS, GRANTS, NAMES, OPENINGS, ORDINARY, OTHER_NAMES
 from wardline.llm.tables import texts
 
-PLACES = 4096
-SAMPLE_PARAGRAPHS = 1000
+PLACES = 8192
+SAMPLE_PASSAGES = 1000
+PASSAGE_LENGTH = 250
 LEAST_SHARED = 0.5
-# Words in a window: short notices are lost among many other words, long ones do not fit among few.
-WINDOWS = (20, 60)
-OTHER = "other"
-
-# Standard notices by which works declare their licence.
-NOTICES = {
-    "MIT": ["Released under the MIT License.", "Licensed under the MIT License.",
-            "This project is licensed under the terms of the MIT license.",
-            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-            "associated documentation files, to deal in the Software without restriction."],
-    "Apache": ["Licensed under the Apache License, Version 2.0.", "Released under the Apache License 2.0.",
-               "This project is licensed under the Apache License, Version 2.0.",
-               "You may not use this file except in compliance with the License. You may obtain a copy of the License "
-               "at http://www.apache.org/licenses/LICENSE-2.0"],
-    "GPL": ["This work is licensed under the GNU General Public License, version 3.",
-            "Released under the GNU General Public License, version 2 or later.", "Licensed under the GPL, version 3.",
-            "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-            "General Public License as published by the Free Software Foundation.",
-            "Licensed under the GNU Lesser General Public License."],
-    "BSD": ["Released under the BSD 3-Clause License.", "Licensed under the BSD License.",
-            "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-            "that the following conditions are met."],
-    "CC": ["Licensed under CC BY-NC 4.0.", "Licensed under CC BY 4.0.", "Licensed under CC BY-SA 4.0.",
-           "Released under CC0 1.0.", "This work is licensed under a Creative Commons Attribution 4.0 International "
-           "License.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 License."],
-    "MPL": ["Licensed under the Mozilla Public License, Version 2.0.",
-            "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
-}
-
-# Sentences about rights and licences that name no licence above.
-RIGHTS = ["All rights reserved.", "Copyright of the author.", "He lost his driving license last week.",
-          "The software is licensed under a commercial agreement.", "Released under a new name this year.",
-          "This work is the result of long research.", "Licensed under the terms of the seller.",
-          "Permission is required to copy this page.", "The general public was invited to the version 3 launch."]
+# Share of held-out ordinary passages that may be taken for notices.
+FALSE_NOTICES = 0.005
+LEAST_CERTAINTY = 0.4
+UNKNOWN, OTHER = "unknown", "other"
+FAMILIES = [*NAMES, UNKNOWN, OTHER]
+
+# Words of a passage before and after the place that may belong to a notice, and characters that hold them.
+BEFORE, AFTER = 10, 14
+REACH = 400
+
+# A negation denies this many words after it.
+DENIED_WORDS = 6
+_NEGATIONS = {"not", "never", "cannot", "longer", "isn", "wasn", "aren", "neither", "nor"}
 
 _WORD = re.compile(r"[^\W_]+")
+# A line break ends a passage only next to a blank line or one too long to have been wrapped.
+_PASSAGE_END = re.compile(r"[.!?;]\s+(?=[^\W\d_])|\n\s*\n|(?<=[^\n]{101})\n|\n(?=[^\n]{101})")
 
 
-def word_groups(paragraph: str) -> list[str]:
-    """Word pairs and triples of a paragraph, in lower case."""
-    words = ["", *_WORD.findall(paragraph.lower()), ""]
-    return ([" ".join(words[i:i + 2]) for i in range(len(words) - 1)]
-            + [" ".join(words[i:i + 3]) for i in range(len(words) - 2)])
+def words_of(passage: str) -> list[str]:
+    """The words of a passage in lower case."""
+    return _WORD.findall(passage.lower())
 
 
-def _inner_triples(paragraph: str) -> set[str]:
-    return {g for g in word_groups(paragraph) if g.count(" ") == 2 and g.strip() == g}
+_NAME_WORDS = {family: {tuple(words_of(name)) for name in names} for family, names in NAMES.items()}
+_OPENING_WORDS = {family: [words_of(text) for text in openings] for family, openings in OPENINGS.items()}
+# Where a notice may be: a word about licences, a name, or the start of a licence text.  "mit" is a German word and
+# other short names are words too, so names in capitals count only as such.
+_CAPITALS = sorted({short.group() for names in NAMES.values() for name in names
+                    if (short := re.match(r"[A-Z]{2,}(?:v?\d)?", name))})
+_STARTS = [r"[\W_]+".join(words[:3]) for openings in _OPENING_WORDS.values() for words in openings]
+_ANCHOR = re.compile(r"\b(?:(?i:(?:un)?licen[sc]e|creative\s+commons|apache|" + "|".join(_STARTS) + ")|"
+                     + "|".join(_CAPITALS) + ")")
 
 
-_NOTICE_TRIPLES = {family: [_inner_triples(n) for n in notices] for family, notices in NOTICES.items()}
-_KNOWN_TRIPLES = {tuple(t.split()) for notices in _NOTICE_TRIPLES.values() for notice in notices for t in notice}
+# Words that lead to a name in phrases that grant rights.
+_LEADS = {"and", "or", *(words[-1] for phrase in GRANTS if (words := words_of(phrase.split("{}")[0])))}
+_LICENCE_WORDS = {"license", "licence", "licensed", "licenced"}
 
 
-def shared_part(paragraph: str, family: str) -> float:
-    """The largest part of one of a family's notices, in word triples, that the paragraph holds."""
-    own = _inner_triples(paragraph)
-    return max(len(own & notice) / max(len(notice), 1) for notice in _NOTICE_TRIPLES[family])
+def _triples(words: list[str]) -> set[tuple[str, ...]]:
+    return set(zip(words, words[1:], words[2:]))
 
 
-def _places(paragraph: str) -> np.ndarray:
-    return np.unique([zlib.crc32(g.encode()) % PLACES for g in word_groups(paragraph)])
+def without_template(words: list[str], family: str) -> list[str] | None:
+    """The passage without the family's longest name in it; None if nothing confirms the family.
+
+    Half of the word triples of one of its texts confirm it too, and leave no rest.
+    """
+    names = _NAME_WORDS[family]
+    for size in sorted({len(name) for name in names}, reverse=True):
+        for i in range(len(words) - size + 1):
+            if tuple(words[i:i + size]) in names and (
+                    words[i] not in AMBIGUOUS or size > 1 or len(words) == 1 or words[i - 1:i] and words[i - 1] in _LEADS):
+                return words[:i] + words[i + size:]
+    own = _triples(words)
+    texts_held = (len(own & _triples(text)) >= LEAST_SHARED * len(_triples(text)) for text in _OPENING_WORDS.get(family, []))
+    return [] if any(texts_held) else None
+
+
+def _with_denials(words: list[str]) -> list[str]:
+    """The words of a passage, those soon after a negation marked as denied."""
+    marked, until = [], 0
+    for i, word in enumerate(words):
+        marked.append(word + "-" if i < until else word)
+        if word in _NEGATIONS:
+            until = i + 1 + DENIED_WORDS
+    return marked
+
+
+def _places(words: list[str]) -> np.ndarray:
+    """Places of the single words, pairs and triples of a passage."""
+    words = _with_denials(words)
+    padded = ["", *words, ""]
+    groups = [*words, *map(" ".join, zip(padded, padded[1:])), *map(" ".join, zip(padded, padded[1:], padded[2:]))]
+    return np.unique([zlib.crc32(group.encode()) % PLACES for group in groups])
+
+
+def _made_up_names(draw: np.random.Generator, count: int) -> list[str]:
+    """Names of licences that do not exist."""
+    def word() -> str:
+        return "".join(draw.choice(list("bdfgklmnprstvz")) + draw.choice(list("aeiou")) for _ in range(draw.integers(1, 4)))
+    return [shape.format(word(), word()) for shape, _ in zip(cycle(OTHER_NAMES), range(count))]
+
+
+def _examples(ordinary: list[str], draw: np.random.Generator) -> Iterator[tuple[list[str], str, bool]]:
+    """(words, family, held out) of training passages; all passages of one phrase are on the same side."""
+    around = [words_of(p) for p in ordinary if p.strip()] or [words_of(p) for p in ORDINARY]
+
+    def amid(words: list[str]) -> list[str]:
+        before, after = (around[draw.integers(len(around))] for _ in range(2))
+        return before[:draw.integers(BEFORE)] + words + after[:draw.integers(AFTER)]
+
+    names = NAMES | {UNKNOWN: _made_up_names(draw, 30)}
+    for k, phrase in enumerate(GRANTS + DENIALS):
+        for family, of_family in names.items():
+            for name in draw.permutation(of_family)[:6]:
+                words = words_of(phrase.format(name))
+                label = family if k < len(GRANTS) else OTHER
+                yield words, label, k % 5 == 4
+                if phrase != "{}":
+                    yield amid(words), label, k % 5 == 4
+    for family, openings in _OPENING_WORDS.items():
+        for words in openings * 10:
+            yield amid(words[:draw.integers(len(words) * 2 // 3, len(words) + 1)]), family, False
+    for name in AMBIGUOUS * 15:
+        yield [*amid([])[:3], *amid([name]), *amid([])[:3]], OTHER, False
+    for k, words in enumerate([*map(words_of, ORDINARY), *around]):
+        for _ in range(10 if k < len(ORDINARY) else 1):
+            yield amid(words) if k < len(ORDINARY) else words[:BEFORE + AFTER], OTHER, k % 5 == 4
 
 
 class LicenceModel:
     """Multinomial logistic regression over sparse word groups, with a calibrated lowest certainty."""
 
-    def __init__(self, ordinary: list[str], steps: int = 200, rate: float = 4.0):
-        self.families = [*NOTICES, OTHER]
-        examples = [(p, OTHER) for p in [*ordinary, *RIGHTS * 5]]
-        for family, notices in NOTICES.items():
-            for notice in notices:
-                words = notice.split()
-                parts = [notice, notice.upper(), notice.rstrip("."), " ".join(words[1:]), " ".join(words[:-1])]
-                examples += [(part, family) for part in parts * 4]
-                examples += [(f"{p[:80]} {notice}", family) for p in ordinary[:10]]
+    def __init__(self, ordinary: list[str], steps: int = 150, rate: float = 4.0):
+        examples = list(_examples(ordinary, np.random.default_rng(7)))
+        test = np.array([held_out for _, _, held_out in examples])
         rows = np.zeros((len(examples), PLACES), dtype=np.float32)
-        for i, (paragraph, _) in enumerate(examples):
-            at = _places(paragraph)
+        for i, (words, _, _) in enumerate(examples):
+            at = _places(words)
             rows[i, at] = 1 / np.sqrt(len(at))
-        wanted = np.eye(len(self.families), dtype=np.float32)[[self.families.index(f) for _, f in examples]]
-        share = (1 / wanted.sum(axis=0))[wanted.argmax(axis=1), None] / len(self.families)
-        test = np.arange(len(examples)) % 5 == 4
-        self.weights = np.zeros((PLACES, len(self.families)), dtype=np.float32)
+        labels = np.array([FAMILIES.index(family) for _, family, _ in examples])
+        wanted = np.eye(len(FAMILIES), dtype=np.float32)[labels]
+        known, right = rows[~test], wanted[~test]
+        share = (1 / np.maximum(right.sum(axis=0), 1))[labels[~test], None] / len(FAMILIES)
+        self.weights = np.zeros((PLACES, len(FAMILIES)), dtype=np.float32)
         for _ in range(steps):
-            chance = self._chances(rows[~test])
-            self.weights -= rate * (rows[~test].T @ (share[~test] * (chance - wanted[~test])) + 1e-5 * self.weights)
-        chance = self._chances(rows[test])
-        ordinary_top = chance[wanted[test][:, -1] > 0][:, :-1].max(axis=1)
-        self.least = float(min(0.5, max(0.2, np.quantile(ordinary_top, 0.999))))
-
-    def _chances(self, rows: np.ndarray) -> np.ndarray:
-        score = np.exp(rows @ self.weights * 4)
-        return score / score.sum(axis=1, keepdims=True)
-
-    def classify(self, paragraph: str) -> tuple[str, float] | None:
-        """(family, certainty) of a licence notice; None for anything else."""
-        at = _places(paragraph)
-        score = np.exp(self.weights[at].sum(axis=0) / np.sqrt(len(at)) * 4)
-        chance = score / score.sum()
-        for k in np.argsort(-chance[:-1])[:2]:
-            family = self.families[k]
-            if chance[k] >= self.least and shared_part(paragraph, family) >= LEAST_SHARED:
-                return family, float(chance[k])
-        return None
-
-
-def may_hold_notice(words: list[str]) -> bool:
-    """Whether lower-case words share a triple with any notice; without one, no notice is ever confirmed."""
-    return not _KNOWN_TRIPLES.isdisjoint(zip(words, words[1:], words[2:]))
-
-
-def passages(line_sizes: list[int]) -> Iterator[tuple[int, int]]:
-    """Word ranges of a text that may hold a notice: its lines, then overlapping windows across line breaks."""
-    end = 0
-    for size in line_sizes:
-        end += size
-        if size <= max(WINDOWS):
-            yield end - size, end
-    for size in WINDOWS:
-        for start in range(0, max(1, end - size // 2), size // 2):
-            yield start, min(start + size, end)
+            self.weights -= rate * (known.T @ (share * (self._chances(known @ self.weights) - right)) + 1e-5 * self.weights)
+        chance = self._chances(rows[test] @ self.weights)
+        false = chance[labels[test] == len(FAMILIES) - 1, :-1].max(axis=1)
+        self.least = float(max(LEAST_CERTAINTY, np.quantile(false, 1 - FALSE_NOTICES)))
+        self.held_out = [(words, family) for words, family, held_out in examples if held_out]
+
+    @staticmethod
+    def _chances(scores: np.ndarray) -> np.ndarray:
+        score = np.exp(4 * (scores - scores.max(axis=-1, keepdims=True)))
+        return score / score.sum(axis=-1, keepdims=True)
+
+    def _surest(self, words: list[str]) -> tuple[str, float] | None:
+        at = _places(words)
+        chance = self._chances(self.weights[at].sum(axis=0) / np.sqrt(max(len(at), 1)))
+        k = int(chance.argmax())
+        return (FAMILIES[k], float(chance[k])) if FAMILIES[k] != OTHER and chance[k] >= self.least else None
+
+    def classify(self, words: list[str]) -> list[tuple[str, float]]:
+        """(family or unknown, certainty) of the notices in a passage; nothing for ordinary text.
+
+        A passage may name several families: each name found is taken out and the rest judged again.
+        """
+        found: list[tuple[str, float]] = []
+        while words and (surest := self._surest(words)):
+            family, certainty = surest
+            rest = None if family == UNKNOWN else without_template(words, family)
+            if rest is None:
+                return found or [(UNKNOWN, certainty)] * (not _LICENCE_WORDS.isdisjoint(words))
+            if family not in dict(found):
+                found.append((family, certainty))
+            words = rest
+        return found
+
+
+def passage_at(text: str, place: int) -> tuple[int, int]:
+    """Start and end of the words around a place that belong to its sentence."""
+    first, last = max(0, place - REACH), place + REACH
+    for end in _PASSAGE_END.finditer(text, first, last):
+        if end.start() >= place:
+            last = end.start()
+            break
+        first = min(end.end(), place)
+    before = [word.start() for word in _WORD.finditer(text, first, place)]
+    after = [word.end() for word in _WORD.finditer(text, place, last)]
+    return ([*before, place][-BEFORE - 1:][0], after[:AFTER][-1] if after else place)
 
 
 def find_notices(text: str, model: LicenceModel) -> list[tuple[str, float]]:
-    """(family, certainty) of every notice in a text; what overlaps a notice of its family is the same notice."""
-    text = text.lower()
-    words = _WORD.findall(text)
-    if not may_hold_notice(words):
-        return []
-    found, taken = [], {}
-    for start, end in passages([len(_WORD.findall(line)) for line in text.split("\n")]):
-        passage = words[start:end]
-        if may_hold_notice(passage) and (notice := model.classify(" ".join(passage))):
-            own = taken.setdefault(notice[0], bytearray(len(words)))
-            if not any(own[start:end]):
-                own[start:end] = b"\1" * (end - start)
-                found.append(notice)
-    return found
-
-
-def fit_licences(docs: DataFrame, most_paragraphs: int = SAMPLE_PARAGRAPHS) -> LicenceModel:
-    """A model whose ordinary paragraphs come from at most ``most_paragraphs`` documents, one from each."""
-    first = F.substring(F.element_at(F.split("text", "\n"), 1), 1, 400)
+    """(family, certainty) of every notice in a text, in order; one passage names a family once."""
+    found, ends = [], {}
+    for anchor in _ANCHOR.finditer(text):
+        start, end = passage_at(text, anchor.start())
+        for family, certainty in model.classify(words_of(text[start:end])):
+            if anchor.start() >= ends.get(family, 0):
+                found.append((start, end, family, certainty))
+            ends[family] = max(end, ends.get(family, 0))
+    named = [(start, end) for start, end, family, _ in found if family != UNKNOWN]
+    return [(family, certainty) for start, end, family, certainty in found
+            if family != UNKNOWN or not any(a < end and start < b for a, b in named)]
+
+
+def fit_licences(docs: DataFrame, most_passages: int = SAMPLE_PASSAGES) -> LicenceModel:
+    """A model whose ordinary text is one passage each of at most ``most_passages`` documents.
+
+    Both the documents and the place of the passage in the whole text are drawn by hash.
+    """
     order = F.xxhash64("doc_id", F.length("text"))
     usable = docs.where(F.length("text") > 0)
     # A hash threshold leaves little more than the sample, so the limit moves few rows.
-    share = min(1.0, 2 * most_paragraphs / max(usable.count(), 1))
-    sample = (usable.where(F.pmod(order, F.lit(1 << 30)) < int(share * (1 << 30)))
-              .select(order.alias("order"), first.alias("p"))
-              .where(~F.col("p").rlike("(?i)licen|copyright")).orderBy("order", "p").limit(most_paragraphs))
+    share = min(1.0, 2 * most_passages / max(usable.count(), 1))
+    start = F.pmod(order, F.length("text")).cast("int") + 1
+    sample = (usable.where(F.pmod(F.xxhash64(order), F.lit(1 << 30)) < int(share * (1 << 30)))
+              .select(order.alias("order"), F.substring("text", start, PASSAGE_LENGTH).alias("p"))
+              .where(~F.col("p").rlike("(?i)licen|copyright")).orderBy("order", "p").limit(most_passages))
     return LicenceModel([row.p for row in sample.collect()])
 
 
 def scan_documents(docs: DataFrame, model: LicenceModel) -> DataFrame:
     """One row per document: doc_id, licences, n_notices, certainty.
 
-    ``licences`` are the families of its confirmed notices in alphabetical order,
-    ``certainty`` that of the surest one.  Documents without a notice, null and empty
+    ``licences`` are the families of its notices in alphabetical order, "unknown" for
+    licences outside them, ``certainty`` that of the surest one.  Documents without a notice, null and empty
     texts have an empty list and no certainty; repeated rows stay repeated.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
