@@ -94,7 +94,8 @@ SHORT_NOTICES = {
     "Dual-licensed under MIT and Apache 2.0.": ["Apache", "MIT"],
     "Released under the Foo License.": ["unknown"], "Licensed under the Eclipse Public License 2.0": ["unknown"],
     "This work is not licensed under the MIT License": [], "This is no longer\nreleased under the Apache License": [],
-    "He renewed his driving license and bought software.": [], "Er kam mit dem Auto und MIT dem Hund.": []}
+    "He renewed his driving license and bought software.": [], "Er kam mit dem Auto und MIT dem Hund.": [],
+    "VON!! MIT!! DER!!": []}
 
 
 def test_short_notices_headings_and_denials():

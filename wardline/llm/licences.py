@@ -81,7 +81,7 @@ def without_template(words: list[str], family: str) -> list[str] | None:
     for size in sorted({len(name) for name in names}, reverse=True):
         for i in range(len(words) - size + 1):
             if tuple(words[i:i + size]) in names and (
-                    words[i] not in AMBIGUOUS or size > 1 or len(words) == 1 or words[i - 1:i] and words[i - 1] in _LEADS):
+                    size > 1 or words[i] not in AMBIGUOUS or i > 0 and words[i - 1] in _LEADS):
                 return words[:i] + words[i + size:]
     own = _triples(words)
     texts_held = (len(own & _triples(text)) >= LEAST_SHARED * len(_triples(text)) for text in _OPENING_WORDS.get(family, []))
