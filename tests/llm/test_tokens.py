@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from wardline.llm.chat_digest import digest_windows
 from wardline.llm.chat_windows import CONTROL, escape, format_conversations, read_turns, unescape
 from wardline.llm.packing import pack, pack_documents
-from wardline.llm.token_counts import count_tokens, prefix_counter
+from wardline.llm.token_counts import PrefixCounter, count_tokens, prefix_counter
 from wardline.llm.tokens import text_encoder, tokenizer_path
 
 PIECES = ["a", "'re", "'", "s", " ", "  ", "\n", "\t", "é", "漢", "🙂", "12", "<", "<|endoftext|>", "|>", "word", "!?", " ",
@@ -47,6 +47,22 @@ def test_every_prefix_is_counted(library, parts):
     assert prefix_counter(tokenizer_path()).table(text).tolist() == wanted
 
 
+@pytest.mark.parametrize("text", ["\n\n\x1f", " \u2028\x1c<|endoftext|>", "two \x1d words"])
+def test_separators_that_are_no_white_space(library, text):
+    wanted = [count(library, text[:i]) for i in range(1, len(text) + 1)]
+    assert prefix_counter(tokenizer_path()).table(text).tolist() == wanted
+
+
+def test_totals_come_from_the_prefix_tables(monkeypatch):
+    """Every chunk of a text has its table, whether or not the text must be cut."""
+    counter, seen = PrefixCounter(tokenizer_path()), []
+    fill = counter._word_counts
+    monkeypatch.setattr(counter, "_word_counts", lambda word: seen.append(word) or fill(word))
+    counts, _ = counter.chunk_ends("short text of words")
+    assert seen == [b"short", b" text", b" of", b" words"]
+    assert counts[-1] == counter.table("short text of words")[-1]
+
+
 @pytest.mark.parametrize("text", ["a" + " " * 2_000_000 + "word", "\n" * 1_200_000 + "<|endoftext|> b"])
 def test_very_long_white_space(library, text):
     ids = library.encode(text, add_special_tokens=False).ids

@@ -6,10 +6,10 @@ last token, and that token is the one vocabulary entry ending there that
 stays apart from the token before it.  Across a text the count of a prefix is the
 count at the start of its last chunk plus the count inside that chunk.
 
-The dynamic program therefore runs on two levels: a table of counts at every
-chunk end of a text, and a table for every code point inside a chunk, filled when
-a question falls there.  Totals, "does it fit" and "where must it be cut" are
-lookups in them, without encoding the text again.
+The dynamic program therefore runs on two levels for every text: a table for every
+code point inside each chunk, remembered for chunks that repeat, and from those a table of
+counts at every chunk end.  Totals, "does it fit" and "where must it be cut" are
+lookups in them, without encoding the text.
 """
 
 from __future__ import annotations
@@ -26,10 +26,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.llm.tables import texts
-from wardline.llm.tokens import WORD_PATTERN, ChunkedText, encode_string, load_encoding, tokenizer_path
+from wardline.llm.tokens import WORD_PATTERN, ChunkedText, load_encoding, tokenizer_path
 
 TOKEN_LIMIT = 512
 REMEMBERED_PAIRS = 1_000_000
+REMEMBERED_TABLES = 500_000
+
+# A chunk that is one word for the tokenizer, whatever stands around it.
+_PLAIN_WORD = regex.compile(" ?[A-Za-z]+")
+_SPACE = regex.compile(r"\s")
+_NO_TOKENS = bytes(4)
 
 
 class PrefixCounter:
@@ -43,8 +49,7 @@ class PrefixCounter:
         self._apart: dict[tuple[bytes, bytes], bool] = {}
         self._words = regex.compile(WORD_PATTERN)
         self._special = regex.compile("|".join(map(regex.escape, self._encoding.special_tokens_set)) or r"(?!)")
-        self._tables = ChunkedText(self._chunk_table)
-        self._sizes = ChunkedText(self._chunk_size)
+        self._tables = ChunkedText(self._chunk_table, REMEMBERED_TABLES)
 
     def _special_ids(self) -> set[int]:
         return {self._encoding.encode_single_token(t) for t in self._encoding.special_tokens_set}
@@ -61,27 +66,31 @@ class PrefixCounter:
         """Counts of word[:0], word[:1], ... for a word that the tokenizer merges as one piece.
 
         Exactly one token can end each prefix, so the likeliest is tried first:
-        the one before it, longer by a byte.
+        the one before it, longer by a byte.  Then come the others, from the shortest.
         """
-        counts, starts = [0], [0]
+        counts, lasts, likely = [0], [b""], 0
         tokens, apart = self._tokens, self._apart
         for end in range(1, len(word) + 1):
-            likely = starts[-1]
-            for start in (likely, *range(end - 1, max(-1, end - 1 - self._longest), -1)):
+            start, shorter = likely, end
+            while True:
                 token = word[start:end]
                 if token in tokens:
-                    if start:
-                        pair = (word[starts[start]:start], token)
-                        known = apart.get(pair)
-                        if not (self._stay_apart(pair) if known is None else known):
-                            continue
-                    counts.append(counts[start] + 1)
-                    starts.append(start)
-                    break
+                    if not start:
+                        break
+                    pair = (lasts[start], token)
+                    known = apart.get(pair)
+                    if known or known is None and self._stay_apart(pair):
+                        break
+                start = shorter = shorter - 1
+            counts.append(counts[start] + 1)
+            lasts.append(token)
+            likely = start
         return counts
 
     def _chunk_table(self, chunk: str) -> bytes:
         """32-bit counts of every non-empty prefix, by code point."""
+        if _PLAIN_WORD.fullmatch(chunk):
+            return array("i", self._word_counts(chunk.encode())[1:]).tobytes()
         if "<" not in chunk:
             return array("i", self._plain_table(chunk)).tobytes()
         table, at, before = array("i"), 0, 0
@@ -108,8 +117,8 @@ class PrefixCounter:
                     size += len(char.encode())
                     counts.append(by_byte[size])
             after = before + counts[-1]
-            if word[0].isspace():
-                if at == 0 or not chunk[at - 1].isspace():
+            if _SPACE.match(word):
+                if at == 0 or not _SPACE.match(chunk, at - 1):
                     run_start, run_before = at, before
                 elif at > run_start:
                     # A prefix that ends inside a run of white space takes the run so far as one word.
@@ -130,14 +139,12 @@ class PrefixCounter:
         totals = counts[np.cumsum(sizes) - 1]
         return counts + np.repeat(np.cumsum(totals) - totals, sizes).astype(np.int32)
 
-    def _chunk_size(self, chunk: str) -> int:
-        """Tokens and code points of a chunk, in the upper and lower half of one number."""
-        return len(encode_string(self._encoding, chunk)) << 32 | len(chunk)
-
     def chunk_ends(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """Token counts and code points from the start of a text to each chunk end."""
-        sizes = np.array(self._sizes.values(text), dtype=np.int64)
-        return np.cumsum(sizes >> 32), np.cumsum(sizes & 0xFFFFFFFF)
+        """Token counts and code points from the start of a text to each chunk end, from the chunks' tables."""
+        parts = self._tables.values(text)
+        counts = np.frombuffer(b"".join([part[-4:] or _NO_TOKENS for part in parts]), dtype=np.int32)
+        lengths = np.fromiter(map(len, parts), dtype=np.int64, count=len(parts)) // 4
+        return np.cumsum(counts, dtype=np.int64), np.cumsum(lengths)
 
     def longest_prefix(self, text: str, limit: int, ends: tuple[np.ndarray, np.ndarray]) -> int:
         """Code points of the longest prefix with at most ``limit`` tokens."""

@@ -38,14 +38,15 @@ def tokenizer_path(folder: str | None = None, name: str = TOKENIZER_FILE) -> str
 class ChunkMemory(dict):
     """A value for each chunk of text, computed when first asked for; long chunks are not kept."""
 
-    def __init__(self, compute):
+    def __init__(self, compute, size: int = REMEMBERED_CHUNKS):
         super().__init__()
         self.compute = compute
+        self.size = size
 
     def __missing__(self, chunk: str):
         value = self.compute(chunk)
         if len(chunk) <= REMEMBERED_LENGTH:
-            if len(self) >= REMEMBERED_CHUNKS:
+            if len(self) >= self.size:
                 self.clear()
             self[chunk] = value
         return value
@@ -58,10 +59,10 @@ class ChunkedText:
     before it.  Texts with runs of white space are cut only outside the runs.
     """
 
-    def __init__(self, compute):
+    def __init__(self, compute, remembered: int = REMEMBERED_CHUNKS):
         self._compute = compute
-        self._simple = ChunkMemory(lambda chunk: compute(chunk if chunk[:1] == "\n" else " " + chunk))
-        self._spaced = ChunkMemory(lambda chunk: compute(" " + chunk))
+        self._simple = ChunkMemory(lambda chunk: compute(chunk if chunk[:1] == "\n" else " " + chunk), remembered)
+        self._spaced = ChunkMemory(lambda chunk: compute(" " + chunk), remembered)
 
     def values(self, text: str) -> list:
         """The values of a text's chunks, in order."""
