@@ -142,3 +142,16 @@ def test_dense_ids_follow_request_order(spark):
     new_rows = spark.range(100, 160).select(F.col("id").alias("request_seq"))
     out = assign_ids(existing, "patient_id", new_rows, "request_seq").orderBy("request_seq").collect()
     assert [r.patient_id for r in out] == list(range(10, 70))
+
+
+def test_shared_keys_are_found_over_many_tasks(spark, monkeypatch):
+    """Every task gets a bounded number of rows, and every member of a shared key is listed."""
+    monkeypatch.setattr(validation, "ROWS_PER_TASK", 10)
+    ids = [*range(100), 7, 7, 8]
+    bills = spark.createDataFrame([(i, n // 2 if n < 6 else None) for n, i in enumerate(ids)],
+                                  "bill_id long, appointment_id long")
+    ds = {name: spark.createDataFrame([], schema) for name, schema in schemas.REGISTRY.items()} | {"billing": bills}
+    found = validation.check_unique_keys(ds)
+    assert sorted((r.rule, r.row_id) for r in found.collect()) == (
+        [("primary_key", i) for i in (7, 7, 7, 8, 8)] + [("unique_appointment_id", i) for i in range(6)])
+    assert found.rdd.getNumPartitions() > 20

@@ -75,15 +75,20 @@ UNIQUE_KEYS = (
 )
 
 
-def _shared(df: DataFrame, table: str, cols, rule: str, nulls_violate: bool) -> DataFrame:
-    key = schemas.KEY[table]
-    cols = list(cols)
+# Rows of one table that one task sorts by key.
+ROWS_PER_TASK = 1_000_000
+
+
+def _shared(df: DataFrame, table: str, cols, rule: str, nulls_violate: bool, tasks: int) -> DataFrame:
+    row_id = F.col(schemas.KEY[table]).alias("row_id")
+    keys = [F.col(c).alias(f"_key{i}") for i, c in enumerate(cols)]
+    names = [f"_key{i}" for i in range(len(keys))]
     complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
-    dup_keys = (df.filter(complete).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-                .filter(F.col("_n") > 1).drop("_n"))
-    shared = df.filter(complete).join(dup_keys, cols, "left_semi").select(F.col(key).alias("row_id"))
+    members = F.count(F.lit(1)).over(Window.partitionBy(*names))
+    shared = (df.filter(complete).select(row_id, *keys).repartition(tasks, *names)
+              .withColumn("_n", members).filter(F.col("_n") > 1).select("row_id"))
     if nulls_violate:
-        shared = shared.unionByName(df.filter(~complete).select(F.col(key).alias("row_id")))
+        shared = shared.unionByName(df.filter(~complete).select(row_id))
     return shared.select(F.lit(table).alias("table_name"), "row_id", F.lit(rule).alias("rule"))
 
 
@@ -91,11 +96,12 @@ def check_unique_keys(ds: dict) -> DataFrame:
     """Rows whose primary key is NULL or shared, and rows sharing a unique key.
 
     A unique key with a NULL part never collides.  Every member of a shared
-    value is listed.  Duplicate keys are found with one aggregate per key,
-    then the members are picked with a semi join.
+    value is listed.  Rows are dealt by key over as many tasks as the table needs,
+    so the memory of a task does not grow with the table.
     """
-    parts = [_shared(ds[t], t, [schemas.KEY[t]], "primary_key", True) for t in schemas.REGISTRY]
-    parts += [_shared(ds[t], t, cols, "unique_" + "_".join(cols), False) for t, cols in UNIQUE_KEYS]
+    tasks = {t: ds[t].count() // ROWS_PER_TASK + 1 for t in schemas.REGISTRY}
+    parts = [_shared(ds[t], t, [schemas.KEY[t]], "primary_key", True, tasks[t]) for t in schemas.REGISTRY]
+    parts += [_shared(ds[t], t, cols, "unique_" + "_".join(cols), False, tasks[t]) for t, cols in UNIQUE_KEYS]
     return reduce(DataFrame.unionByName, parts)
 
 
