@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 import os
+from operator import itemgetter
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from wardline.operators.documents import registry_documents
 from wardline.operators.renumbering import renumber_registry
 from wardline.operators.request_values import check_request_values
 from wardline.operators.validation import EMAIL_PATTERN
+from wardline.plans import datasets
 from wardline.sources.tables import load_dataset
 
 # Made-up request bodies, some of them deliberately damaged, and the faults they hold.
@@ -65,6 +68,17 @@ def test_documents_hold_every_row_and_the_ids_of_their_visit(spark, data_root):
             assert document.get("phone_number") == wanted.get("phone")
 
 
+def test_written_collections_are_compressed_lines(spark, data_root, tmp_path, monkeypatch):
+    monkeypatch.setattr(datasets, "run_dir", lambda *_: str(tmp_path / "documents"))
+    documents = datasets.migrate_to_documents(spark, os.path.join(data_root, "odd")).where("collection = 'patients'")
+    lines = []
+    for path in (tmp_path / "documents" / "collection=patients").glob("part-*"):
+        with gzip.open(path, "rt", encoding="utf-8", newline="\n") as file:
+            lines += [json.loads(line) for line in file]
+    key = itemgetter("patient_id")
+    assert sorted(lines, key=key) == sorted([json.loads(r.document) for r in documents.collect()], key=key)
+
+
 def test_renumbering_keeps_pairs_and_refuses_collisions(spark, data_root):
     ds = load_dataset(spark, os.path.join(data_root, "odd"))
     mapping = ds["doctors"].select(F.lit("doctors").alias("table_name"), F.col("doctor_id").alias("old_id"),

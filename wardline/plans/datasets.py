@@ -142,14 +142,14 @@ def generate_dataset(spark: SparkSession, root: str) -> DataFrame:
 
 
 def migrate_to_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Write every registry table as a collection of JSON documents, one per line; return the documents.
+    """Write every registry table as a collection of JSON documents, one per line, compressed; return the documents.
 
     Fails when a written collection has another number of documents than its table has rows.
     """
     ds = load_dataset(spark, root)
     documents = registry_documents(ds)
     folder = run_dir(spark, "migrate_to_documents")
-    documents.select("collection", "document").write.partitionBy("collection").text(folder)
+    documents.select("collection", "document").write.partitionBy("collection").text(folder, compression="gzip")
     written = {r["collection"]: r["count"] for r in spark.read.text(folder).groupBy("collection").count().collect()}
     for name, table in ds.items():
         if written.get(name, 0) != table.count():
