@@ -155,3 +155,16 @@ def test_shared_keys_are_found_over_many_tasks(spark, monkeypatch):
     assert sorted((r.rule, r.row_id) for r in found.collect()) == (
         [("primary_key", i) for i in (7, 7, 7, 8, 8)] + [("unique_appointment_id", i) for i in range(6)])
     assert found.rdd.getNumPartitions() > 20
+
+
+def test_slot_conflicts_are_found_over_many_tasks(spark, monkeypatch):
+    """Visits are dealt by doctor and day, and a missing part never conflicts."""
+    monkeypatch.setattr(validation, "ROWS_PER_TASK", 1)
+    times = [(1, DAY, "10:00:00"), (1, DAY, "10:29:59"), (1, DAY, "10:59:59"), (2, DAY, "11:00:00"), (2, DAY, "11:00:00"),
+             (None, DAY, "10:00:00"), (None, DAY, "10:00:00"), (3, None, "10:00:00"), (3, None, "10:00:00"),
+             (4, DAY, None), (4, DAY, None), (4, DAY, "12:00:00")]
+    stored = _visits(spark, [(doctor, day, time, "scheduled") for doctor, day, time in times])
+    flags = validation.appointment_rule_flags(stored, NOW)
+    assert sorted(r.appointment_id for r in flags.where("slot_conflict").collect()) == [1, 2, 4, 5]
+    assert flags.count() == len(times) < flags.rdd.getNumPartitions()
+    assert [r.slot_conflict for r in validation.appointment_rule_flags(stored, NOW, stored.select("appointment_id").limit(1)).collect()] == [True]

@@ -184,23 +184,26 @@ def appointment_rule_flags(appointments: DataFrame, now: dt.datetime,
                            only: DataFrame | None = None) -> DataFrame:
     """``appointment_id`` with the three stored-visit rule flags.
 
-    With ``only`` (a frame of appointment_id), flags are computed for those
-    appointments alone, and only the visits of their doctor-days are read
-    for the slot rule.
+    With ``only`` (a frame of appointment_id), flags are given for those appointments alone.
+
+    The visit closest to another one of its doctor and day stands next to it in order of
+    time, so one sort finds every slot conflict.  Visits are dealt over as many tasks
+    as the table needs, so the memory of a task does not grow with the table.
     """
-    visits = appointments.select("appointment_id", "doctor_id", "appointment_date",
-                                 X.time_seconds("appointment_time").alias("_secs"))
-    others = visits
-    if only is not None:
-        visits = visits.join(only.select("appointment_id").distinct(), "appointment_id", "left_semi")
-        days = visits.select("doctor_id", "appointment_date").distinct()
-        others = others.join(days, ["doctor_id", "appointment_date"], "left_semi")
-    flagged = with_slot_conflict(visits, others)
-    return flagged.select(
+    days = ["doctor_id", "appointment_date"]
+    visits = (appointments.select("appointment_id", *days, X.time_seconds("appointment_time").alias("_secs"))
+              .repartition(appointments.count() // ROWS_PER_TASK + 1, *days))
+    day = Window.partitionBy(*days).orderBy("_secs")
+    secs = F.col("_secs")
+    near = ((secs - F.lag(secs).over(day) < X.SLOT_GAP_SECONDS)
+            | (F.lead(secs).over(day) - secs < X.SLOT_GAP_SECONDS))
+    complete = F.col("doctor_id").isNotNull() & F.col("appointment_date").isNotNull()
+    flags = visits.select(
         "appointment_id",
         F.coalesce(X.slot_at_or_before("appointment_date", "_secs", now), F.lit(False)).alias("not_future"),
         F.coalesce(X.outside_hours("_secs"), F.lit(False)).alias("outside_hours"),
-        "slot_conflict")
+        F.coalesce(complete & near, F.lit(False)).alias("slot_conflict"))
+    return flags if only is None else flags.join(only.distinct(), "appointment_id", "left_semi")
 
 
 def check_appointment_rules(appointments: DataFrame, now: dt.datetime) -> DataFrame:
