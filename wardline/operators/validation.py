@@ -2,9 +2,9 @@
 
 Row triggers and constraints of an operational database, recast as audits:
 each returns one row per violation.  Slot rules compare visits of one
-doctor and day without emitting pairs: visits are summarised per 30-minute
-bucket of the day (count, earliest and latest second), and a visit only has
-to look at its own bucket and the two neighbours.
+doctor and day without emitting pairs: a stored visit looks at its neighbours
+in order of time, and a requested one at the stored visits' summary (count,
+earliest and latest second) of its own 30 minutes of the day and those beside them.
 """
 
 from __future__ import annotations
