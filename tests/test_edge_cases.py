@@ -168,3 +168,14 @@ def test_slot_conflicts_are_found_over_many_tasks(spark, monkeypatch):
     assert sorted(r.appointment_id for r in flags.where("slot_conflict").collect()) == [1, 2, 4, 5]
     assert flags.count() == len(times) < flags.rdd.getNumPartitions()
     assert [r.slot_conflict for r in validation.appointment_rule_flags(stored, NOW, stored.select("appointment_id").limit(1)).collect()] == [True]
+
+
+def test_contract_violations_are_found_over_many_tasks(spark, monkeypatch):
+    """Violations are dealt by row, and one found several times is listed once."""
+    monkeypatch.setattr(validation, "ROWS_PER_TASK", 1)
+    ds = {name: spark.createDataFrame([], schema) for name, schema in schemas.REGISTRY.items()}
+    ds["appointments"] = _visits(spark, [(7, DAY, "10:00:00", "unknown")] * 30).union(_visits(spark, [(7, DAY, "10:00:00", "unknown")]))
+    found = validation.check_contracts(ds, ds["doctors"].withColumn("specialization", F.lit("Surgery")))
+    assert sorted((r.rule, r.row_id) for r in found.collect()) == sorted(
+        (rule, i) for rule in ("enum_status", "required_created_at") for i in range(1, 31))
+    assert found.rdd.getNumPartitions() == 32

@@ -318,10 +318,12 @@ def check_contracts(ds: dict, doctor_rows: DataFrame) -> DataFrame:
 
     ``doctor_rows`` is the doctor listing shape (doctor columns with
     specialization); a doctor breaking a rule on
-    several specialization rows is listed once.
+    several specialization rows is listed once.  Violations are dealt by row over as many
+    tasks as the tables need, so the memory of a task does not grow with the tables.
     """
+    tasks = sum(ds[table].count() for table in CONTRACTS) // ROWS_PER_TASK + 1
     parts = []
     for table, spec in CONTRACTS.items():
         df = doctor_rows if table == "doctors" else ds[table]
         parts.append(_explode_rules(df, table, contract_rules(spec)))
-    return reduce(DataFrame.unionByName, parts).distinct()
+    return reduce(DataFrame.unionByName, parts).repartition(tasks, "table_name", "row_id").distinct()
