@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wardline import schemas
-from wardline.operators import latest, registration, reports, validation, visits
+from wardline.operators import dedup, latest, registration, reports, validation, visits
 from wardline.sources.requests import parse_requests
 
 NOW = dt.datetime(2024, 1, 15, 12, 0, 0)
@@ -179,3 +179,12 @@ def test_contract_violations_are_found_over_many_tasks(spark, monkeypatch):
     assert sorted((r.rule, r.row_id) for r in found.collect()) == sorted(
         (rule, i) for rule in ("enum_status", "required_created_at") for i in range(1, 31))
     assert found.rdd.getNumPartitions() == 32
+
+
+def test_repeated_rows_are_found_over_many_tasks(spark, monkeypatch):
+    """The ids of a large table are compared in many tasks, and the lowest id of every key stays."""
+    monkeypatch.setattr(dedup, "ROWS_PER_TASK", 1)
+    bills = spark.createDataFrame([(i, i // 3 if i < 30 else None) for i in range(40)], "bill_id long, appointment_id long")
+    extras = dedup._extras(bills, ["appointment_id"], "bill_id", False, bills.count())
+    assert sorted(r.bill_id for r in extras.collect()) == [i for i in range(30) if i % 3]
+    assert extras.rdd.getNumPartitions() == 41

@@ -16,19 +16,24 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardline.operators.validation import ROWS_PER_TASK
 
-def _extras(df: DataFrame, keys: list, id_col: str, null_keys_group: bool) -> DataFrame:
-    """Ids of rows that are not the lowest id of their key.
+
+def _extras(df: DataFrame, keys: list, id_col: str, null_keys_group: bool, rows: int) -> DataFrame:
+    """Ids of rows that are not the lowest id of their key, among at most ``rows`` rows.
 
     Grouping puts NULL keys in one group; without ``null_keys_group`` rows
-    with a NULL key part are left out (each is its own value).
+    with a NULL key part are left out (each is its own value).  Ids are compared in as
+    many tasks as the table needs, so the memory of a task does not grow with the table.
     """
     source = df
     if not null_keys_group:
         for k in keys:
             source = source.filter(F.col(k).isNotNull())
     lowest = source.groupBy(*keys).agg(F.min(id_col).alias(id_col))
-    return source.select(id_col).join(lowest, id_col, "left_anti")
+    tasks = rows // ROWS_PER_TASK + 1
+    return (source.select(id_col).repartition(tasks, id_col)
+            .join(lowest.select(id_col).repartition(tasks, id_col), id_col, "left_anti"))
 
 
 def _removed(table: str, ids: DataFrame, id_col: str, reason: str) -> DataFrame:
@@ -40,7 +45,7 @@ def deduplicate(ds: dict):
     """``(removed, cleaned)``: removed rows (table_name, row_id, reason) and the cleaned tables."""
     doctors, specs = ds["doctors"], ds["doctor_specializations"]
     visits, rx, bills = ds["appointments"], ds["prescriptions"], ds["billing"]
-    dup_doctors = _extras(doctors, ["license_number"], "doctor_id", False)
+    dup_doctors = _extras(doctors, ["license_number"], "doctor_id", False, doctors.count())
     cascade_specs = specs.join(dup_doctors, "doctor_id", "left_semi").select("id")
     cascade_visits = visits.join(dup_doctors, "doctor_id", "left_semi").select("appointment_id")
     cascade_rx = rx.join(cascade_visits, "appointment_id", "left_semi").select("prescription_id")
@@ -50,9 +55,9 @@ def deduplicate(ds: dict):
     visits1 = visits.join(cascade_visits, "appointment_id", "left_anti")
     rx1 = rx.join(cascade_rx, "prescription_id", "left_anti")
     bills1 = bills.join(cascade_bills, "bill_id", "left_anti")
-    dup_bills = _extras(bills1, ["appointment_id"], "bill_id", False)
-    dup_rx = _extras(rx1, ["appointment_id"], "prescription_id", False)
-    dup_specs = _extras(specs1, ["doctor_id", "specialization"], "id", True)
+    dup_bills = _extras(bills1, ["appointment_id"], "bill_id", False, bills.count())
+    dup_rx = _extras(rx1, ["appointment_id"], "prescription_id", False, rx.count())
+    dup_specs = _extras(specs1, ["doctor_id", "specialization"], "id", True, specs.count())
     removed = reduce(DataFrame.unionByName, [
         _removed("doctors", dup_doctors, "doctor_id", "duplicate"),
         _removed("doctor_specializations", cascade_specs, "id", "cascade"),
