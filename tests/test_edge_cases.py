@@ -7,12 +7,13 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from wardline import schemas
-from wardline.operators import dedup, latest, registration, reports, validation, visits
+from wardline.operators import dedup, latest, listings, registration, reports, validation, visits
 from wardline.sources.requests import parse_requests
 
 NOW = dt.datetime(2024, 1, 15, 12, 0, 0)
@@ -188,3 +189,16 @@ def test_repeated_rows_are_found_over_many_tasks(spark, monkeypatch):
     extras = dedup._extras(bills, ["appointment_id"], "bill_id", False, bills.count())
     assert sorted(r.bill_id for r in extras.collect()) == [i for i in range(30) if i % 3]
     assert extras.rdd.getNumPartitions() == 41
+
+
+def test_search_candidates_are_not_shuffled(spark):
+    """Matches are confirmed where patients are read; only the first ones of each term are dealt."""
+    patients = spark.createDataFrame([(i, "Ana" if i % 2 else "Banana", "Lee", None, None, f"+1555{i:04}", None, None, None, None, None)
+                                      for i in range(60)], schemas.PATIENTS)
+    terms = spark.createDataFrame([(1, "ana l"), (2, "555005"), (3, "b%LEE"), (4, "anan"), (5, "zoe")], "request_seq long, term string")
+    found = listings.match_search_terms(terms, patients)
+    want = {1: [*range(1, 24, 2)], 2: [51, 53, 55, 57, 59, 50, 52, 54, 56, 58], 3: [*range(0, 24, 2)], 4: [*range(0, 24, 2)]}
+    assert [(r.request_seq, r.rank, r.patient_id) for r in found.orderBy("request_seq", "rank").collect()] == [
+        (seq, rank, i) for seq, ids in want.items() for rank, i in enumerate(ids, 1)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\([^)]*patient_id", plan)

@@ -9,6 +9,7 @@ splits a hot doctor or patient key on the fact side.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -304,6 +305,14 @@ def search_index(patients: DataFrame, sizes=range(GRAM_SIZE + 1)) -> tuple[DataF
     return values, postings
 
 
+def _value_grams(values: DataFrame, length: int, name: str) -> DataFrame:
+    """Each value with its substrings of one length in column ``name``, each once, where it first stands."""
+    starts = F.explode(F.sequence(F.lit(1), F.length("value") - (length - 1)))
+    return (values.where(F.length("value") >= length).withColumn("_at", starts)
+            .withColumn(name, F.substring("value", F.col("_at"), F.lit(length)))
+            .where(F.position(name, "value") == F.col("_at")))
+
+
 def match_search_terms(terms: DataFrame, patients: DataFrame, per_term: int = 12) -> DataFrame:
     """Up to ``per_term`` matching patients per search term, in name order.
 
@@ -316,9 +325,10 @@ def match_search_terms(terms: DataFrame, patients: DataFrame, per_term: int = 12
     the short substrings (grams) of their values.  Every match must contain
     each gram of the term's longest literal piece; the term looks up only
     its rarest gram (fewest postings), and the candidates are confirmed
-    with the full test.  Work grows with candidates, not with terms times
-    patients.  Each distinct term is solved once, its top-k by a window with a
-    group limit, and then handed to every request that asks for it.
+    with the full test where the patients are read, so no candidates are
+    shuffled.  Work grows with candidates, not with terms times patients.
+    Each distinct term is solved once, its top-k by a window with a group
+    limit, and then handed to every request that asks for it.
 
     A term of one or two characters is a gram itself, one that most patients may
     have.  Every task keeps its own first ``per_term`` patients of each such gram, so
@@ -342,31 +352,29 @@ def match_search_terms(terms: DataFrame, patients: DataFrame, per_term: int = 12
     term_grams = F.flatten(F.array(*[F.when(k == n, _grams(F.col("_piece"), n))
                                      .otherwise(F.array().cast("array<string>")) for n in range(GRAM_SIZE + 1)]))
     # The gram lengths the terms need: at most GRAM_SIZE + 1 distinct values.
-    sizes = [r[0] for r in t.select(k.alias("k")).distinct().collect()] or [GRAM_SIZE]
+    sizes = {r["k"]: r["count"] for r in t.groupBy(k.alias("k")).count().collect()} or {GRAM_SIZE: 0}
+    to_all_tasks = F.broadcast if sum(sizes.values()) <= BROADCAST_GRAMS else lambda df: df
     values, postings = search_index(patients, sizes)
     wanted = t.select("term", "route", F.explode(term_grams).alias("gram"))
-    needed = postings.join(wanted.select("route", "gram").distinct(), ["route", "gram"], "left_semi")
-    counts = needed.groupBy("route", "gram").agg(F.count(F.lit(1)).alias("_postings"))
+    counts = (postings.join(to_all_tasks(wanted.select("route", "gram").distinct()), ["route", "gram"], "left_semi")
+              .groupBy("route", "gram").agg(F.count(F.lit(1)).alias("_postings")))
     probes = (wanted.join(counts, ["route", "gram"], "left")
               .groupBy("term", "route")
-              .agg(F.min_by("gram", F.coalesce(F.col("_postings"), F.lit(0))).alias("gram")))
-    candidates = (probes.join(needed, ["route", "gram"])
-                  .select("term", "route", "patient_id").distinct())
+              .agg(F.min_by("gram", F.coalesce(F.col("_postings"), F.lit(0))).alias("gram"))
+              .join(t, ["term", "route"]))
     test = F.when(F.col("_wild"), F.ilike(F.col("value"), F.col("_pattern"))).otherwise(
         F.contains(F.col("value"), F.col("_needle")))
-    matched = (candidates.join(t, ["term", "route"])
-               .join(values, ["patient_id", "route"])
-               .filter(F.coalesce(test, F.lit(False))))
+    matched = reduce(DataFrame.unionByName, [
+        _value_grams(values, size, "gram").join(to_all_tasks(probes), ["route", "gram"])
+        .filter(F.coalesce(test, F.lit(False))).select("term", "patient_id", "first_name", "last_name")
+        for size in sizes])
     best = matched.withColumn("rank", F.row_number().over(Window.partitionBy("term").orderBy(*order))).filter(
         F.col("rank") <= per_term).select("term", "patient_id", "rank")
     for length, asked_grams in short.groupBy(F.length("_needle")).count().collect():
-        starts = F.explode(F.sequence(F.lit(1), F.length("value") - (length - 1)))
-        grams = (values.where(F.length("value") >= length).withColumn("_at", starts)
-                 .withColumn("_needle", F.substring("value", F.col("_at"), F.lit(length))))
+        grams = _value_grams(values, length, "_needle")
         if asked_grams <= BROADCAST_GRAMS:
             grams = grams.join(F.broadcast(short.select("route", "_needle").distinct()), ["route", "_needle"], "left_semi")
-        # A gram counts once in a value, where it first stands.
-        firsts = (grams.where(F.position("_needle", "value") == F.col("_at")).withColumn("rank", F.row_number().over(Window.partitionBy("route", "_needle").orderBy(*order)))
+        firsts = (grams.withColumn("rank", F.row_number().over(Window.partitionBy("route", "_needle").orderBy(*order)))
                   .filter(F.col("rank") <= per_term))
         best = best.unionByName(firsts.join(short, ["route", "_needle"]).select("term", "patient_id", "rank"))
     return asked.join(best, "term").select(
