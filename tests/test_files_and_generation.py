@@ -105,3 +105,15 @@ def test_a_frequent_month_is_written_by_several_tasks(spark):
         spark.conf.set(setting, before)
     assert len(glob.glob(os.path.join(path, "month=2024-01", "part-*"))) > 1
     assert spark.read.parquet(path).count() == 40000
+
+
+def test_tables_are_compared_in_one_pass(spark):
+    """Rows count as often as they occur, empty text equals NULL, and each table is shuffled once."""
+    rows = [(1, "a"), (1, "a"), (2, None), (None, "b")]
+    table = spark.createDataFrame(rows, "id long, name string")
+    same = spark.createDataFrame([(None, "b"), (2, ""), (1, "a"), (1, "a")], table.schema)
+    compared = files.same_rows(table, same)
+    assert compared.first()[0]
+    assert compared._jdf.queryExecution().optimizedPlan().toString().count("Union") == 1
+    for other in (rows[1:], [*rows, rows[0]], [*rows[1:], rows[2]], []):
+        assert not files.same_rows(table, spark.createDataFrame(other, table.schema)).first()[0]

@@ -85,12 +85,12 @@ def typed_csv_load(spark: SparkSession, csv_paths: dict, sources: dict | None =
     string and NULL counting as equal.
     """
     folder = run_dir(spark, "typed_csv_load")
-    loaded = {name: files.read_csv_typed(spark, path, schemas.REGISTRY[name], files.FULL_TIMESTAMP)
-              for name, path in csv_paths.items()}
+    records = {name: read_records(spark, path).where("not header") for name, path in csv_paths.items()}
+    loaded = {name: files.parse_records(raw, schemas.REGISTRY[name], files.FULL_TIMESTAMP)
+              for name, raw in records.items()}
     stored = read_dataset_layout(spark, write_dataset(loaded, folder))
     parts = []
-    for name, path in csv_paths.items():
-        raw = read_records(spark, path).where("not header")
+    for name, raw in records.items():
         parts.append(spark.range(1).select(
             F.lit(name).alias("table_name"),
             raw.select(F.count(F.lit(1)).cast("long")).scalar().alias("csv_rows"),

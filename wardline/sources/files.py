@@ -47,7 +47,11 @@ def _fields(schema: T.StructType, timestamp_format: str):
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType,
                    timestamp_format: str = EXPORT_TIMESTAMP) -> DataFrame:
     """Read header CSV files into ``schema`` by position, failing on a misfit row.  A large file is read by many tasks."""
-    records = read_records(spark, path).where("not header")
+    return parse_records(read_records(spark, path).where("not header"), schema, timestamp_format)
+
+
+def parse_records(records: DataFrame, schema: T.StructType, timestamp_format: str = EXPORT_TIMESTAMP) -> DataFrame:
+    """CSV records parsed into ``schema`` by position, failing on a misfit one."""
     return records.select(_fields(schema, timestamp_format).alias("_row")).select("_row.*")
 
 
@@ -121,9 +125,14 @@ def blank_as_null(df: DataFrame) -> DataFrame:
 
 
 def same_rows(a: DataFrame, b: DataFrame) -> DataFrame:
-    """One-row DataFrame: whether ``a`` and ``b`` hold the same rows as multisets."""
-    a, b = blank_as_null(a), blank_as_null(b.select(*a.columns))
-    diff = a.exceptAll(b).unionByName(b.exceptAll(a))
+    """One-row DataFrame: whether ``a`` and ``b`` hold the same rows as multisets.
+
+    Each table is read and shuffled once: a row counts up in ``a`` and down in ``b``.
+    """
+    columns = a.columns
+    a, b = blank_as_null(a), blank_as_null(b.select(*columns))
+    both = a.withColumn("_more", F.lit(1)).union(b.withColumn("_more", F.lit(-1)))
+    diff = both.groupBy(*columns).agg(F.sum("_more").alias("_more")).where("_more <> 0")
     return diff.agg((F.count(F.lit(1)) == 0).alias("same_rows"))
 
 
