@@ -9,6 +9,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from wardline import schemas
+from wardline.operators import validation
 from wardline.operators.ranking import global_row_number
 from wardline.operators.scans import last_earlier
 from wardline.plans import changes, listings
@@ -63,3 +65,45 @@ def test_global_numbering_is_a_dense_rank(spark, keys, ranges):
     df = spark.createDataFrame([(k,) for k in keys], "k long")
     got = {r.k: r.row_number for r in global_row_number(df, "k", [F.col("k")], ranges=ranges).collect()}
     assert got == {k: i + 1 for i, k in enumerate(sorted(keys))}
+
+
+@pytest.fixture()
+def no_broadcasts(spark):
+    """Small tables are joined as ones too large to be sent to every task."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def _most_rows_in_a_task(df):
+    return df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+def _table(spark, name, **columns):
+    """Rows 1 to 1,000 of a registry table; columns that are not given are NULL."""
+    return spark.range(1, 1001).select(*[columns.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name)
+                                         for f in schemas.REGISTRY[name].fields])
+
+
+def test_lost_references_are_found_in_as_many_tasks_as_the_table_needs(spark, no_broadcasts, monkeypatch):
+    monkeypatch.setattr(validation, "ROWS_PER_TASK", 100)
+    row, none = F.col("id"), F.lit(None)
+    ds = {name: _table(spark, name, **{schemas.KEY[name]: row}) for name in schemas.REGISTRY}
+    # Every second bill names a visit that is not stored; the others share one stored visit.
+    visit = F.when(row % 2 == 0, row + 5000).otherwise(7)
+    ds["billing"] = _table(spark, "billing", bill_id=row, appointment_id=visit)
+    ds["doctors"] = _table(spark, "doctors", doctor_id=row, department_id=F.when(row == 3, 4000).otherwise(none))
+    lost = validation.check_foreign_keys(ds)
+    assert sorted(map(tuple, lost.collect())) == [
+        *(("billing", i, "fk_appointment_id") for i in range(2, 1001, 2)), ("doctors", 3, "fk_department_id")]
+    assert _most_rows_in_a_task(lost) < 200
+
+
+def test_repeated_patients_are_found_in_as_many_tasks_as_the_table_needs(spark, no_broadcasts, monkeypatch):
+    monkeypatch.setattr(validation, "ROWS_PER_TASK", 100)
+    person = F.col("id") % 500
+    patients = _table(spark, "patients", patient_id=F.col("id"), first_name=F.concat(F.lit("P"), person),
+                      last_name=F.lit("Made Up"), phone=person + 5550000, date_of_birth=F.lit("1990-01-01"))
+    found = validation.find_duplicate_patients(patients)
+    assert sorted(map(tuple, found.collect())) == [(i, i - 500) for i in range(501, 1001)]
+    assert _most_rows_in_a_task(found) < 200

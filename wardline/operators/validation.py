@@ -116,14 +116,28 @@ FOREIGN_KEYS = (
 )
 
 
+def without_parent(children: DataFrame, parents: DataFrame, key: str, rows: int, parent_rows: int) -> DataFrame:
+    """``children`` whose ``key`` is not among ``parents``, which have that one column.
+
+    Up to a million parents are sent to where the children are.  More are dealt by key, about a million
+    rows a task.  A task holds its parents only and reads the children one by one, so neither the size of
+    the tables nor a reference that many rows share adds to its memory.
+    """
+    if parent_rows <= ROWS_PER_TASK:
+        return children.join(F.broadcast(parents), key, "left_anti")
+    tasks = max(rows, parent_rows) // ROWS_PER_TASK + 1
+    return children.repartition(tasks, key).join(parents.repartition(tasks, key).hint("shuffle_hash"), key, "left_anti")
+
+
 def check_foreign_keys(ds: dict) -> DataFrame:
     """Rows whose non-NULL reference names no parent row."""
+    rows = {t: ds[t].count() for t in {t for child, _, parent, _ in FOREIGN_KEYS for t in (child, parent)}}
     parts = []
     for child, c, parent, pk in FOREIGN_KEYS:
         key = schemas.KEY[child]
         parents = ds[parent].select(F.col(pk).alias(c))
-        orphans = (ds[child].filter(F.col(c).isNotNull()).select(key, c)
-                   .join(parents, c, "left_anti"))
+        orphans = without_parent(ds[child].filter(F.col(c).isNotNull()).select(key, c), parents, c,
+                                 rows[child], rows[parent])
         parts.append(orphans.select(F.lit(child).alias("table_name"), F.col(key).alias("row_id"),
                                     F.lit("fk_" + c).alias("rule")))
     return reduce(DataFrame.unionByName, parts)
@@ -246,14 +260,15 @@ def check_birth_dates(patients: DataFrame, today: dt.date) -> DataFrame:
 def find_duplicate_patients(patients: DataFrame) -> DataFrame:
     """Patients sharing the normalised identity of a lower patient_id.
 
-    The lowest id per identity comes from one aggregate; members are joined
-    back to it, so a hot identity is pre-aggregated before the shuffle.
+    Patients are dealt by identity once, about a million a task.  A task holds the lowest id of each
+    identity and reads the patients one by one, so an identity that many share adds nothing to its memory.
     """
     keyed = (patients.select("patient_id", X.identity_key("first_name", "last_name", "phone",
                                                           "date_of_birth").alias("_identity"))
-             .filter(F.col("_identity").isNotNull()))
+             .filter(F.col("_identity").isNotNull())
+             .repartition(patients.count() // ROWS_PER_TASK + 1, "_identity"))
     first = keyed.groupBy("_identity").agg(F.min("patient_id").alias("first_patient_id"))
-    return (keyed.join(first, "_identity").filter(F.col("patient_id") > F.col("first_patient_id"))
+    return (keyed.join(first.hint("shuffle_hash"), "_identity").filter(F.col("patient_id") > F.col("first_patient_id"))
             .select("patient_id", "first_patient_id"))
 
 
