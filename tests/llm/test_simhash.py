@@ -7,7 +7,7 @@ import pytest
 import xxhash
 from corpus_rows import empty_docs, odd_docs, odd_rows, sentence
 
-from wardline.llm import simhash
+from wardline.llm import components as graph, simhash
 
 
 def plain_print(text):
@@ -68,3 +68,15 @@ def test_documents(spark):
     wanted = [(str(doc_id), f"{p:016x}", name) for (doc_id, p), name in zip(prints, components(prints))]
     assert sorted((str(r.doc_id), r.fingerprint, r.component_id) for r in found) == sorted(wanted)
     assert simhash.similar_documents(empty_docs(spark)).collect() == []
+
+
+def test_components_of_a_small_graph_need_no_shuffle(spark, monkeypatch):
+    """A chain, a star and a loop: the same components in one partition and over many."""
+    edges = [(k, k + 1) for k in range(10, 40)] + [(50, k) for k in range(51, 90)] + [(7, 7)]
+    links = spark.createDataFrame(edges, "a long, b long").repartition(5)
+    expected = {k: 10 for k in range(10, 41)} | {k: 50 for k in range(50, 90)}
+    small = graph.connected_components(links)
+    assert "Exchange" not in small._jdf.queryExecution().executedPlan().toString()
+    assert {r.node: r.root for r in small.collect()} == expected
+    monkeypatch.setattr(graph, "SMALL_GRAPH", 0)
+    assert {r.node: r.root for r in graph.connected_components(links).collect()} == expected
